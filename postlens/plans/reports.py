@@ -148,3 +148,13 @@ def run_top_towns(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
 def run_country_awareness(spark: SparkSession, base: str) -> DataFrame:
     t = open_tables(spark, base)
     return G.country_awareness(current_of(t), lexicon_of(t))
+
+
+def run_stance_text_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Stance predicted for current posts with no lexicon term, by a model trained on tagged posts."""
+    from postlens.operators.classifier import predict_stance, train_stance_model
+    t = open_tables(spark, base)
+    current = current_of(t)
+    lexicon = lexicon_of(t)
+    model = train_stance_model(current, lexicon)
+    return predict_stance(model, current, lexicon)
