@@ -17,6 +17,8 @@ from postlens.operators.aggregates import count_by_nested_field, word_count
 from postlens.operators.archive import page_ledger, quota_per_search, search_rules
 from postlens.operators.geo import join_towns_provinces
 from postlens.plans.common import current_of, lexicon_of, open_tables
+from postlens.plans.posts import CURRENT_POSTS_SQL, SPACE_TOKENS_SQL, WORD_TOKENS_SQL
+from postlens.plans.reports import TOWNS_WITH_PROVINCES_SQL, color_sql
 from postlens.session import scratch_path
 from postlens.sources.collections import read_collection, write_collection
 from postlens.sources.json_io import append_posts_json, read_json_arrays
@@ -177,3 +179,49 @@ def publish_dashboard_series(current: DataFrame, lexicon: Lexicon, store: str) -
 def run_publish_dashboard_series(spark: SparkSession, base: str) -> DataFrame:
     t = open_tables(spark, base)
     return publish_dashboard_series(current_of(t), lexicon_of(t), scratch_path(spark, "dashboard"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the jobs above return, over views named after the tables.
+
+
+WORD_COUNTS_SQL = """
+SELECT w AS word, count(*) AS count FROM (
+  SELECT unnest(CASE WHEN regexp_full_match(value, ' +') THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(value, ' '), ' ') END) AS w
+  FROM dump_lines)
+GROUP BY w
+"""
+
+GAZETTEER_JOIN_SQL = TOWNS_WITH_PROVINCES_SQL
+
+CUSTOMERS_PER_ZIP_ORACLE_SQL = "SELECT shippingAddress.zip AS zip, count(custid) AS customers FROM shopper_docs GROUP BY 1"
+
+LANGUAGE_RECORDS_SQL = f"""
+WITH counts AS (SELECT lang, count(id) AS count FROM posts GROUP BY lang)
+SELECT lang, count, count::DOUBLE / (SELECT count(*) FROM posts)::DOUBLE * 100 AS percentage,
+       count::DOUBLE / (SELECT count(*) FROM posts)::DOUBLE * 100 AS value, lang AS label,
+       {color_sql('lang')} AS color
+FROM counts
+"""
+
+TRACKED_TAG_RECORDS_SQL = f"""
+WITH toks AS (SELECT unnest({SPACE_TOKENS_SQL}) AS tok FROM posts WHERE text IS NOT NULL),
+counts AS (SELECT '#' || l.term AS label, count(t.tok) AS value
+           FROM (SELECT term FROM lexicon WHERE kind = 'stance') l
+           LEFT JOIN toks t ON contains(t.tok, '#' || l.term) GROUP BY l.term)
+SELECT label, value, {color_sql('label')} AS color FROM counts
+"""
+
+SEARCH_QUOTAS_SQL = f"""
+WITH {CURRENT_POSTS_SQL},
+toks AS (SELECT id, lang, {WORD_TOKENS_SQL} AS tokens,
+                CAST(try_strptime(createdAt, '%b %-d, %Y %-I:%M:%S %p') AS DATE) AS day
+         FROM current_posts WHERE text IS NOT NULL),
+m AS (SELECT s.search_id, t.id, s.quota, s.page_size FROM toks t JOIN searches s
+      ON (len(s.any_of) = 0 OR list_has_any(t.tokens, s.any_of)) AND list_has_all(t.tokens, s.all_of)
+         AND (s.lang IS NULL OR s.lang = '' OR t.lang = s.lang)
+         AND (s.since IS NULL OR t.day >= s.since) AND (s.until IS NULL OR t.day < s.until)),
+r AS (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY id DESC) AS rank FROM m)
+SELECT search_id, id, rank, (rank - 1) // page_size + 1 AS page FROM r WHERE rank <= quota
+"""

@@ -16,6 +16,9 @@ from postlens.operators import reports as RP
 from postlens.operators import threads as TH
 from postlens.operators.aggregates import stance_post_counts
 from postlens.plans.common import current_of, lexicon_of, open_tables
+from postlens.plans.posts import (
+    CREATED_TS_SQL, CURRENT_POSTS_SQL, HASHTAG_COUNTS_SQL, NUMBERED_POSTS_SQL, STANCE_TERMS_SQL, WORD_TOKENS_SQL,
+)
 
 
 def run_stance_time_series(spark: SparkSession, base: str) -> DataFrame:
@@ -158,3 +161,289 @@ def run_stance_text_classifier(spark: SparkSession, base: str) -> DataFrame:
     lexicon = lexicon_of(t)
     model = train_stance_model(current, lexicon)
     return predict_stance(model, current, lexicon)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the queries above return, over views named after the tables.
+
+
+def color_sql(label: str) -> str:
+    """DuckDB expression of the record colour of ``label``."""
+    byte = "(('0x' || substr(md5({l}), {i}, 2))::INT % 128 + 128)"
+    parts = ", ".join(byte.format(l=label, i=1 + 2 * k) for k in range(3))
+    return f"CASE WHEN {label} IS NOT NULL THEN printf('#%02X%02X%02X', {parts}) END"
+
+
+# Current posts with their stance labels (a list, possibly empty).
+LABELLED_CURRENT_SQL = f"""
+{CURRENT_POSTS_SQL},
+{STANCE_TERMS_SQL},
+labelled AS (
+  SELECT c.*, coalesce((SELECT list(s.label) FROM stance s
+                        WHERE c.text IS NOT NULL AND list_has_any({WORD_TOKENS_SQL.replace('text', 'c.text')}, s.terms)),
+                       []) AS labels
+  FROM current_posts c)
+"""
+
+# Latest profile of every author among current posts.
+PROFILES_SQL = """
+profiles AS (
+  SELECT "user".id AS user_id, arg_max("user", {'id': id, 'page_id': page_id}) AS profile
+  FROM current_posts WHERE "user".id IS NOT NULL GROUP BY "user".id)
+"""
+
+STANCE_HOURLY_SQL = f"""
+WITH {LABELLED_CURRENT_SQL},
+hourly AS (SELECT strftime({CREATED_TS_SQL}, '%Y-%m-%d-%H') AS hour_label, unnest(labels) AS label FROM labelled),
+counts AS (SELECT hour_label, label, count(*) AS value FROM hourly WHERE hour_label IS NOT NULL GROUP BY 1, 2),
+axis AS (SELECT DISTINCT hour_label FROM counts)
+SELECT a.hour_label, s.label, coalesce(c.value, 0) AS value
+FROM axis a CROSS JOIN stance s LEFT JOIN counts c ON c.hour_label = a.hour_label AND c.label = s.label
+"""
+
+STANCE_SERIES_SQL = f"""
+WITH {NUMBERED_POSTS_SQL}, {STANCE_TERMS_SQL},
+hourly AS (SELECT strftime({CREATED_TS_SQL}, '%Y-%m-%d-%H') AS hour_label, s.label
+           FROM numbered n JOIN stance s ON n.text IS NOT NULL AND list_has_any({WORD_TOKENS_SQL}, s.terms)),
+counts AS (SELECT hour_label, label, count(*) AS value FROM hourly WHERE hour_label IS NOT NULL GROUP BY 1, 2),
+axis AS (SELECT DISTINCT hour_label FROM counts),
+grid AS (SELECT a.hour_label, s.label, coalesce(c.value, 0) AS value
+         FROM axis a CROSS JOIN stance s LEFT JOIN counts c ON c.hour_label = a.hour_label AND c.label = s.label)
+SELECT label, list(hour_label ORDER BY hour_label) AS labels, list(value ORDER BY hour_label) AS data
+FROM grid GROUP BY label
+"""
+
+SUPPORT_DENY_SHARES_SQL = f"""
+WITH {LABELLED_CURRENT_SQL},
+counts AS (SELECT s.label, (SELECT count(*) FROM labelled WHERE list_contains(labels, s.label)) AS value
+           FROM stance s WHERE s.label IN ('Support', 'Deny'))
+SELECT label, value, CASE WHEN (SELECT sum(value) FROM counts) <> 0
+                          THEN value::DOUBLE / (SELECT sum(value) FROM counts)::DOUBLE * 100 END AS percentage
+FROM counts
+"""
+
+TOP_LANGUAGES_SQL = f"""
+WITH {CURRENT_POSTS_SQL},
+names(lang, name) AS (VALUES ('en', 'English'), ('es', 'Spanish'), ('fr', 'French'), ('ja', 'Japanese'),
+                             ('de', 'German'), ('pt', 'Portuguese'), ('it', 'Italian'), ('nl', 'Dutch')),
+counts AS (SELECT lang, count(*) AS c FROM current_posts GROUP BY lang),
+ranked AS (SELECT c.lang, c.c, n.name,
+                  row_number() OVER (PARTITION BY n.name IS NOT NULL ORDER BY c.c DESC, c.lang) AS r
+           FROM counts c LEFT JOIN names n ON c.lang = n.lang),
+lab AS (SELECT CASE WHEN name IS NOT NULL AND r <= 4 THEN name ELSE 'Others' END AS label, c FROM ranked
+        UNION ALL SELECT 'Others', 0)
+SELECT label, sum(c)::BIGINT AS count,
+       sum(c)::DOUBLE / (SELECT count(*) FROM current_posts)::DOUBLE * 100 AS percentage
+FROM lab GROUP BY label
+"""
+
+# Whether a current post carries tracked tag ``term`` among its entities.
+HAS_TAG_SQL = "coalesce(list_contains([lower(e.text) FOR e IN c.hashtagEntities], t.term), false)"
+
+ACCOUNT_TAG_MATRIX_SQL = f"""
+WITH {CURRENT_POSTS_SQL}, {PROFILES_SQL},
+chosen AS (SELECT user_id, profile.screenName AS account FROM profiles
+           ORDER BY profile.followersCount DESC NULLS LAST, user_id LIMIT 4),
+terms AS (SELECT term FROM lexicon WHERE kind = 'stance')
+SELECT ch.account, t.term AS hashtag,
+       (SELECT count(*) FROM current_posts c WHERE c."user".id = ch.user_id AND {HAS_TAG_SQL}) AS count
+FROM chosen ch CROSS JOIN terms t
+"""
+
+ACCOUNT_ENGAGEMENT_SQL = f"""
+WITH {CURRENT_POSTS_SQL},
+per_user AS (
+  SELECT "user".id AS user_id, arg_max("user", {{'id': id, 'page_id': page_id}}) AS profile,
+         sum(retweetCount)::BIGINT AS retweets, sum(favoriteCount)::BIGINT AS favs
+  FROM current_posts WHERE "user".id IS NOT NULL GROUP BY "user".id)
+SELECT row_number() OVER (ORDER BY profile.followersCount DESC NULLS LAST, user_id)::INT AS rank, user_id,
+       profile.screenName AS account, profile.followersCount AS followers, retweets, favs
+FROM per_user ORDER BY rank LIMIT 6
+"""
+
+HASHTAG_ENGAGEMENT_SQL = f"""
+WITH {CURRENT_POSTS_SQL}
+SELECT t.term AS hashtag,
+       coalesce(sum(c.favoriteCount) FILTER (WHERE {HAS_TAG_SQL}), 0)::BIGINT AS favorite,
+       coalesce(sum(c.retweetCount) FILTER (WHERE {HAS_TAG_SQL}), 0)::BIGINT AS retweet,
+       count(*) FILTER (WHERE coalesce(list_contains([lower(e.text) FOR e IN c.quotedStatus.hashtagEntities],
+                                                     t.term), false)) AS cited
+FROM (SELECT term FROM lexicon WHERE kind = 'stance') t CROSS JOIN current_posts c
+GROUP BY t.term
+"""
+
+TAG_LANGUAGE_MIX_SQL = f"""
+WITH {CURRENT_POSTS_SQL},
+rows_ AS (SELECT t.term AS hashtag, c.lang FROM (SELECT term FROM lexicon WHERE kind = 'stance') t
+          JOIN current_posts c ON {HAS_TAG_SQL}),
+counts AS (SELECT hashtag, lang, count(*) AS count FROM rows_ GROUP BY hashtag, lang)
+SELECT hashtag, lang, count,
+       count::DOUBLE / (sum(count) OVER (PARTITION BY hashtag))::DOUBLE * 100 AS percentage
+FROM counts
+"""
+
+STANCE_TOP_ACCOUNTS_SQL = f"""
+WITH {LABELLED_CURRENT_SQL}, {PROFILES_SQL},
+pairs AS (SELECT DISTINCT "user".id AS user_id, unnest(labels) AS label FROM labelled WHERE "user".id IS NOT NULL),
+n_users AS (SELECT label, count(*) AS n_users FROM pairs GROUP BY label),
+ranked AS (SELECT p.label, pr.profile.screenName AS account, pr.profile.followersCount AS followers,
+                  row_number() OVER (PARTITION BY p.label
+                                     ORDER BY pr.profile.followersCount DESC NULLS LAST, p.user_id) AS rank
+           FROM pairs p JOIN profiles pr USING (user_id))
+SELECT r.label, n.n_users, r.rank::INT AS rank, r.account, r.followers
+FROM ranked r JOIN n_users n USING (label) WHERE r.rank <= 10
+"""
+
+FACTOR_EFFECT_POSTS_SQL = f"""
+WITH {LABELLED_CURRENT_SQL},
+topical AS (SELECT {WORD_TOKENS_SQL} AS tokens FROM labelled WHERE len(labels) > 0)
+SELECT l.kind, l.term, (SELECT count(*) FROM topical WHERE list_contains(tokens, l.term)) AS posts
+FROM lexicon l WHERE l.kind IN ('factor', 'effect')
+"""
+
+STANCE_RECORDS_SQL = f"""
+WITH {NUMBERED_POSTS_SQL}, {STANCE_TERMS_SQL},
+toks AS (SELECT rn, {WORD_TOKENS_SQL} AS tokens FROM numbered WHERE text IS NOT NULL),
+counts AS (SELECT s.label, count(t.rn) AS value FROM stance s
+           LEFT JOIN toks t ON list_has_any(t.tokens, s.terms) GROUP BY s.label)
+SELECT label, value, {color_sql('label')} AS color FROM counts
+"""
+
+# Distinct upper-cased entity tags of every current post.
+CURRENT_TAGS_SQL = f"""
+{CURRENT_POSTS_SQL},
+tag_rows AS (SELECT DISTINCT id, upper(e.text) AS tag
+             FROM (SELECT id, unnest(hashtagEntities) AS e FROM current_posts) WHERE e.text IS NOT NULL),
+sizes AS (SELECT tag AS name, count(*) AS size FROM tag_rows GROUP BY tag),
+pairs AS (SELECT a.tag AS a, b.tag AS b, count(*) AS w FROM tag_rows a JOIN tag_rows b
+          ON a.id = b.id AND a.tag <> b.tag GROUP BY 1, 2),
+graph AS (SELECT s.name, s.size, coalesce(g.imports, []::VARCHAR[]) AS imports FROM sizes s
+          LEFT JOIN (SELECT a AS name, list_sort(list(b)) AS imports FROM pairs GROUP BY a) g USING (name))
+"""
+
+HASHTAG_GRAPH_SQL = f"WITH {CURRENT_TAGS_SQL} SELECT name, size, imports FROM graph"
+
+HASHTAG_EDGES_SQL = f"""
+WITH {CURRENT_TAGS_SQL}
+SELECT e.source, e.target, e.source_size, g.size AS target_size
+FROM (SELECT name AS source, size AS source_size, unnest(imports) AS target FROM graph) e
+JOIN graph g ON g.name = e.target
+"""
+
+RETWEET_CASCADES_SQL = """
+SELECT retweetedStatus.id AS original_id, count(DISTINCT id) AS retweets, count(DISTINCT "user".id) AS users
+FROM posts WHERE retweetedStatus.id IS NOT NULL AND retweetedStatus.id IN (SELECT id FROM posts)
+GROUP BY 1
+"""
+
+REPLY_DEPTHS_SQL = """
+WITH RECURSIVE ids AS (
+  SELECT id, max(CASE WHEN inReplyToStatusId <> -1 THEN inReplyToStatusId END) AS parent FROM posts GROUP BY id),
+links AS (SELECT i.id, CASE WHEN i.parent < i.id AND i.parent IN (SELECT id FROM ids) THEN i.parent END AS parent
+          FROM ids i),
+walk AS (SELECT id, id AS cur, 0 AS depth FROM links
+         UNION ALL
+         SELECT w.id, l.parent, w.depth + 1 FROM walk w JOIN links l ON l.id = w.cur WHERE l.parent IS NOT NULL)
+SELECT id, arg_max(cur, depth) AS root, max(depth)::INT AS depth FROM walk GROUP BY id
+"""
+
+TOP_HASHTAGS_SQL = f"""
+SELECT row_number() OVER (ORDER BY count DESC, hashtag)::INT AS rank, hashtag, count
+FROM ({HASHTAG_COUNTS_SQL}) ORDER BY rank LIMIT 20
+"""
+
+# Cleaned gazetteer: header rows and rows without a code dropped.
+GAZETTEER_SQL = """
+prov AS (SELECT name, abbr FROM provinces WHERE NOT starts_with(name, '#') AND abbr IS NOT NULL AND abbr <> ''),
+town AS (SELECT name, abbr FROM towns WHERE NOT starts_with(name, '#') AND abbr IS NOT NULL AND abbr <> ''),
+joined AS (SELECT t.abbr, t.name AS town, p.name AS province FROM town t JOIN prov p ON t.abbr = p.abbr)
+"""
+
+TOWNS_WITH_PROVINCES_SQL = f"WITH {GAZETTEER_SQL} SELECT abbr, town, province FROM joined"
+
+GAZETTEER_TERMS_SQL = f"""
+WITH {GAZETTEER_SQL}
+SELECT DISTINCT term FROM (SELECT abbr AS term FROM joined UNION ALL SELECT town FROM joined
+                           UNION ALL SELECT province FROM joined)
+"""
+
+LOCATION_TERM_MATCHES_SQL = f"""
+WITH {GAZETTEER_SQL},
+terms AS (SELECT DISTINCT term FROM (SELECT abbr AS term FROM joined UNION ALL SELECT town FROM joined
+                                     UNION ALL SELECT province FROM joined)),
+words AS (SELECT id, unnest(string_split(replace(replace("user".location, '[', ''), ']', ''), ' ')) AS token
+          FROM posts
+          WHERE "user".location IS NOT NULL AND length("user".location) >= 2 AND NOT contains("user".location, '#'))
+SELECT w.id, w.token, t.term FROM words w JOIN terms t ON w.token <> '' AND contains(t.term, w.token)
+"""
+
+# Province per current post: upper-case code word, else the longest province name as consecutive words
+# (case ignored), else a town name unique to one province; ties to the smallest code. Names have at most
+# nine words.
+RESOLVED_PROVINCES_SQL = f"""
+{CURRENT_POSTS_SQL},
+{GAZETTEER_SQL},
+codes AS (SELECT DISTINCT abbr FROM prov),
+prov_keys AS (SELECT array_to_string(regexp_extract_all(lower(name), '\\p{{L}}+'), ' ') AS key, abbr,
+                     length(name) AS name_len FROM prov),
+town_keys AS (SELECT key, min(abbr) AS abbr FROM (
+                SELECT array_to_string(regexp_extract_all(lower(name), '\\p{{L}}+'), ' ') AS key, abbr
+                FROM town WHERE abbr IN (SELECT abbr FROM codes))
+              GROUP BY key HAVING count(DISTINCT abbr) = 1),
+locs AS (SELECT DISTINCT "user".location AS location FROM current_posts WHERE "user".location IS NOT NULL),
+words AS (SELECT location, regexp_extract_all(location, '\\p{{L}}+') AS w FROM locs),
+r1 AS (SELECT location, abbr, 1 AS rule, 0 AS name_len
+       FROM (SELECT location, unnest(w) AS word FROM words) JOIN codes ON word = abbr WHERE word = upper(word)),
+grams AS (SELECT DISTINCT location, array_to_string([lower(x) FOR x IN list_slice(w, i, i + n - 1)], ' ') AS key
+          FROM (SELECT location, w, n, unnest(generate_series(1, len(w) - n + 1)) AS i
+                FROM words, range(1, 10) AS r(n) WHERE len(w) >= n)),
+r2 AS (SELECT g.location, k.abbr, 2 AS rule, k.name_len FROM grams g JOIN prov_keys k USING (key)),
+r3 AS (SELECT g.location, k.abbr, 3 AS rule, 0 AS name_len FROM grams g JOIN town_keys k USING (key)),
+best AS (SELECT location, abbr FROM (
+           SELECT *, row_number() OVER (PARTITION BY location ORDER BY rule, name_len DESC, abbr) AS rn
+           FROM (SELECT * FROM r1 UNION ALL SELECT * FROM r2 UNION ALL SELECT * FROM r3)) WHERE rn = 1),
+resolved AS (SELECT c.id, c."user".id AS user_id, b.abbr FROM current_posts c
+             LEFT JOIN best b ON b.location = c."user".location)
+"""
+
+RESOLVE_PROVINCE_SQL = f"WITH {RESOLVED_PROVINCES_SQL} SELECT id, user_id, abbr FROM resolved"
+
+PROVINCE_BANDS_SQL = f"""
+WITH {RESOLVED_PROVINCES_SQL},
+per AS (SELECT abbr, count(*) AS posts, count(DISTINCT user_id) AS users FROM resolved
+        WHERE abbr IS NOT NULL GROUP BY abbr),
+out_ AS (SELECT c.abbr, coalesce(p.posts, 0) AS posts, coalesce(p.users, 0) AS users FROM codes c
+         LEFT JOIN per p USING (abbr)),
+avg_ AS (SELECT *, CASE WHEN users = 0 THEN 0.0 ELSE posts::DOUBLE / users END AS avg_posts FROM out_)
+SELECT abbr, posts, users, avg_posts,
+       CASE WHEN avg_posts < 5 THEN '0-4' WHEN avg_posts <= 10 THEN '5-10' ELSE '>10' END AS band
+FROM avg_
+"""
+
+STANCE_BY_PROVINCE_SQL = f"""
+WITH {RESOLVED_PROVINCES_SQL},
+{STANCE_TERMS_SQL},
+hits AS (SELECT r.abbr, s.label FROM current_posts c JOIN resolved r ON r.id = c.id
+         JOIN stance s ON c.text IS NOT NULL AND list_has_any({WORD_TOKENS_SQL.replace('text', 'c.text')}, s.terms)
+         WHERE r.abbr IS NOT NULL),
+counts AS (SELECT abbr, label, count(*) AS posts FROM hits GROUP BY 1, 2)
+SELECT c.abbr, s.label, coalesce(n.posts, 0) AS posts FROM codes c CROSS JOIN stance s
+LEFT JOIN counts n ON n.abbr = c.abbr AND n.label = s.label
+"""
+
+TOP_TOWNS_SQL = f"""
+WITH {CURRENT_POSTS_SQL},
+g AS (SELECT place.name AS city, place.country AS country, count(DISTINCT "user".id) AS users, count(*) AS posts,
+             arg_max(geoLocation, id) FILTER (WHERE geoLocation IS NOT NULL) AS geo
+      FROM current_posts WHERE place.placeType = 'city' GROUP BY 1, 2)
+SELECT row_number() OVER (ORDER BY users DESC, posts DESC, city, country)::INT AS rank, city, country, users, posts,
+       geo.latitude AS lat, geo.longitude AS lon
+FROM g ORDER BY rank LIMIT 15
+"""
+
+COUNTRY_AWARENESS_SQL = f"""
+WITH {LABELLED_CURRENT_SQL},
+per AS (SELECT place.country AS country, count(*) AS posts, count(DISTINCT "user".id) AS users
+        FROM labelled WHERE len(labels) > 0 AND place.country IS NOT NULL GROUP BY 1)
+SELECT country, posts, users, posts::DOUBLE / (SELECT sum(posts) FROM per)::DOUBLE * 100 AS percentage FROM per
+"""
