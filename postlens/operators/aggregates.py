@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.text import contains_any, legacy_tokens, space_tokens, word_tokens
+from postlens.functions.text import contains_any, legacy_tokens, space_tokens
 from postlens.functions.time import hour_label, legacy_hour_label, legacy_parse_created_at, parse_created_at
 from postlens.lexicon import Lexicon
-from postlens.operators.posts import stance_flags
+from postlens.operators.posts import stance_flags, with_words, words
 
 
 def labelled_counts(df: DataFrame, counts: dict[str, Column], label: str = "label",
@@ -153,8 +153,8 @@ def hashtag_counts_printed_legacy(posts: DataFrame) -> DataFrame:
 
 def stance_post_counts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Posts with a word token equal to a term of each stance label; zeros kept."""
-    flags = stance_flags(lexicon, word_tokens(F.col("text")))
-    return labelled_counts(posts, {label: F.count_if(cond) for label, cond in flags.items()})
+    flags = stance_flags(lexicon, words())
+    return labelled_counts(with_words(posts), {label: F.count_if(cond) for label, cond in flags.items()})
 
 
 def stance_post_counts_legacy(posts: DataFrame, lexicon: Lexicon) -> DataFrame:

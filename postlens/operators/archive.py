@@ -60,8 +60,8 @@ def matching_searches(posts: DataFrame, rules: list[dict], with_filters: bool =
     Each search's condition is compiled into the plan, and the ids of the
     matching searches are exploded per post: one scan serves every search.
     """
-    tokens = word_tokens(F.col("text"))
-    day = F.to_date(parse_created_at(F.col("createdAt")))
+    tokens = F.col("__words")
+    day = F.col("__day")
     hits = []
     for rule in rules:
         if with_filters:
@@ -72,7 +72,10 @@ def matching_searches(posts: DataFrame, rules: list[dict], with_filters: bool =
         hits.append(F.when(cond, F.lit(rule["search_id"]).cast("bigint")))
     if not hits:
         return posts.withColumn("search_id", F.lit(None).cast("bigint")).where(F.lit(False))
-    return posts.withColumn("search_id", F.explode(F.array_compact(F.array(*hits))))
+    prepared = (posts.withColumn("__words", word_tokens(F.col("text")))
+                .withColumn("__day", F.to_date(parse_created_at(F.col("createdAt")))))
+    return (prepared.withColumn("search_id", F.explode(F.array(*hits))).where(F.col("search_id").isNotNull())
+            .drop("__words", "__day"))
 
 
 def quota_per_search(current: DataFrame, rules: list[dict], salt_buckets: int = 64) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, StringIndexer, IndexToString
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +28,12 @@ def labelled_posts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     Posts matching two labels are ambiguous and get no training label.
     """
-    tokens = word_tokens(F.col("text"))
+    tokens = F.col("__words")
     flags = stance_flags(lexicon, tokens)
     labels = F.array_compact(F.array(*[F.when(c, F.lit(label)) for label, c in flags.items()]))
     terms = F.array(*[F.lit(t) for t in lexicon.stance_terms()])
     features = F.array_except(F.array_remove(tokens, ""), terms)
-    return posts.where(F.col("text").isNotNull()).select(
+    return posts.where(F.col("text").isNotNull()).withColumn("__words", word_tokens(F.col("text"))).select(
         "id", features.alias("words"), labels.alias("labels")
     ).select("id", "words", F.size("labels").alias("n_labels"),
              F.when(F.size("labels") == 1, F.col("labels")[0]).alias("stance"))
@@ -48,8 +49,17 @@ def stance_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipe
 
 
 def train_stance_model(posts: DataFrame, lexicon: Lexicon, **kwargs) -> PipelineModel:
-    training = labelled_posts(posts, lexicon).where(F.col("stance").isNotNull())
-    return stance_pipeline(**kwargs).fit(training)
+    """Fit the pipeline on posts with exactly one stance label.
+
+    The fit passes over the training rows several times (label index, IDF,
+    naive Bayes), so they are persisted for the duration of the fit.
+    """
+    training = labelled_posts(posts, lexicon).where(F.col("stance").isNotNull()).select("id", "words", "stance")
+    training = training.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return stance_pipeline(**kwargs).fit(training)
+    finally:
+        training.unpersist()
 
 
 def predict_stance(model: PipelineModel, posts: DataFrame, lexicon: Lexicon) -> DataFrame:

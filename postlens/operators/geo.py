@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.lexicon import Lexicon
-from postlens.operators.posts import on_topic, stance_flags
+from postlens.operators.posts import on_topic, stance_flags, with_words, words
 from postlens.operators.ranking import top_k
 from postlens.sources.csv_io import clean_lookup
-from postlens.functions.text import word_tokens
 from postlens.operators.aggregates import with_share
 
 # Letters-only words of a location or a gazetteer name.
@@ -151,12 +150,12 @@ def province_activity_bands(resolved: DataFrame, provinces: DataFrame) -> DataFr
 
 def stance_by_province(current: DataFrame, resolved: DataFrame, provinces: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Posts per stance label in each province; all provinces and labels, zeros included."""
-    flags = stance_flags(lexicon, word_tokens(F.col("text")))
-    labels = F.array_compact(F.array(*[F.when(c, F.lit(label)) for label, c in flags.items()]))
-    posts = current.select("id", labels.alias("labels")).join(
-        resolved.where(F.col("abbr").isNotNull()).select("id", "abbr"), "id")
-    counts = posts.select("abbr", F.explode("labels").alias("label")).groupBy("abbr", "label").agg(
-        F.count(F.lit(1)).alias("posts"))
+    flags = stance_flags(lexicon, words())
+    labels = F.array(*[F.when(c, F.lit(label)) for label, c in flags.items()])
+    tagged = (with_words(current).select("id", F.explode(labels).alias("label"))
+              .where(F.col("label").isNotNull()))
+    posts = tagged.join(resolved.where(F.col("abbr").isNotNull()).select("id", "abbr"), "id")
+    counts = posts.groupBy("abbr", "label").agg(F.count(F.lit(1)).alias("posts"))
     grid = clean_lookup(provinces).select("abbr").distinct().select(
         "abbr", F.explode(F.array(*[F.lit(label) for label in flags])).alias("label"))
     return grid.join(counts, ["abbr", "label"], "left").select(
@@ -178,7 +177,7 @@ def top_towns(current: DataFrame, k: int = 15) -> DataFrame:
 
 def country_awareness(current: DataFrame, lexicon: Lexicon) -> DataFrame:
     """On-topic posts per place country, as a share of on-topic posts that have a country."""
-    topical = current.where(on_topic(lexicon, word_tokens(F.col("text"))) & F.col("place.country").isNotNull())
+    topical = with_words(current).where(on_topic(lexicon, words()) & F.col("place.country").isNotNull())
     per = topical.groupBy(F.col("place.country").alias("country")).agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("user.id").alias("users"))
     return with_share(per, "posts")

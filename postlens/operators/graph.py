@@ -9,6 +9,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,10 +64,35 @@ def adjacency_to_edges(nodes: DataFrame, node: str | None = None) -> DataFrame:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+class IterationStore:
+    """Keeps the state of an iterative job: cached every round, checkpointed every few rounds.
+
+    Caching keeps one job per round; the periodic reliable checkpoint bounds
+    the lineage, so a lost executor recomputes at most ``every`` rounds.
+    """
+
+    def __init__(self, every: int = 5):
+        self.every = every
+        self.round = 0
+        self.previous: DataFrame | None = None
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.round += 1
+        if self.round % self.every == 0:
+            kept = _checkpointed(df)
+        else:
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        if self.previous is not None:
+            self.previous.unpersist()
+        self.previous = kept
+        return kept
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1_000) -> DataFrame:
     """Smallest member of each node's component by min-label propagation.
 
@@ -76,15 +102,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = _checkpointed(both.distinct())
-    labels = _checkpointed(nodes.select("node", F.col("node").alias("label")))
+    store = IterationStore()
+    labels = store.keep(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_iterations):
         offered = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "offer"), "dst") \
             .groupBy(F.col("src").alias("node")).agg(F.min("offer").alias("offer"))
         updated = labels.join(offered, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
             (F.coalesce("offer", F.col("label")) < F.col("label")).alias("changed"))
-        updated = _checkpointed(updated)
-        changed = updated.where("changed").limit(1).count()
+        updated = store.keep(updated)
+        changed = updated.agg(F.count_if("changed")).first()[0]
         labels = updated.drop("changed")
         if changed == 0:
             break
@@ -108,14 +135,16 @@ def hashtag_graph_components(posts: DataFrame) -> DataFrame:
                                               "size")
 
 
-def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                      max_iterations: int = 500, checkpoint_every: int = 5) -> DataFrame:
+def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+                      max_iterations: int = 1_000) -> DataFrame:
     """Stationary scores of the damped random walk on a weighted directed graph.
 
     ``nodes``: ``node``; ``edges``: ``src, dst, w``. A node's score flows to
     its out-neighbours in proportion to edge weight; nodes without edges
     spread theirs evenly, as does the teleport share ``1 - damping``.
-    Iterates until the largest change is below ``tol``.
+    Rounds stop when no score changes by more than ``tol`` relative, which
+    leaves every score within about ``tol * damping / (1 - damping)`` of the
+    fixed point.
     """
     spark = nodes.sparkSession
     n = nodes.count()
@@ -123,25 +152,31 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         return spark.createDataFrame([], "node string, score double")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     transitions = _checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
-    dangling_nodes = _checkpointed(nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left_anti"))
-    scores = _checkpointed(nodes.select("node", F.lit(1.0 / n).alias("score")))
-    for i in range(max_iterations):
-        dangling = dangling_nodes.join(scores, "node").select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        flow = transitions.join(scores.withColumnRenamed("node", "src"), "src").groupBy(
+    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
+    store = IterationStore()
+    scores = store.keep(nodes.join(has_out, "node", "left").select(
+        "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("score")))
+    dangling = scores.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))).first()[0]
+    for _ in range(max_iterations):
+        flow = transitions.join(scores.select(F.col("node").alias("src"), "score"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
+        base = (1.0 - damping) / n + damping * dangling / n
         new = scores.join(flow, "node", "left").select(
-            "node",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n)))
-            .alias("score"), F.col("score").alias("old"))
-        new = _checkpointed(new)
-        delta = new.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
+            "node", "has_out",
+            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
+            F.col("score").alias("old"))
+        new = store.keep(new)
+        stats = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("delta"),
+                        F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)).alias("dangling")
+                        ).first()
         scores = new.drop("old")
-        if delta is None or delta < tol:
+        dangling = stats["dangling"]
+        if stats["delta"] is None or stats["delta"] < tol:
             break
-    return scores
+    return scores.select("node", "score")
 
 
-def hashtag_rank(posts: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
+def hashtag_rank(posts: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
     """``hashtag, score``: damped random-walk centrality in the weighted co-occurrence graph."""
     tagged = tagged_posts(posts)
     nodes = tagged.select(F.explode("tags").alias("node")).distinct()

@@ -85,6 +85,20 @@ def filter_present(df: DataFrame, column: str, min_length: int | None = None) ->
 
 # --------------------------------------------------------------------------- tokens
 
+# Column holding the word tokens of a post once computed, so every condition
+# that tests them reads one array instead of splitting the text again.
+WORDS = "__words"
+
+
+def with_words(posts: DataFrame) -> DataFrame:
+    """Add the word tokens of ``text`` as column ``__words`` (null for null text)."""
+    return posts.withColumn(WORDS, word_tokens(F.col("text")))
+
+
+def words() -> Column:
+    return F.col(WORDS)
+
+
 def with_word_tokens(posts: DataFrame, alias: str = "tokens") -> DataFrame:
     return posts.withColumn(alias, word_tokens(F.col("text")))
 
@@ -100,14 +114,15 @@ def on_topic(lexicon: Lexicon, tokens: Column) -> Column:
 
 def filter_any_token(posts: DataFrame, terms: list[str]) -> DataFrame:
     """Posts with a word token equal to any of ``terms`` (case ignored, ``#`` a separator)."""
-    return posts.where(has_any_term(word_tokens(F.col("text")), [t.lower() for t in terms]))
+    return with_words(posts).where(has_any_term(words(), [t.lower() for t in terms])).drop(WORDS)
 
 
 def filter_any_token_by_label(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per (stance label, post) the label's terms select; labels overlap."""
-    flags = stance_flags(lexicon, word_tokens(F.col("text")))
+    flags = stance_flags(lexicon, words())
     labels = F.array(*[F.when(cond, F.lit(label)) for label, cond in flags.items()])
-    return (posts.withColumn("label", F.explode(F.array_compact(labels))))
+    return (with_words(posts).withColumn("label", F.explode(labels)).where(F.col("label").isNotNull())
+            .drop(WORDS))
 
 
 def filter_tokens_containing(posts: DataFrame, needles: list[str]) -> DataFrame:
@@ -192,8 +207,8 @@ def search_condition(tokens: Column, any_of: list[str], all_of: list[str]) -> Co
 
 def search_posts(posts: DataFrame, any_of: list[str] = (), all_of: list[str] = ()) -> DataFrame:
     """Posts matching a topic search as whole, case-insensitive tokens; null text never matches."""
-    tokens = word_tokens(F.col("text"))
-    return posts.where(F.col("text").isNotNull() & search_condition(tokens, list(any_of), list(all_of)))
+    return (with_words(posts).where(F.col("text").isNotNull() & search_condition(words(), list(any_of), list(all_of)))
+            .drop(WORDS))
 
 
 def day_in_range(day: Column, since: date | str | None, until: date | str | None) -> Column:

@@ -10,35 +10,47 @@ lists, never by joining two tables without keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.color import label_color
-from postlens.functions.text import word_tokens
 from postlens.functions.time import hour_label, parse_created_at
 from postlens.lexicon import Lexicon
 from postlens.operators.aggregates import stance_post_counts, tracked_tag_counts
-from postlens.operators.posts import has_tracked_tag, on_topic, stance_flags
+from postlens.operators.posts import has_tracked_tag, on_topic, stance_flags, with_words, words
 from postlens.operators.ranking import top_k, user_profiles
 
 
 def stance_labels_column(lexicon: Lexicon):
-    flags = stance_flags(lexicon, word_tokens(F.col("text")))
+    """Array of the stance labels of a post (reads the ``__words`` column) and the label list."""
+    flags = stance_flags(lexicon, words())
     return F.array_compact(F.array(*[F.when(c, F.lit(label)) for label, c in flags.items()])), list(flags)
 
 
-def stance_hourly(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Posts per (hour, stance label) on the shared axis of hours with any match, zero-filled."""
-    labels_col, labels = stance_labels_column(lexicon)
+def stance_hourly_wide(posts: DataFrame, lexicon: Lexicon) -> tuple[DataFrame, list[str]]:
+    """One row per hour with any stance post and one count column per label (``c0``, ``c1``, ...)."""
+    flags = stance_flags(lexicon, words())
+    labels = list(flags)
     hour = hour_label(parse_created_at(F.col("createdAt")))
-    tagged = posts.select(hour.alias("hour_label"), labels_col.alias("labels")).where(
-        F.col("hour_label").isNotNull() & (F.size("labels") > 0))
-    counts = tagged.select("hour_label", F.explode("labels").alias("label")).groupBy("hour_label", "label").agg(
-        F.count(F.lit(1)).alias("value"))
-    axis = counts.select("hour_label").distinct()
-    grid = axis.select("hour_label", F.explode(F.array(*[F.lit(lab) for lab in labels])).alias("label"))
-    return grid.join(counts, ["hour_label", "label"], "left").select(
-        "hour_label", "label", F.coalesce("value", F.lit(0)).cast("bigint").alias("value"))
+    tagged = with_words(posts).select(hour.alias("hour_label"), *[c.alias(f"f{i}") for i, c in enumerate(flags.values())])
+    any_label = reduce(lambda a, b: a | b, [F.col(f"f{i}") for i in range(len(labels))])
+    tagged = tagged.where(F.col("hour_label").isNotNull() & any_label)
+    wide = tagged.groupBy("hour_label").agg(*[F.count_if(F.col(f"f{i}")).alias(f"c{i}") for i in range(len(labels))])
+    return wide, labels
+
+
+def stance_hourly(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Posts per (hour, stance label) on the shared axis of hours with any match, zero-filled.
+
+    One aggregation gives every axis hour with a count per label, so the
+    zero-filled grid needs no join.
+    """
+    wide, labels = stance_hourly_wide(posts, lexicon)
+    pairs = F.array(*[F.struct(F.lit(lab).alias("label"), F.col(f"c{i}").cast("bigint").alias("value"))
+                      for i, lab in enumerate(labels)])
+    return wide.select("hour_label", F.inline(pairs))
 
 
 def stance_distribution(current: DataFrame, lexicon: Lexicon, labels: tuple[str, ...] = ("Support", "Deny")
@@ -134,7 +146,7 @@ def tag_language_distribution(current: DataFrame, lexicon: Lexicon) -> DataFrame
 def stance_top_accounts(current: DataFrame, lexicon: Lexicon, k: int = 10) -> DataFrame:
     """Distinct users per stance label and its ``k`` most followed of them."""
     labels_col, _ = stance_labels_column(lexicon)
-    pairs = (current.where(F.col("user.id").isNotNull())
+    pairs = (with_words(current).where(F.col("user.id").isNotNull())
              .select(F.col("user.id").alias("user_id"), F.explode(labels_col).alias("label")).distinct())
     n_users = pairs.groupBy("label").agg(F.count(F.lit(1)).alias("n_users"))
     profiles = user_profiles(current).select(
@@ -148,8 +160,8 @@ def stance_top_accounts(current: DataFrame, lexicon: Lexicon, k: int = 10) -> Da
 def factor_effect_terms(current: DataFrame, lexicon: Lexicon, kinds: tuple[str, ...] = ("factor", "effect")
                         ) -> DataFrame:
     """On-topic posts containing each factor and effect word: ``kind, term, posts``."""
-    tokens = word_tokens(F.col("text"))
-    topical = current.where(on_topic(lexicon, tokens))
+    tokens = words()
+    topical = with_words(current).where(on_topic(lexicon, tokens))
     rows = []
     for kind in kinds:
         for t in lexicon.terms(kind):
@@ -171,18 +183,31 @@ def series_records(long: DataFrame, axis: str, series: str, value: str) -> DataF
     """Nest a long table into one row per series aligned to one sorted, zero-filled axis.
 
     ``labels`` is the sorted axis (the same in every row) and ``data`` the
-    values in that order, zero where a series has no value. Each series
-    holds one entry per axis point, so the axis must be bounded (hours,
-    tags, accounts), never raw rows. The axis is a scalar subquery computed
-    once and exploded per series name.
+    values in that order, zero where a series has no value. Points are
+    grouped per axis value into a small map of series values, then the whole
+    axis is gathered into one sorted list: each series holds one entry per
+    axis point, so the axis must be bounded (hours, tags, accounts), never
+    raw rows.
     """
-    points = long.select(F.sort_array(F.collect_set(axis))).scalar()
-    grid = long.select(series).distinct().select(series, F.explode(points).alias(axis))
-    filled = grid.join(long.select(series, axis, value), [series, axis], "left").select(
-        series, axis, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value))
-    nested = filled.groupBy(series).agg(F.sort_array(F.collect_list(F.struct(axis, value))).alias("points"))
-    return nested.select(F.col(series).alias("label"),
-                         F.col(f"points.{axis}").alias("labels"), F.col(f"points.{value}").alias("data"))
+    per_point = long.groupBy(F.col(axis).alias("a")).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(series).cast("string").alias("k"), F.col(value).alias("v"))))
+        .alias("m"))
+    gathered = per_point.agg(F.sort_array(F.collect_list(F.struct("a", "m"))).alias("points"),
+                             F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.col("m.k"))))).alias("names"))
+    return gathered.select(F.col("points.a").alias("labels"), "points", F.explode("names").alias("label")).select(
+        "label", "labels",
+        F.transform("points", lambda p: F.coalesce(F.map_from_entries(p["m"])[F.col("label")], F.lit(0))
+                    .cast("bigint")).alias("data"))
+
+
+def stance_series_records(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Hourly stance counts as one series per label on the sorted axis of hours with any match."""
+    wide, labels = stance_hourly_wide(posts, lexicon)
+    gathered = wide.agg(F.sort_array(F.collect_list(F.struct("hour_label", *[f"c{i}" for i in range(len(labels))])))
+                        .alias("points"))
+    rows = F.array(*[F.struct(F.lit(lab).alias("label"), F.col(f"points.c{i}").cast("array<bigint>").alias("data"))
+                     for i, lab in enumerate(labels)])
+    return gathered.select(F.col("points.hour_label").alias("labels"), F.inline(rows)).select("label", "labels", "data")
 
 
 def language_report(posts: DataFrame) -> DataFrame:

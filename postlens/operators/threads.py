@@ -39,19 +39,21 @@ def reply_thread_depths(posts: DataFrame, max_iterations: int = 64) -> DataFrame
     ancestor's distance, so a chain of length d resolves in about log2(d)
     rounds.
     """
+    from postlens.operators.graph import IterationStore
     checkpoint_root(posts.sparkSession)
     parents = reply_parents(posts)
-    state = parents.select(
+    store = IterationStore()
+    state = store.keep(parents.select(
         "id", F.coalesce("parent", F.col("id")).alias("anc"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist")).checkpoint(eager=True)
+        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist")))
     for _ in range(max_iterations):
         hop = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("dist").alias("dist2"))
         nxt = state.join(hop, "anc", "left").select(
             "id", F.coalesce("anc2", F.col("anc")).alias("anc"),
             (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist"),
             (F.coalesce("anc2", F.col("anc")) != F.col("anc")).alias("moved"))
-        nxt = nxt.checkpoint(eager=True)
-        moved = nxt.where("moved").limit(1).count()
+        nxt = store.keep(nxt)
+        moved = nxt.agg(F.count_if("moved")).first()[0]
         state = nxt.drop("moved")
         if moved == 0:
             break

@@ -150,7 +150,6 @@ def run_collect_search_quota(spark: SparkSession, base: str) -> DataFrame:
 
 def dashboard_series(current: DataFrame, lexicon: Lexicon) -> dict[str, DataFrame]:
     """The dashboard's series documents, one table per chart: ``label, labels, data``."""
-    hourly = RP.stance_hourly(current, lexicon)
     matrix = RP.account_tag_matrix(current, lexicon)
     engagement = RP.hashtag_engagement(current, lexicon)
     metrics = engagement.select("hashtag", F.inline(F.array(
@@ -158,7 +157,7 @@ def dashboard_series(current: DataFrame, lexicon: Lexicon) -> dict[str, DataFram
         F.struct(F.lit("retweet").alias("metric"), F.col("retweet").alias("value")),
         F.struct(F.lit("cited").alias("metric"), F.col("cited").alias("value")))))
     return {
-        "stance_hourly": RP.series_records(hourly, "hour_label", "label", "value"),
+        "stance_hourly": RP.stance_series_records(current, lexicon),
         "account_tags": RP.series_records(matrix, "hashtag", "account", "count"),
         "tag_engagement": RP.series_records(metrics, "hashtag", "metric", "value"),
     }

@@ -29,7 +29,7 @@ def run_stance_time_series(spark: SparkSession, base: str) -> DataFrame:
 def run_series_records(spark: SparkSession, base: str) -> DataFrame:
     """The hourly stance table of all archive rows, nested into one series per label."""
     t = open_tables(spark, base)
-    return RP.series_records(RP.stance_hourly(t.posts, lexicon_of(t)), "hour_label", "label", "value")
+    return RP.stance_series_records(t.posts, lexicon_of(t))
 
 
 def run_stance_distribution(spark: SparkSession, base: str) -> DataFrame:

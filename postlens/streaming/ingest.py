@@ -30,13 +30,14 @@ def ingest_posts(stream: DataFrame, pages: DataFrame, searches: DataFrame, repla
     ledger = pages.select("page_id", "search_id", "fetched_at")
     ts = parse_created_at(F.col("createdAt"))
     rows = (stream.join(ledger, "page_id", "inner")
-            .withColumn("ts", ts).withColumn("day", F.to_date("ts")))
-    tokens = word_tokens(F.col("text"))
+            .withColumn("ts", ts).withColumn("day", F.to_date("ts"))
+            .withColumn("__words", word_tokens(F.col("text"))))
+    tokens = F.col("__words")
     keep = F.lit(False)
     for rule in rules:
         keep = F.when(F.col("search_id") == F.lit(rule["search_id"]),
                       search_match(rule, tokens, F.col("day"), F.col("lang"))).otherwise(keep)
-    kept = rows.where(keep)
+    kept = rows.where(keep).drop("__words")
     once = kept.withWatermark("fetched_at", replay_delay).dropDuplicates(["id", "page_id", "fetched_at"])
     return once.select("id", "page_id", "search_id", "ts", "day", "text", "lang",
                        F.col("user.id").alias("user_id"))
