@@ -81,7 +81,8 @@ def language_top_n(current: DataFrame, names: dict[str, str] | None = None, n: i
                             "count")
     others = spark.createDataFrame([("Others", 0)], "label string, count bigint")
     grouped = labelled.unionByName(others).groupBy("label").agg(F.sum("count").cast("bigint").alias("count"))
-    total = current.select(F.count(F.lit(1))).scalar()
+    # All posts fall in exactly one language group, so the groups sum to the total.
+    total = counts.select(F.sum("count")).scalar()
     return grouped.withColumn("percentage", F.col("count").cast("double") / total.cast("double") * 100.0)
 
 
@@ -212,8 +213,9 @@ def stance_series_records(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def language_report(posts: DataFrame) -> DataFrame:
     """Share of posts per language as the dashboard's records: count, percentage, value, label, color."""
-    counts = posts.groupBy("lang").agg(F.count("id").alias("count"))
-    total = posts.select(F.count(F.lit(1))).scalar()
+    counts = posts.groupBy("lang").agg(F.count("id").alias("count"), F.count(F.lit(1)).alias("rows"))
+    # Every row falls in one language group, so the group sizes sum to the row count.
+    total = counts.select(F.sum("rows")).scalar()
     share = F.col("count").cast("double") / total.cast("double") * 100.0
     return counts.select("lang", "count", share.alias("percentage"), share.alias("value"),
                          F.col("lang").alias("label"), label_color(F.col("lang")).alias("color"))

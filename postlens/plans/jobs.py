@@ -134,11 +134,16 @@ def collect_search_quota(current: DataFrame, searches: DataFrame, out: str | Non
     """
     rules = search_rules(searches)
     kept = quota_per_search(current, rules)
-    if out is not None:
-        landed = kept.drop("quota", "page_size", "fetched_at")
-        append_posts_json(landed.repartition("search_id"), f"{out}/posts", rows_per_file)
-        page_ledger(kept).write.mode("append").parquet(f"{out}/ledger")
-    return kept.select("search_id", "id", "rank", "page")
+    if out is None:
+        return kept.select("search_id", "id", "rank", "page")
+    # The kept posts are computed once and written as a table; the landed
+    # files, the ledger and the result are read from it.
+    spark = current.sparkSession
+    kept.drop("quota", "page_size", "fetched_at").write.mode("overwrite").parquet(f"{out}/kept")
+    stored = spark.read.parquet(f"{out}/kept")
+    append_posts_json(stored.repartition("search_id"), f"{out}/posts", rows_per_file)
+    page_ledger(stored).write.mode("append").parquet(f"{out}/ledger")
+    return stored.select("search_id", "id", "rank", "page")
 
 
 def run_collect_search_quota(spark: SparkSession, base: str) -> DataFrame:
