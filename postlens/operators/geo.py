@@ -130,8 +130,14 @@ def resolve_locations(locations: DataFrame, towns: DataFrame, provinces: DataFra
 def resolve_user_province(current: DataFrame, towns: DataFrame, provinces: DataFrame) -> DataFrame:
     """At most one province per post from its author's location: ``id, user_id, abbr``."""
     posts = current.select("id", F.col("user.id").alias("user_id"), F.col("user.location").alias("location"))
-    resolved = resolve_locations(posts.select("location").distinct(), towns, provinces)
-    return posts.join(resolved, "location", "left").select("id", "user_id", "abbr")
+    # Null and empty locations resolve to nothing; keeping them out of the
+    # join stops them from hashing into a single partition.
+    has_text = F.coalesce(F.col("location") != "", F.lit(False))
+    located = posts.where(has_text)
+    resolved = resolve_locations(located.select("location").distinct(), towns, provinces)
+    matched = located.join(resolved, "location", "left").select("id", "user_id", "abbr")
+    unlocated = posts.where(~has_text).select("id", "user_id", F.lit(None).cast("string").alias("abbr"))
+    return matched.unionByName(unlocated)
 
 
 def province_activity_bands(resolved: DataFrame, provinces: DataFrame) -> DataFrame:

@@ -40,14 +40,29 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
+def winning_pages(posts: DataFrame, pages: DataFrame) -> DataFrame:
+    """``id, page_id, fetched_at``: the page of each post id's latest fetch (ties: larger page_id).
+
+    Works on the narrow (id, page_id) pairs only, so the wide post rows are
+    not moved to find the winner.
+    """
+    pairs = posts.select("id", "page_id").distinct()
+    dated = with_fetch_time(pairs, pages)
+    order = F.struct(F.coalesce(F.col("fetched_at").isNotNull(), F.lit(False)), F.col("fetched_at"), F.col("page_id"))
+    return dated.groupBy("id").agg(F.max_by(F.struct("page_id", "fetched_at"), order).alias("w")).select(
+        "id", F.col("w.page_id").alias("page_id"), F.col("w.fetched_at").alias("fetched_at"))
+
+
 def current_posts(posts: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per post id: the copy from the latest fetch (ties: larger page_id).
 
-    Later fetches carry newer counts and profiles; exact repeats collapse.
-    Adds ``fetched_at``.
+    Later fetches carry newer counts and profiles. The winning (id, page_id)
+    is chosen on narrow pairs, the posts are joined to it in one shuffle on
+    (id, page_id), and exact repeats of the winning row collapse on the same
+    keys without another shuffle. Adds ``fetched_at``.
     """
-    dated = with_fetch_time(posts, pages)
-    return latest_per_key(dated, ["id"], [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()])
+    winners = winning_pages(posts, pages)
+    return posts.join(winners, ["id", "page_id"], "inner").dropDuplicates(["id", "page_id"])
 
 
 # --------------------------------------------------------------------------- projections
