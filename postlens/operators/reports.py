@@ -87,20 +87,23 @@ def language_top_n(current: DataFrame, names: dict[str, str] | None = None, n: i
 
 
 def account_tag_matrix(current: DataFrame, lexicon: Lexicon, k: int = 4) -> DataFrame:
-    """Posts per tracked tag for the ``k`` most followed accounts, zero-filled."""
+    """Posts per tracked tag for the ``k`` most followed accounts, zero-filled.
+
+    One aggregation per user gathers the latest profile and a count per
+    tracked tag; the top ``k`` users by followers then give one row per tag.
+    """
     terms = lexicon.stance_terms()
-    profiles = user_profiles(current).select(
-        "user_id", F.col("profile.screenName").alias("account"), F.col("profile.followersCount").alias("followers"))
-    chosen = top_k(profiles, [F.col("followers").desc_nulls_last(), F.col("user_id").asc()], k)
-    flags = F.array_compact(F.array(*[F.when(has_tracked_tag(t), F.lit(t)) for t in terms]))
-    # The chosen accounts are at most k rows: a proven bound for a broadcast.
-    posts = current.select(F.col("user.id").alias("user_id"), flags.alias("tags")).join(
-        F.broadcast(chosen.select("user_id")), "user_id")
-    counts = posts.select("user_id", F.explode("tags").alias("hashtag")).groupBy("user_id", "hashtag").agg(
-        F.count(F.lit(1)).alias("count"))
-    grid = chosen.select("user_id", "account", F.explode(F.array(*[F.lit(t) for t in terms])).alias("hashtag"))
-    return grid.join(counts, ["user_id", "hashtag"], "left").select(
-        "account", "hashtag", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+    order = F.struct(F.col("id"), F.col("page_id"))
+    per_user = current.where(F.col("user.id").isNotNull()).groupBy(F.col("user.id").alias("user_id")).agg(
+        F.max_by(F.struct(F.col("user.followersCount").alias("followers"),
+                          F.col("user.screenName").alias("account")), order).alias("p"),
+        *[F.count_if(has_tracked_tag(t)).alias(f"t{i}") for i, t in enumerate(terms)])
+    users = per_user.select("user_id", F.col("p.account").alias("account"), F.col("p.followers").alias("followers"),
+                            *[f"t{i}" for i in range(len(terms))])
+    chosen = top_k(users, [F.col("followers").desc_nulls_last(), F.col("user_id").asc()], k)
+    cells = F.array(*[F.struct(F.lit(t).alias("hashtag"), F.col(f"t{i}").cast("bigint").alias("count"))
+                      for i, t in enumerate(terms)])
+    return chosen.select("account", F.inline(cells))
 
 
 def account_engagement(current: DataFrame, k: int = 6) -> DataFrame:
@@ -145,14 +148,26 @@ def tag_language_distribution(current: DataFrame, lexicon: Lexicon) -> DataFrame
 
 
 def stance_top_accounts(current: DataFrame, lexicon: Lexicon, k: int = 10) -> DataFrame:
-    """Distinct users per stance label and its ``k`` most followed of them."""
-    labels_col, _ = stance_labels_column(lexicon)
-    pairs = (with_words(current).where(F.col("user.id").isNotNull())
-             .select(F.col("user.id").alias("user_id"), F.explode(labels_col).alias("label")).distinct())
+    """Distinct users per stance label and its ``k`` most followed of them.
+
+    One aggregation per user gathers the latest profile and whether the user
+    has a post of each label; the per-label ranking then keeps only the top
+    ``k`` of every map partition before its shuffle.
+    """
+    flags = stance_flags(lexicon, words())
+    labels = list(flags)
+    order = F.struct(F.col("id"), F.col("page_id"))
+    per_user = with_words(current).where(F.col("user.id").isNotNull()).groupBy(
+        F.col("user.id").alias("user_id")).agg(
+        F.max_by(F.struct(F.col("user.followersCount").alias("followers"),
+                          F.col("user.screenName").alias("account")), order).alias("p"),
+        *[F.max(cond).alias(f"f{i}") for i, cond in enumerate(flags.values())])
+    pairs = per_user.select(
+        "user_id", F.col("p.account").alias("account"), F.col("p.followers").alias("followers"),
+        F.explode(F.array(*[F.when(F.col(f"f{i}"), F.lit(lab)) for i, lab in enumerate(labels)])).alias("label"),
+    ).where(F.col("label").isNotNull())
     n_users = pairs.groupBy("label").agg(F.count(F.lit(1)).alias("n_users"))
-    profiles = user_profiles(current).select(
-        "user_id", F.col("profile.screenName").alias("account"), F.col("profile.followersCount").alias("followers"))
-    ranked = pairs.join(profiles, "user_id").withColumn("rank", F.row_number().over(
+    ranked = pairs.withColumn("rank", F.row_number().over(
         Window.partitionBy("label").orderBy(F.col("followers").desc_nulls_last(), F.col("user_id").asc())))
     top = ranked.where(F.col("rank") <= k)
     return top.join(n_users, "label").select("label", "n_users", F.col("rank").cast("int"), "account", "followers")

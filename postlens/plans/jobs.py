@@ -23,6 +23,7 @@ from postlens.session import scratch_path
 from postlens.sources.collections import read_collection, write_collection
 from postlens.sources.json_io import append_posts_json, read_json_arrays
 from postlens.sources.text_io import read_counts_text, write_counts_text
+from postlens.sources.views import sql_over_views
 
 
 # --------------------------------------------------------------------------- word count
@@ -75,8 +76,7 @@ def document_sql_demo(spark: SparkSession, docs: DataFrame, view: str = "shopper
     is null for an absent array under the session's ANSI semantics, 0 for
     an empty one.
     """
-    docs.createOrReplaceTempView(view)
-    main = spark.sql(CUSTOMERS_PER_ZIP_SQL.format(view=view))
+    main = sql_over_views(spark, CUSTOMERS_PER_ZIP_SQL.format(view=view), **{view: docs})
     side = {name: spark.sql(sql.format(view=view)) for name, sql in DOCUMENT_SIDE_SQL.items()}
     side["orders_per_customer"] = docs.select("custid", F.array_size("orders").alias("n"))
     return main, side

@@ -99,3 +99,14 @@ def test_json_array_files_become_one_row_per_element(spark, tmp_folder):
 def test_flatten_posts_keeps_quoted_retweet_count(spark):
     row = P.flatten_posts(edge_posts(spark).where("id = 2")).first()
     assert row.hashtags == ["actonclimate", "climatedenial"] and row.retweetCount is None
+
+
+def test_sql_over_views_and_file_views(spark, tmp_folder):
+    from postlens.sources.views import register_files_view, sql_over_views
+    docs = shopper_docs(spark)
+    got = sql_over_views(spark, "SELECT count(*) AS n FROM d WHERE discountCode IS NOT NULL", d=docs).first().n
+    assert got == 1
+    path = os.path.join(tmp_folder, "docs")
+    docs.write.json(path)
+    view = register_files_view(spark, "docs_files", path)
+    assert view.count() == 5 and "shippingAddress" in view.columns
