@@ -239,3 +239,50 @@ def language_report(posts: DataFrame) -> DataFrame:
 def tracked_tag_records(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Tracked-tag mention counts as published ``label, value, color`` records."""
     return label_value_records(tracked_tag_counts(posts, lexicon))
+
+
+def mention_network(current: DataFrame) -> DataFrame:
+    """Accounts mentioned in posts: ``user_id, account, posts, users``.
+
+    ``posts`` counts posts mentioning the account (once per post), ``users``
+    the distinct authors of those posts; ``account`` is the screen name on
+    the newest mentioning post. The distinct count is split by Spark into a
+    (mentioned, author) de-duplication and a partial count, so a heavily
+    mentioned account does not gather its posts in one task.
+    """
+    mentions = current.select("id", F.col("user.id").alias("author"),
+                              F.explode("userMentionEntities").alias("m")).where(F.col("m.id").isNotNull())
+    per_post = mentions.groupBy("id", F.col("m.id").alias("user_id")).agg(
+        F.max("m.screenName").alias("screenName"), F.max("author").alias("author"))
+    return per_post.groupBy("user_id").agg(
+        F.max_by("screenName", "id").alias("account"),
+        F.count(F.lit(1)).alias("posts"),
+        F.count_distinct("author").alias("users"))
+
+
+def daily_stance_shares(current: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per creation day with any on-topic post: posts per stance label and their share of that day's on-topic posts."""
+    flags = stance_flags(lexicon, words())
+    labels = list(flags)
+    day = F.to_date(parse_created_at(F.col("createdAt")))
+    tagged = with_words(current).select(day.alias("day"), *[c.alias(f"f{i}") for i, c in enumerate(flags.values())])
+    topical = reduce(lambda a, b: a | b, [F.col(f"f{i}") for i in range(len(labels))])
+    per_day = tagged.where(F.col("day").isNotNull() & topical).groupBy("day").agg(
+        F.count(F.lit(1)).alias("on_topic"),
+        *[F.count_if(F.col(f"f{i}")).alias(f"c{i}") for i in range(len(labels))])
+    cells = F.array(*[F.struct(F.lit(lab).alias("label"), F.col(f"c{i}").alias("posts")) for i, lab in enumerate(labels)])
+    rows = per_day.select("day", "on_topic", F.inline(cells))
+    return rows.select("day", "label", "posts",
+                       (F.col("posts").cast("double") / F.col("on_topic").cast("double") * 100.0).alias("percentage"))
+
+
+# Display name of the posting client inside the source link.
+CLIENT_NAME_PATTERN = r">([^<]+)</a>"
+
+
+def client_source_counts(current: DataFrame) -> DataFrame:
+    """Posts per posting client (the link text of ``source``; null when absent) and their share of all posts."""
+    name = F.regexp_extract(F.col("source"), CLIENT_NAME_PATTERN, 1)
+    counts = current.groupBy(F.when(name != "", name).alias("client")).agg(F.count(F.lit(1)).alias("posts"))
+    total = counts.select(F.sum("posts")).scalar()
+    return counts.withColumn("percentage", F.col("posts").cast("double") / total.cast("double") * 100.0)

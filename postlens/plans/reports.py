@@ -447,3 +447,48 @@ per AS (SELECT place.country AS country, count(*) AS posts, count(DISTINCT "user
         FROM labelled WHERE len(labels) > 0 AND place.country IS NOT NULL GROUP BY 1)
 SELECT country, posts, users, posts::DOUBLE / (SELECT sum(posts) FROM per)::DOUBLE * 100 AS percentage FROM per
 """
+
+
+def run_mention_network(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts mentioned in current posts, with mentioning posts and distinct mentioning authors."""
+    return RP.mention_network(current_of(open_tables(spark, base)))
+
+
+def run_daily_stance_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Stance posts per day as shares of the day's on-topic posts."""
+    t = open_tables(spark, base)
+    return RP.daily_stance_shares(current_of(t), lexicon_of(t))
+
+
+def run_client_source_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Current posts per posting client."""
+    return RP.client_source_counts(current_of(open_tables(spark, base)))
+
+
+MENTION_NETWORK_SQL = f"""
+WITH {CURRENT_POSTS_SQL},
+m AS (SELECT DISTINCT id, "user".id AS author, e.id AS user_id, e.screenName AS screenName
+      FROM (SELECT id, "user", unnest(userMentionEntities) AS e FROM current_posts) WHERE e.id IS NOT NULL),
+per_post AS (SELECT id, user_id, arg_max(screenName, screenName) AS screenName, any_value(author) AS author
+             FROM m GROUP BY id, user_id)
+SELECT user_id, arg_max(screenName, id) AS account, count(*) AS posts, count(DISTINCT author) AS users
+FROM per_post GROUP BY user_id
+"""
+
+DAILY_STANCE_SHARES_SQL = f"""
+WITH {LABELLED_CURRENT_SQL},
+days AS (SELECT CAST({CREATED_TS_SQL} AS DATE) AS day, labels FROM labelled WHERE len(labels) > 0),
+totals AS (SELECT day, count(*) AS on_topic FROM days WHERE day IS NOT NULL GROUP BY day),
+counts AS (SELECT day, label, count(*) AS posts FROM (SELECT day, unnest(labels) AS label FROM days)
+           WHERE day IS NOT NULL GROUP BY 1, 2)
+SELECT t.day, s.label, coalesce(c.posts, 0) AS posts,
+       coalesce(c.posts, 0)::DOUBLE / t.on_topic::DOUBLE * 100 AS percentage
+FROM totals t CROSS JOIN stance s LEFT JOIN counts c ON c.day = t.day AND c.label = s.label
+"""
+
+CLIENT_SOURCE_COUNTS_SQL = f"""
+WITH {CURRENT_POSTS_SQL},
+counts AS (SELECT nullif(regexp_extract(source, '>([^<]+)</a>', 1), '') AS client, count(*) AS posts
+           FROM current_posts GROUP BY 1)
+SELECT client, posts, posts::DOUBLE / (SELECT sum(posts) FROM counts)::DOUBLE * 100 AS percentage FROM counts
+"""

@@ -75,6 +75,9 @@ CASES = {
     "language_report": (jobs.run_language_report, jobs.LANGUAGE_RECORDS_SQL),
     "tracked_tag_report": (jobs.run_tracked_tag_report, jobs.TRACKED_TAG_RECORDS_SQL),
     "collect_search_quota": (jobs.run_collect_search_quota, jobs.SEARCH_QUOTAS_SQL),
+    "mention_network": (reports.run_mention_network, reports.MENTION_NETWORK_SQL),
+    "daily_stance_shares": (reports.run_daily_stance_shares, reports.DAILY_STANCE_SHARES_SQL),
+    "client_source_counts": (reports.run_client_source_counts, reports.CLIENT_SOURCE_COUNTS_SQL),
 }
 
 TABLE_SETS = ("odd", "sf0.001")
