@@ -117,3 +117,17 @@ def top_k_per_group(df: DataFrame, group: str, order: list[Column], limit: Colum
              .where(F.col("__r1") <= max_limit).drop("__r1", "__salt"))
     second = first.withColumn(alias, F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("bigint"))
     return second.where(F.col(alias) <= limit_col)
+
+
+def sort_by_key(counts: DataFrame, key: str, ascending: bool = True, partitions: int | None = None) -> DataFrame:
+    """Order rows by ``key``.
+
+    Without ``partitions`` this is a global sort. With it, the rows are
+    range-partitioned into that many partitions and sorted inside each, so
+    reading the partitions in order gives the global order while each
+    writer task handles one key range.
+    """
+    order = F.col(key).asc() if ascending else F.col(key).desc()
+    if partitions is None:
+        return counts.orderBy(order)
+    return counts.repartitionByRange(partitions, order).sortWithinPartitions(order)

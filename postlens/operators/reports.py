@@ -189,10 +189,18 @@ def factor_effect_terms(current: DataFrame, lexicon: Lexicon, kinds: tuple[str,
     return topical.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def label_value_records(counts: DataFrame, label: str = "label", value: str = "value") -> DataFrame:
-    """The published ``label, value, color`` record of an aggregate."""
-    return counts.select(F.col(label).alias("label"), F.col(value).alias("value"),
-                         label_color(F.col(label)).alias("color"))
+def label_value_records(counts: DataFrame, label: str = "label", value: str = "value",
+                        palette: dict[str, str] | None = None) -> DataFrame:
+    """The published ``label, value, color`` record of an aggregate.
+
+    Colours come from ``palette`` (label -> colour) where it names the label,
+    else from the label's digest.
+    """
+    color = label_color(F.col(label))
+    if palette:
+        chosen = F.create_map(*[F.lit(x) for pair in palette.items() for x in pair])[F.col(label)]
+        color = F.coalesce(chosen, color)
+    return counts.select(F.col(label).alias("label"), F.col(value).alias("value"), color.alias("color"))
 
 
 def series_records(long: DataFrame, axis: str, series: str, value: str) -> DataFrame:

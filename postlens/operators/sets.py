@@ -43,3 +43,23 @@ def merge_archives(*runs: DataFrame, key: str = "id") -> DataFrame:
 def upsert_run(current: DataFrame, run: DataFrame, key: str = "id") -> DataFrame:
     """Apply a newly landed run to the stored current table as an upsert by ``key``."""
     return merge_archives(current, run.select(*current.columns), key=key)
+
+
+def apply_runs(spark, posts: DataFrame, pages: DataFrame, store: str) -> str:
+    """Maintain a stored current table by applying each fetch run in order as an upsert.
+
+    Each run's rows (dated by their page's fetch time) are merged into the
+    latest stored version, and the result is written as the next version
+    under ``store`` (``store/v<n>``); a written version is the lineage cut.
+    Returns the path of the last version.
+    """
+    dated = posts.join(pages.select("page_id", "run_id", "fetched_at"), "page_id", "inner")
+    runs = [r[0] for r in pages.select("run_id").distinct().orderBy("run_id").collect()]
+    latest = None
+    for n, run in enumerate(runs):
+        batch = dated.where(F.col("run_id") == run).drop("run_id")
+        merged = merge_archives(batch) if latest is None else upsert_run(spark.read.parquet(latest), batch)
+        path = f"{store.rstrip('/')}/v{n:05d}"
+        merged.write.mode("overwrite").parquet(path)
+        latest = path
+    return latest

@@ -122,3 +122,13 @@ def test_filter_date_range_is_half_open_and_drops_null_days(spark):
     got = sorted(r.id for r in P.filter_date_range(edge_posts(spark), "2016-03-31", "2016-04-01").collect())
     assert got == [1, 2]
     assert P.filter_date_range(edge_posts(spark)).count() == 7
+
+
+def test_record_colours_from_digest_or_palette(spark):
+    from postlens.operators.reports import label_value_records
+    counts = spark.createDataFrame([("Support", 3), ("Deny", 1)], "label string, value long")
+    plain = {r.label: r.color for r in label_value_records(counts).collect()}
+    # MD5("Support") starts db 5e b8: channels 128 + byte mod 128.
+    assert plain["Support"] == "#DBDEB8"
+    fixed = {r.label: r.color for r in label_value_records(counts, palette={"Deny": "#2405CE"}).collect()}
+    assert fixed == {"Support": "#DBDEB8", "Deny": "#2405CE"}

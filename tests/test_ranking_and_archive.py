@@ -82,3 +82,24 @@ def test_merge_keeps_latest_fetch_and_is_idempotent(spark):
     assert got == [(1, 21, 6), (2, 10, 1), (3, 20, 0)]
     again = sorted((r.id, r.page_id, r.retweetCount) for r in upsert_run(merged, merged).collect())
     assert again == got
+
+
+def test_runs_applied_one_by_one_equal_one_merge(spark, data_root, tmp_folder):
+    import os
+    from postlens.operators.posts import current_posts
+    from postlens.operators.sets import apply_runs
+    from postlens.sources.tables import Tables
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    last = apply_runs(spark, t.posts, t.fetch_pages, os.path.join(tmp_folder, "current"))
+    stored = spark.read.parquet(last).select("id", "page_id", "retweetCount")
+    once = current_posts(t.posts, t.fetch_pages).select("id", "page_id", "retweetCount")
+    assert stored.count() == once.count()
+    assert stored.exceptAll(once).count() == 0
+
+
+def test_sort_by_key_range_partitions_hold_global_order(spark):
+    df = spark.createDataFrame([(i % 37, i) for i in range(300)], "k long, v long")
+    parts = R.sort_by_key(df, "k", ascending=False, partitions=3)
+    rows = parts.rdd.glom().collect()
+    flat = [r.k for part in rows for r in part]
+    assert flat == sorted(flat, reverse=True) and len(rows) == 3
