@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from postlens.functions.text import word_tokens
 from postlens.functions.time import parse_created_at
 from postlens.operators.archive import search_match, search_rules
+from postlens.streaming.source import observed_per_batch
 
 
 def ingest_posts(stream: DataFrame, pages: DataFrame, searches: DataFrame, replay_delay: str = "7 days"
@@ -52,13 +53,6 @@ def start_ingest(stream: DataFrame, pages: DataFrame, searches: DataFrame, archi
             .option("checkpointLocation", checkpoint).start(archive))
 
 
-def rows_kept_per_batch(query) -> list[tuple[int, int]]:
-    """``(batch_id, rows kept)`` from the query's observed metrics."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get("ingest") if hasattr(progress, "observedMetrics") else \
-            progress.get("observedMetrics", {}).get("ingest")
-        if metrics is not None:
-            value = metrics["rows_kept"] if not hasattr(metrics, "rows_kept") else metrics.rows_kept
-            out.append((progress.batchId if hasattr(progress, "batchId") else progress["batchId"], int(value)))
-    return out
+def rows_kept_per_batch(query) -> dict[int, int]:
+    """``batch_id -> rows kept`` as observed on the ingest stream."""
+    return observed_per_batch(query, "ingest", "rows_kept")
