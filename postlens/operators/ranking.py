@@ -85,13 +85,33 @@ def with_global_position(df: DataFrame, order: list[Column], alias: str = "ord")
             .drop("__part", "__mono", "__offset", "__first"))
 
 
+def newest_distinct(ids: DataFrame, size: int, column: str = "id", growth: int = 4) -> DataFrame:
+    """The ``size`` largest distinct values of ``column``, without de-duplicating the whole table.
+
+    Takes the largest ``m`` rows (a per-partition top-m and one bounded
+    merge), de-duplicates only those, and grows ``m`` while repeats leave
+    fewer than ``size`` distinct values and rows remain. The answer is exact:
+    every value above the smallest of the ``m`` rows is among them.
+    """
+    order = F.col(column).desc()
+    m = max(2 * size, size + 1)
+    while True:
+        top = ids.select(column).where(F.col(column).isNotNull()).orderBy(order).limit(m)
+        stats = top.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(column).alias("distinct")).first()
+        if stats["distinct"] >= size or stats["rows"] < m:
+            return top.distinct().orderBy(order).limit(size)
+        m *= growth
+
+
 def keyset_page(posts: DataFrame, max_id: int = -1, size: int = 100) -> DataFrame:
-    """The newest ``size`` distinct ids at or below ``max_id`` (-1: unbounded), ranked 1..size."""
+    """The newest ``size`` distinct ids at or below ``max_id`` (-1: unbounded), ranked 1..size.
+
+    The cursor bound is a plain predicate, so it reaches the Parquet scan.
+    """
     ids = posts.select("id")
     if max_id != -1:
         ids = ids.where(F.col("id") <= max_id)
-    top = ids.distinct().orderBy(F.col("id").desc()).limit(size)
-    return rank_bounded(top, [F.col("id").desc()], "rank", "bigint")
+    return rank_bounded(newest_distinct(ids, size), [F.col("id").desc()], "rank", "bigint")
 
 
 def take_quota(posts: DataFrame, amount: int = 1000, page_size: int = 100, max_id: int = -1) -> DataFrame:

@@ -103,3 +103,10 @@ def test_sort_by_key_range_partitions_hold_global_order(spark):
     rows = parts.rdd.glom().collect()
     flat = [r.k for part in rows for r in part]
     assert flat == sorted(flat, reverse=True) and len(rows) == 3
+
+
+def test_newest_distinct_grows_past_heavy_repeats(spark):
+    # Made-up ids: the newest id repeated far more often than the page size.
+    ids = [1000] * 500 + list(range(1, 200)) + [999] * 30
+    rows = R.keyset_page(ids_frame(spark, ids), -1, 5).orderBy("rank").collect()
+    assert [r.id for r in rows] == [1000, 999, 199, 198, 197]
