@@ -78,20 +78,40 @@ def matching_searches(posts: DataFrame, rules: list[dict], with_filters: bool =
             .drop("__words", "__day"))
 
 
+# Largest number of kept posts that is broadcast when joining them back to the full rows.
+MAX_BROADCAST_KEPT = 2_000_000
+
+
 def quota_per_search(current: DataFrame, rules: list[dict], salt_buckets: int = 64) -> DataFrame:
     """Per search, its newest matching posts up to its quota, numbered into pages.
 
-    Exactly ``quota`` posts are kept, never rounded up to a page.
+    Exactly ``quota`` posts are kept, never rounded up to a page. Matching and
+    ranking work on narrow ``(search_id, id)`` pairs; returns
+    ``search_id, id, rank, page``.
     """
-    matched = matching_searches(current, rules)
+    needed = current.select("id", "text", "lang", "createdAt")
+    matched = matching_searches(needed, rules).select("search_id", "id")
     quotas = current.sparkSession.createDataFrame(
         [(int(r["search_id"]), int(r["quota"]), int(r["page_size"])) for r in rules],
         "search_id bigint, quota bigint, page_size bigint")
     max_quota = max([int(r["quota"]) for r in rules] or [0])
+    # The configured searches are a bounded table (at most MAX_SEARCHES rows).
     with_quota = matched.join(F.broadcast(quotas), "search_id")
     ranked = top_k_per_group(with_quota, "search_id", [F.col("id").desc()], F.col("quota"),
                              max_quota, salt_on=["id"], salt_buckets=salt_buckets)
-    return ranked.withColumn("page", (F.floor((F.col("rank") - 1) / F.col("page_size")) + 1).cast("bigint"))
+    return ranked.select("search_id", "id", "rank",
+                         (F.floor((F.col("rank") - 1) / F.col("page_size")) + 1).cast("bigint").alias("page"))
+
+
+def kept_posts(current: DataFrame, kept: DataFrame, rules: list[dict]) -> DataFrame:
+    """The full current rows of the kept posts, with their ``search_id``, ``rank`` and ``page``.
+
+    At most the sum of the quotas are kept; that bound decides whether the
+    kept ids are broadcast or joined with a shuffle.
+    """
+    bound = sum(int(r["quota"]) for r in rules)
+    side = F.broadcast(kept) if bound <= MAX_BROADCAST_KEPT else kept
+    return current.join(side, "id", "inner")
 
 
 def page_ledger(kept: DataFrame) -> DataFrame:

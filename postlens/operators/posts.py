@@ -53,16 +53,31 @@ def winning_pages(posts: DataFrame, pages: DataFrame) -> DataFrame:
         "id", F.col("w.page_id").alias("page_id"), F.col("w.fetched_at").alias("fetched_at"))
 
 
-def current_posts(posts: DataFrame, pages: DataFrame) -> DataFrame:
+# Largest fetch ledger (in pages) that is broadcast to date the posts.
+MAX_BROADCAST_PAGES = 2_000_000
+
+
+def current_posts(posts: DataFrame, pages: DataFrame, broadcast_limit: int = MAX_BROADCAST_PAGES) -> DataFrame:
     """One row per post id: the copy from the latest fetch (ties: larger page_id).
 
-    Later fetches carry newer counts and profiles. The winning (id, page_id)
-    is chosen on narrow pairs, the posts are joined to it in one shuffle on
-    (id, page_id), and exact repeats of the winning row collapse on the same
-    keys without another shuffle. Adds ``fetched_at``.
+    Later fetches carry newer counts and profiles; exact repeats collapse.
+    Adds ``fetched_at``. The posts move through one shuffle either way:
+
+    * a ledger of at most ``broadcast_limit`` pages (checked by reading at
+      most one row more) is broadcast to date every row, and one shuffle by
+      id keeps the latest copy, cut down on the map side first;
+    * a larger ledger is joined only to the narrow (id, page_id) pairs to
+      find each id's winning page; the posts are then joined to the winners
+      in one shuffle on (id, page_id) and repeats collapse on those keys.
     """
+    columns = posts.columns + ["fetched_at"]
+    ledger = pages.select("page_id", "fetched_at")
+    if ledger.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        dated = posts.join(F.broadcast(ledger), "page_id", "left")
+        latest = latest_per_key(dated, ["id"], [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()])
+        return latest.select(*columns)
     winners = winning_pages(posts, pages)
-    return posts.join(winners, ["id", "page_id"], "inner").dropDuplicates(["id", "page_id"])
+    return posts.join(winners, ["id", "page_id"], "inner").dropDuplicates(["id", "page_id"]).select(*columns)
 
 
 # --------------------------------------------------------------------------- projections

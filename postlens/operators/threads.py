@@ -14,8 +14,8 @@ def retweet_cascade_sizes(posts: DataFrame) -> DataFrame:
         F.col("retweetedStatus.id").alias("original_id"), "id", F.col("user.id").alias("user_id"))
     sizes = rts.groupBy("original_id").agg(F.count_distinct("id").alias("retweets"),
                                             F.count_distinct("user_id").alias("users"))
-    originals = posts.select(F.col("id").alias("original_id")).distinct()
-    return sizes.join(originals, "original_id", "left_semi")
+    # A semi join needs no de-duplicated right side.
+    return sizes.join(posts.select(F.col("id").alias("original_id")), "original_id", "left_semi")
 
 
 def reply_parents(posts: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postlens.lexicon import Lexicon
 from postlens.operators import reports as RP
 from postlens.operators.aggregates import count_by_nested_field, word_count
-from postlens.operators.archive import page_ledger, quota_per_search, search_rules
+from postlens.operators.archive import kept_posts, page_ledger, quota_per_search, search_rules
 from postlens.operators.geo import join_towns_provinces
 from postlens.plans.common import current_of, lexicon_of, open_tables
 from postlens.plans.posts import CURRENT_POSTS_SQL, SPACE_TOKENS_SQL, WORD_TOKENS_SQL
@@ -135,11 +135,11 @@ def collect_search_quota(current: DataFrame, searches: DataFrame, out: str | Non
     rules = search_rules(searches)
     kept = quota_per_search(current, rules)
     if out is None:
-        return kept.select("search_id", "id", "rank", "page")
+        return kept
     # The kept posts are computed once and written as a table; the landed
     # files, the ledger and the result are read from it.
     spark = current.sparkSession
-    kept.drop("quota", "page_size", "fetched_at").write.mode("overwrite").parquet(f"{out}/kept")
+    kept_posts(current, kept, rules).drop("fetched_at").write.mode("overwrite").parquet(f"{out}/kept")
     stored = spark.read.parquet(f"{out}/kept")
     append_posts_json(stored.repartition("search_id"), f"{out}/posts", rows_per_file)
     page_ledger(stored).write.mode("append").parquet(f"{out}/ledger")

@@ -110,3 +110,14 @@ def test_newest_distinct_grows_past_heavy_repeats(spark):
     ids = [1000] * 500 + list(range(1, 200)) + [999] * 30
     rows = R.keyset_page(ids_frame(spark, ids), -1, 5).orderBy("rank").collect()
     assert [r.id for r in rows] == [1000, 999, 199, 198, 197]
+
+
+def test_current_posts_same_with_broadcast_or_shuffled_ledger(spark, data_root):
+    import os
+    from postlens.operators.posts import current_posts
+    from postlens.sources.tables import Tables
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    small = current_posts(t.posts, t.fetch_pages)
+    large = current_posts(t.posts, t.fetch_pages, broadcast_limit=10)
+    assert small.count() == large.count() == t.posts.select("id").distinct().count()
+    assert small.exceptAll(large).count() == 0
