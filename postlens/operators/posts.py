@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import (
-    has_any_term, legacy_tokens, space_tokens, word_tokens, contains_any,
+    has_any_term, space_tokens, word_tokens, contains_any,
 )
 from postlens.functions.time import hour_label, parse_created_at
 from postlens.lexicon import Lexicon
@@ -129,10 +129,6 @@ def words() -> Column:
     return F.col(WORDS)
 
 
-def with_word_tokens(posts: DataFrame, alias: str = "tokens") -> DataFrame:
-    return posts.withColumn(alias, word_tokens(F.col("text")))
-
-
 def stance_flags(lexicon: Lexicon, tokens: Column) -> dict[str, Column]:
     """label -> boolean Column: some word token equals a term of the label."""
     return {label: has_any_term(tokens, terms) for label, terms in lexicon.by_label("stance").items()}
@@ -258,7 +254,3 @@ def filter_date_range(posts: DataFrame, since: date | str | None = None,
     return dated.where(day_in_range(F.col("day"), since, until))
 
 
-def legacy_token_stance(lexicon: Lexicon) -> dict[str, Column]:
-    """Stance flags on legacy tokens (bracketed row, ``#`` removed, case kept)."""
-    tokens = legacy_tokens(F.col("text"))
-    return {label: has_any_term(tokens, terms) for label, terms in lexicon.by_label("stance").items()}

@@ -7,7 +7,6 @@ unless noted, so re-fetched copies are not counted twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postlens.operators import approx as AP
 from postlens.operators import geo as G

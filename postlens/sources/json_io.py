@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -52,6 +52,14 @@ def write_json_text(json_rows: DataFrame, path: str, mode: str = "overwrite") ->
     json_rows.write.mode(mode).text(path)
 
 
+def export_json_rows(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Render each row as one JSON string (column ``json``), and save them as text when ``path`` is given."""
+    rows = to_json_rows(df)
+    if path is not None:
+        write_json_text(rows, path)
+    return rows
+
+
 def append_posts_json(posts: DataFrame, path: str, rows_per_file: int = 1000) -> None:
     """Append posts as JSON Lines in files of at most ``rows_per_file`` rows."""
     (posts.write.mode("append").option("maxRecordsPerFile", rows_per_file)
@@ -63,5 +71,3 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("multiLine", "true").option("allowComments", "true").json(path)
 
 
-def json_column(df: DataFrame, *cols: str | Column) -> Column:
-    return F.to_json(F.struct(*cols))

@@ -110,3 +110,13 @@ def test_sql_over_views_and_file_views(spark, tmp_folder):
     docs.write.json(path)
     view = register_files_view(spark, "docs_files", path)
     assert view.count() == 5 and "shippingAddress" in view.columns
+
+
+def test_export_json_rows_saves_text_and_lines_read_back(spark, tmp_folder):
+    from postlens.sources.json_io import export_json_rows
+    from postlens.sources.text_io import read_text_lines
+    df = spark.createDataFrame([("A", 2)], "hashtag string, count bigint")
+    out = os.path.join(tmp_folder, "json")
+    rows = export_json_rows(df, out).collect()
+    assert [r.json for r in rows] == ['{"hashtag":"A","count":2}']
+    assert [r.value for r in read_text_lines(spark, out).collect()] == ['{"hashtag":"A","count":2}']
