@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postlens.streaming.source import with_event_time
 
@@ -10,11 +11,16 @@ from postlens.streaming.source import with_event_time
 def dedupe_posts(stream: DataFrame, delay: str = "3 days") -> DataFrame:
     """Drop re-fetched copies and replayed pages: each post id is emitted once.
 
-    De-duplication state is kept per (id, event time) only until the
-    watermark, the largest event time seen minus ``delay``, passes it; rows
-    older than the watermark are late and dropped.
+    De-duplication state is kept per (id, event second) only until the
+    watermark (the largest event time of earlier batches minus ``delay``)
+    passes it; rows whose event time is below the watermark are late and
+    dropped. The event time is carried as its one-second pane, whose end
+    passes the watermark exactly when the (second-precision) row time falls
+    below it, so a row exactly at the watermark is kept.
     """
-    return with_event_time(stream).withWatermark("ts", delay).dropDuplicates(["id", "ts"])
+    paned = (with_event_time(stream).withWatermark("ts", delay)
+             .withColumn("pane", F.window("ts", "1 second")).drop("ts"))
+    return paned.dropDuplicates(["id", "pane"]).withColumn("ts", F.col("pane.start")).drop("pane")
 
 
 def start_dedupe(stream: DataFrame, out: str, checkpoint: str, delay: str = "3 days",
