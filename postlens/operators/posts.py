@@ -249,8 +249,14 @@ def day_in_range(day: Column, since: date | str | None, until: date | str | None
 
 def filter_date_range(posts: DataFrame, since: date | str | None = None,
                       until: date | str | None = None) -> DataFrame:
-    """Posts whose parsed creation day lies in ``[since, until)``; adds ``day``."""
-    dated = posts.withColumn("day", F.to_date(parse_created_at(F.col("createdAt"))))
+    """Posts whose parsed creation day lies in ``[since, until)``; adds ``day``.
+
+    An archive that already carries ``day`` (the day-partitioned archive the
+    ingest stream writes) is filtered on that column, so Spark prunes whole
+    day folders instead of reading and parsing every row.
+    """
+    dated = posts if "day" in posts.columns else posts.withColumn(
+        "day", F.to_date(parse_created_at(F.col("createdAt"))))
     return dated.where(day_in_range(F.col("day"), since, until))
 
 

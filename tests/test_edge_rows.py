@@ -132,3 +132,19 @@ def test_record_colours_from_digest_or_palette(spark):
     assert plain["Support"] == "#DBDEB8"
     fixed = {r.label: r.color for r in label_value_records(counts, palette={"Deny": "#2405CE"}).collect()}
     assert fixed == {"Support": "#DBDEB8", "Deny": "#2405CE"}
+
+
+def test_date_range_prunes_day_partitions(spark, tmp_folder):
+    import os
+    archive = os.path.join(tmp_folder, "archive")
+    P.normalize_timestamps(edge_posts(spark)).drop("ts", "hour_label").write.partitionBy("day").parquet(archive)
+    stored = spark.read.parquet(archive)
+    kept = P.filter_date_range(stored, "2016-03-31", "2016-04-01")
+    assert sorted(r.id for r in kept.collect()) == [1, 2]
+    import contextlib
+    import io
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        kept.explain("formatted")
+    import re
+    assert re.search(r"PartitionFilters: \[[^\n]*day[^\n]*2016-03-31", buffer.getvalue())
