@@ -38,6 +38,7 @@ def word_count_job(spark: SparkSession, lines: DataFrame, out: str, column: str
 
 
 def run_word_count_job(spark: SparkSession, base: str) -> DataFrame:
+    """Token counts of the raw dump (single-space split), written as (word,count) part files and read back."""
     t = open_tables(spark, base)
     return word_count_job(spark, t.dump_lines, scratch_path(spark, "word-count"))
 
@@ -83,6 +84,7 @@ def document_sql_demo(spark: SparkSession, docs: DataFrame, view: str = "shopper
 
 
 def run_document_sql_demo(spark: SparkSession, base: str) -> DataFrame:
+    """Customers per shipping zip, by SQL over the document collection registered as a view."""
     t = open_tables(spark, base)
     main, _ = document_sql_demo(spark, t.shopper_docs)
     return main
@@ -103,6 +105,7 @@ def tracked_tag_report(posts: DataFrame, lexicon: Lexicon, store: str, name: str
 
 
 def run_tracked_tag_report(spark: SparkSession, base: str) -> DataFrame:
+    """Tracked-tag mention records appended to a fresh result collection, read back."""
     t = open_tables(spark, base)
     store = scratch_path(spark, "results")
     tracked_tag_report(t.posts, lexicon_of(t), store, "tracked_tags")
@@ -111,6 +114,7 @@ def run_tracked_tag_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_language_report(spark: SparkSession, base: str) -> DataFrame:
+    """Posts per language as records with share, label and colour."""
     return RP.language_report(open_tables(spark, base).posts)
 
 
@@ -147,6 +151,7 @@ def collect_search_quota(current: DataFrame, searches: DataFrame, out: str | Non
 
 
 def run_collect_search_quota(spark: SparkSession, base: str) -> DataFrame:
+    """Per search, its newest matching current posts up to its quota, landed as JSON Lines with a page ledger."""
     t = open_tables(spark, base)
     return collect_search_quota(current_of(t), t.searches, scratch_path(spark, "quota"))
 
@@ -181,6 +186,7 @@ def publish_dashboard_series(current: DataFrame, lexicon: Lexicon, store: str) -
 
 
 def run_publish_dashboard_series(spark: SparkSession, base: str) -> DataFrame:
+    """The dashboard's series documents, written to result collections and read back."""
     t = open_tables(spark, base)
     return publish_dashboard_series(current_of(t), lexicon_of(t), scratch_path(spark, "dashboard"))
 

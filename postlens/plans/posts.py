@@ -41,49 +41,60 @@ def run_count_by_column(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_hashtag_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of each upper-cased hashtag entity."""
     return agg.hashtag_counts(open_tables(spark, base).posts)
 
 
 def run_hashtag_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Hashtag counts as percentages of all tag occurrences."""
     return agg.hashtag_distribution(open_tables(spark, base).posts)
 
 
 def run_hashtag_counts_printed_legacy(spark: SparkSession, base: str) -> DataFrame:
+    """Tag counts cut out of each post's printed tag list, mangled keys included."""
     return agg.hashtag_counts_printed_legacy(open_tables(spark, base).posts)
 
 
 def run_stance_post_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Posts per stance label by whole lower-cased tokens; labels overlap, zeros kept."""
     t = open_tables(spark, base)
     return agg.stance_post_counts(t.posts, lexicon_of(t))
 
 
 def run_stance_post_counts_legacy(spark: SparkSession, base: str) -> DataFrame:
+    """Stance post counts on the bracketed printed text with case kept."""
     t = open_tables(spark, base)
     return agg.stance_post_counts_legacy(t.posts, lexicon_of(t))
 
 
 def run_stance_mention_counts(spark: SparkSession, base: str) -> DataFrame:
+    """White-space tokens containing a stance label's #tag, once per label."""
     t = open_tables(spark, base)
     return agg.stance_mention_counts(t.posts, lexicon_of(t))
 
 
 def run_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Posts per clock hour of creation."""
     return agg.hourly_counts(open_tables(spark, base).posts)
 
 
 def run_hourly_counts_legacy(spark: SparkSession, base: str) -> DataFrame:
+    """Posts per clock hour labelled with zero-based months."""
     return agg.hourly_counts_legacy(open_tables(spark, base).posts)
 
 
 def run_line_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Multiplicity of each distinct line of the raw dump."""
     return agg.line_counts(open_tables(spark, base).dump_lines)
 
 
 def run_location_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Word counts of upper-cased author locations."""
     return agg.location_token_counts(open_tables(spark, base).posts)
 
 
 def run_timezone_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Posts per author time zone, skipping empty and 'null' values."""
     return agg.timezone_counts(open_tables(spark, base).posts)
 
 
@@ -102,16 +113,19 @@ def run_merge_archives(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_batch_cursors(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest ledger per landed page: size, running total, resume cursor and oldest day."""
     t = open_tables(spark, base)
     return batch_cursors(t.posts, t.fetch_pages)
 
 
 def run_keyset_page(spark: SparkSession, base: str, max_id: int = -1, size: int = 100) -> DataFrame:
+    """The newest distinct ids at or below a cursor, ranked."""
     return R.keyset_page(open_tables(spark, base).posts, max_id, size)
 
 
 def run_take_quota(spark: SparkSession, base: str, amount: int = 1000, page_size: int = 100,
                    max_id: int = -1) -> DataFrame:
+    """The newest distinct ids up to an exact quota, numbered into pages."""
     return R.take_quota(open_tables(spark, base).posts, amount, page_size, max_id)
 
 
@@ -124,30 +138,37 @@ def run_search_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def run_filter_date_range(spark: SparkSession, base: str, since: str | None = "2016-04-01",
                           until: str | None = "2016-04-15") -> DataFrame:
+    """Posts whose parsed creation day lies in a half-open range."""
     return P.filter_date_range(open_tables(spark, base).posts, since, until).select("id", "page_id", "day")
 
 
 def run_exclude_retweets(spark: SparkSession, base: str) -> DataFrame:
+    """Posts that are not retweets (text not starting with the word RT), text present."""
     return P.exclude_retweets(open_tables(spark, base).posts).select("id", "page_id")
 
 
 def run_exclude_retweets_legacy(spark: SparkSession, base: str) -> DataFrame:
+    """Posts whose text does not contain 'RT' anywhere."""
     return P.exclude_retweets_legacy(open_tables(spark, base).posts).select("id", "page_id")
 
 
 def run_top_users_by_followers(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    """Authors ranked by followers of their latest profile."""
     return R.top_users_by_followers(open_tables(spark, base).posts, k)
 
 
 def run_top_users_by_followers_legacy(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    """Top follower rows with one row per post, so authors repeat."""
     return R.top_users_by_followers_legacy(open_tables(spark, base).posts, k)
 
 
 def run_flatten_posts(spark: SparkSession, base: str) -> DataFrame:
+    """The flat analysis table of the posts."""
     return P.flatten_posts(open_tables(spark, base).posts)
 
 
 def run_project_optional_field(spark: SparkSession, base: str) -> DataFrame:
+    """Shipping zip of every customer document, null when the address is absent."""
     return P.project_optional_field(open_tables(spark, base).shopper_docs, "custid", "shippingAddress.zip", "zip")
 
 
@@ -162,32 +183,39 @@ def run_filter_present(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_filter_any_token(spark: SparkSession, base: str) -> DataFrame:
+    """Posts selected by each stance label's terms, one row per (label, post)."""
     t = open_tables(spark, base)
     return P.filter_any_token_by_label(t.posts, lexicon_of(t)).select("label", "id", "page_id")
 
 
 def run_filter_tokens_containing(spark: SparkSession, base: str) -> DataFrame:
+    """Lower-cased tokens containing a tracked #term, with positions."""
     t = open_tables(spark, base)
     return P.filter_tokens_containing(t.posts, ["#" + term for term in lexicon_of(t).stance_terms()])
 
 
 def run_clean_locations(spark: SparkSession, base: str) -> DataFrame:
+    """Author locations cleaned into word lists."""
     return P.clean_locations(open_tables(spark, base).posts)
 
 
 def run_tokenize_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Token table of post text: raw, without '#', lower-cased."""
     return P.tokenize_posts(open_tables(spark, base).posts)
 
 
 def run_extract_hashtags(spark: SparkSession, base: str) -> DataFrame:
+    """One upper-cased row per hashtag entity, with its position."""
     return P.extract_hashtags(open_tables(spark, base).posts)
 
 
 def run_normalize_timestamps(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed creation time, day and hour label of every post row."""
     return P.normalize_timestamps(open_tables(spark, base).posts).select("id", "page_id", "ts", "day", "hour_label")
 
 
 def run_sort_by_count(spark: SparkSession, base: str) -> DataFrame:
+    """Hashtag counts in a total order, rarest first, with positions."""
     counts = agg.hashtag_counts(open_tables(spark, base).posts)
     return R.sort_by_count(counts, "hashtag").select("ord", "hashtag", "count")
 
@@ -204,10 +232,12 @@ def run_sort_by_key(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_union_distinct_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Non-retweets mentioning #climateskeptic or #climatedenial, as a set of values."""
     return skeptic_or_denial_posts(open_tables(spark, base).posts)
 
 
 def run_nested_array_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per customer document; null when the array is absent."""
     return agg.nested_array_sizes(open_tables(spark, base).shopper_docs, "custid", "orders")
 
 

@@ -21,6 +21,7 @@ from postlens.plans.posts import (
 
 
 def run_stance_time_series(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly current posts per stance label on one zero-filled axis."""
     t = open_tables(spark, base)
     return RP.stance_hourly(current_of(t), lexicon_of(t))
 
@@ -32,39 +33,47 @@ def run_series_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_stance_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Support against Deny as shares of their sum."""
     t = open_tables(spark, base)
     return RP.stance_distribution(current_of(t), lexicon_of(t))
 
 
 def run_language_top_n(spark: SparkSession, base: str, n: int = 4) -> DataFrame:
+    """The top named languages and Others, with shares of current posts."""
     return RP.language_top_n(current_of(open_tables(spark, base)), n=n)
 
 
 def run_account_tag_matrix(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
+    """Tracked-tag posts of the most followed accounts, zero-filled."""
     t = open_tables(spark, base)
     return RP.account_tag_matrix(current_of(t), lexicon_of(t), k)
 
 
 def run_account_engagement(spark: SparkSession, base: str, k: int = 6) -> DataFrame:
+    """Followers, retweets and favourites of the most followed accounts."""
     return RP.account_engagement(current_of(open_tables(spark, base)), k)
 
 
 def run_hashtag_engagement(spark: SparkSession, base: str) -> DataFrame:
+    """Favourites, retweets and citing posts per tracked tag."""
     t = open_tables(spark, base)
     return RP.hashtag_engagement(current_of(t), lexicon_of(t))
 
 
 def run_tag_language_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Language mix within each tracked tag."""
     t = open_tables(spark, base)
     return RP.tag_language_distribution(current_of(t), lexicon_of(t))
 
 
 def run_stance_top_accounts(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Distinct users per stance and the most followed of them."""
     t = open_tables(spark, base)
     return RP.stance_top_accounts(current_of(t), lexicon_of(t), k)
 
 
 def run_factor_effect_terms(spark: SparkSession, base: str) -> DataFrame:
+    """On-topic posts mentioning each factor and effect word."""
     t = open_tables(spark, base)
     return RP.factor_effect_terms(current_of(t), lexicon_of(t))
 
@@ -76,67 +85,81 @@ def run_label_value_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_hashtag_cooccurrence(spark: SparkSession, base: str, min_count: int = 1) -> DataFrame:
+    """Hashtag graph of current posts: size and sorted partners of every tag."""
     return GR.hashtag_cooccurrence(current_of(open_tables(spark, base)), min_count)
 
 
 def run_adjacency_to_edges(spark: SparkSession, base: str, node: str | None = None) -> DataFrame:
+    """Edges of the hashtag graph with both ends' sizes."""
     nodes = GR.hashtag_cooccurrence(current_of(open_tables(spark, base)))
     return GR.adjacency_to_edges(nodes, node)
 
 
 def run_hashtag_graph_components(spark: SparkSession, base: str) -> DataFrame:
+    """Connected groups of hashtags sharing posts."""
     return GR.hashtag_graph_components(open_tables(spark, base).posts)
 
 
 def run_hashtag_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Weighted random-walk centrality of every hashtag."""
     return GR.hashtag_rank(current_of(open_tables(spark, base)))
 
 
 def run_retweet_cascade_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct retweets and retweeting users per original post in the archive."""
     return TH.retweet_cascade_sizes(open_tables(spark, base).posts)
 
 
 def run_reply_thread_depths(spark: SparkSession, base: str) -> DataFrame:
+    """Root and depth of every post's reply chain."""
     return TH.reply_thread_depths(open_tables(spark, base).posts)
 
 
 def run_approx_distinct_users_per_tag(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct authors per hashtag."""
     return AP.approx_distinct_users_per_tag(open_tables(spark, base).posts)
 
 
 def run_approx_top_hashtags(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The most used hashtags in one aggregation pass."""
     return AP.approx_top_hashtags(open_tables(spark, base).posts, k)
 
 
 def run_approx_follower_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate follower quantiles per language."""
     return AP.approx_follower_quantiles(current_of(open_tables(spark, base)))
 
 
 # --------------------------------------------------------------------------- geography
 
 def run_gazetteer_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct codes, town names and province names of the joined gazetteer."""
     t = open_tables(spark, base)
     return G.gazetteer_terms(G.join_towns_provinces(t.towns, t.provinces))
 
 
 def run_match_location_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Location words paired with every gazetteer term containing them."""
     t = open_tables(spark, base)
     terms = G.gazetteer_terms(G.join_towns_provinces(t.towns, t.provinces))
     return G.match_location_terms(t.posts, terms)
 
 
 def run_resolve_user_province(spark: SparkSession, base: str) -> DataFrame:
+    """At most one province per current post from its author's location."""
     t = open_tables(spark, base)
     return G.resolve_user_province(current_of(t), t.towns, t.provinces)
 
 
 def run_province_activity_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Mean posts per user per province, banded; every province present."""
     t = open_tables(spark, base)
     resolved = G.resolve_user_province(current_of(t), t.towns, t.provinces)
     return G.province_activity_bands(resolved, t.provinces)
 
 
 def run_stance_by_province(spark: SparkSession, base: str) -> DataFrame:
+    """Current posts per stance label in each province, zeros included."""
     t = open_tables(spark, base)
     current = current_of(t)
     resolved = G.resolve_user_province(current, t.towns, t.provinces)
@@ -144,10 +167,12 @@ def run_stance_by_province(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_top_towns(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
+    """Cities ranked by distinct users and posts, with the newest geotag."""
     return G.top_towns(current_of(open_tables(spark, base)), k)
 
 
 def run_country_awareness(spark: SparkSession, base: str) -> DataFrame:
+    """On-topic posts per place country as shares."""
     t = open_tables(spark, base)
     return G.country_awareness(current_of(t), lexicon_of(t))
 
