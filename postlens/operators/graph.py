@@ -103,7 +103,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = _checkpointed(both.distinct())
     store = IterationStore()
-    labels = store.keep(nodes.select("node", F.col("node").alias("label")))
+    labels = store.keep(_checkpointed(nodes.select("node")).select("node", F.col("node").alias("label")))
     for _ in range(max_iterations):
         offered = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "offer"), "dst") \
             .groupBy(F.col("src").alias("node")).agg(F.min("offer").alias("offer"))
@@ -147,15 +147,28 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     fixed point.
     """
     spark = nodes.sparkSession
+    # The graph is read many times; materialise it once (its size is the tag
+    # vocabulary and its pairs, not the posts).
+    nodes = _checkpointed(nodes.select("node"))
+    edges = _checkpointed(edges.select("src", "dst", "w"))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     transitions = _checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
+    # Start from the teleport share plus the damped share in proportion to
+    # each node's out-weight: for symmetric weights (co-occurrence) that is the
+    # undamped walk's stationary vector, close to the fixed point, so fewer
+    # rounds are needed. The fixed point does not depend on the start.
+    total_weight = out_w.agg(F.sum("out_weight")).first()[0] or 0.0
+    start = F.lit((1.0 - damping) / n)
+    if total_weight > 0:
+        start = start + F.lit(damping) * F.coalesce(F.col("out_weight"), F.lit(0.0)) / F.lit(float(total_weight))
+    else:
+        start = F.lit(1.0 / n)
     store = IterationStore()
-    scores = store.keep(nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("score")))
+    scores = store.keep(nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.col("out_weight").isNotNull().alias("has_out"), start.alias("score")))
     dangling = scores.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))).first()[0]
     for _ in range(max_iterations):
         flow = transitions.join(scores.select(F.col("node").alias("src"), "score"), "src").groupBy(
