@@ -25,7 +25,10 @@ def ingest_posts(stream: DataFrame, pages: DataFrame, searches: DataFrame, repla
 
     ``replay_delay`` bounds how long after its fetch a page may land again
     and still be recognised as a repeat; it also bounds the de-duplication
-    state.
+    state. ``pages`` is the fetch ledger as read when the query starts: it
+    must cover the pages being landed, so pass a ledger of recent fetches
+    (also keeping the per-batch join small) and restart the query, which
+    resumes from its checkpoint, when the ledger gains pages.
     """
     rules = search_rules(searches)
     ledger = pages.select("page_id", "search_id", "fetched_at")
