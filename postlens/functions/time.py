@@ -24,6 +24,11 @@ def parse_created_at(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(CREATED_AT_FORMAT))
 
 
+def parse_created_at_without_commas(text: Column) -> Column:
+    """Timestamp of the creation text with every comma removed first, null when it does not parse."""
+    return F.try_to_timestamp(F.regexp_replace(text, ",", ""), F.lit(CREATED_AT_FORMAT_NO_COMMAS))
+
+
 def hour_label(ts: Column) -> Column:
     return F.date_format(ts, HOUR_LABEL_FORMAT)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postlens.functions.text import (
     has_any_term, space_tokens, word_tokens, contains_any,
 )
-from postlens.functions.time import hour_label, parse_created_at
+from postlens.functions.time import hour_label, parse_created_at, parse_created_at_without_commas
 from postlens.lexicon import Lexicon
 
 
@@ -188,8 +188,8 @@ def has_tracked_tag(term: str) -> Column:
 
 
 def normalize_timestamps(posts: DataFrame) -> DataFrame:
-    """Add ``ts``, ``day`` and ``hour_label`` parsed from ``createdAt``; failures give null."""
-    ts = parse_created_at(F.col("createdAt"))
+    """Add ``ts``, ``day`` and ``hour_label`` parsed from ``createdAt`` with commas removed; failures give null."""
+    ts = parse_created_at_without_commas(F.col("createdAt"))
     return (posts.withColumn("ts", ts)
             .withColumn("day", F.to_date("ts"))
             .withColumn("hour_label", hour_label(F.col("ts"))))

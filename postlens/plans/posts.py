@@ -469,9 +469,9 @@ SELECT id, page_id, pos, upper(e.text) AS hashtag FROM (
 WHERE e.text IS NOT NULL
 """
 
-PARSED_TIMES_SQL = f"""
+PARSED_TIMES_SQL = """
 SELECT id, page_id, ts, CAST(ts AS DATE) AS day, strftime(ts, '%Y-%m-%d-%H') AS hour_label
-FROM (SELECT id, page_id, {CREATED_TS_SQL} AS ts FROM posts)
+FROM (SELECT id, page_id, try_strptime(replace(createdAt, ',', ''), '%b %-d %Y %-I:%M:%S %p') AS ts FROM posts)
 """
 
 HASHTAGS_RAREST_FIRST_SQL = f"""

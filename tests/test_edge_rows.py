@@ -148,3 +148,12 @@ def test_date_range_prunes_day_partitions(spark, tmp_folder):
         kept.explain("formatted")
     import re
     assert re.search(r"PartitionFilters: \[[^\n]*day[^\n]*2016-03-31", buffer.getvalue())
+
+
+def test_normalize_timestamps_removes_commas_first(spark):
+    from tests.builders import post, posts_df
+    # Made-up creation texts with a missing and a doubled comma.
+    rows = posts_df(spark, [post(1, "Mar 31 2016 9:05:00 PM"), post(2, "Mar 31,, 2016 9:05:00 PM"),
+                            post(3, "2016-03-31T21:05:00Z")])
+    got = {r.id: r.hour_label for r in P.normalize_timestamps(rows).collect()}
+    assert got == {1: "2016-03-31-21", 2: "2016-03-31-21", 3: None}
