@@ -197,8 +197,9 @@ def normalize_timestamps(posts: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- filters
 
-# A retweet's text starts with the word RT.
-RETWEET_PATTERN = r"^RT(\W|$)"
+# A retweet's text starts with the word RT: RT followed by a character that
+# is not a Unicode letter, digit or underscore, or by the end of the text.
+RETWEET_PATTERN = r"^RT([^\p{L}\p{N}_]|$)"
 
 
 def exclude_retweets(posts: DataFrame) -> DataFrame:

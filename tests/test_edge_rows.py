@@ -157,3 +157,11 @@ def test_normalize_timestamps_removes_commas_first(spark):
                             post(3, "2016-03-31T21:05:00Z")])
     got = {r.id: r.hour_label for r in P.normalize_timestamps(rows).collect()}
     assert got == {1: "2016-03-31-21", 2: "2016-03-31-21", 3: None}
+
+
+def test_retweet_word_rule_is_unicode_aware(spark):
+    from tests.builders import post, posts_df
+    # Made-up texts around the RT prefix.
+    rows = posts_df(spark, [post(1, text="RT: x"), post(2, text="RTé x"), post(3, text="RT"), post(4, text=" RT x"),
+                            post(5, text="RT_x"), post(6, text="rt x")])
+    assert sorted(r.id for r in P.exclude_retweets(rows).collect()) == [2, 4, 5, 6]
