@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 # Separator of word tokens: anything but a Unicode letter, digit or underscore.
 WORD_SEPARATOR = r"[^\p{L}\p{N}_]+"
-# Separator of space tokens: one or more Unicode white-space characters.
-SPACE_SEPARATOR = r"(?U)\s+"
+# Separator of space tokens: one or more Unicode white-space characters,
+# counting the information separators U+001C to U+001F as white space too.
+SPACE_SEPARATOR = r"(?U)[\s\x1c-\x1f]+"
 
 
 def word_tokens(text: Column) -> Column:

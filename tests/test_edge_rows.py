@@ -165,3 +165,9 @@ def test_retweet_word_rule_is_unicode_aware(spark):
     rows = posts_df(spark, [post(1, text="RT: x"), post(2, text="RTé x"), post(3, text="RT"), post(4, text=" RT x"),
                             post(5, text="RT_x"), post(6, text="rt x")])
     assert sorted(r.id for r in P.exclude_retweets(rows).collect()) == [2, 4, 5, 6]
+
+
+def test_space_tokens_split_on_unicode_white_space(spark):
+    from postlens.functions.text import space_tokens
+    df = spark.createDataFrame([("a #b c\x1fd\te  ",)], "text string")
+    assert df.select(space_tokens(F.col("text")).alias("t")).first().t == ["a", "#b", "c", "d", "e"]
