@@ -28,3 +28,22 @@ def test_reports_avoid_products_and_python(spark, data_root):
         plan = plan_text(run(spark, base))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, run.__name__
         assert "EvalPython" not in plan, run.__name__
+
+
+def all_runs():
+    from postlens.plans import jobs
+    runs = []
+    for module in (posts, reports, jobs):
+        for name in sorted(dir(module)):
+            if name.startswith("run_") and name != "run_stance_text_classifier":
+                runs.append(getattr(module, name))
+    return runs
+
+
+def test_no_query_plans_a_product_or_python(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    for run in all_runs():
+        plan = plan_text(run(spark, base))
+        assert "CartesianProduct" not in plan, run.__name__
+        assert "BroadcastNestedLoopJoin" not in plan, run.__name__
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, run.__name__
