@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from postlens.functions.text import word_tokens
 from postlens.lexicon import Lexicon
 from postlens.operators.posts import stance_flags
+from postlens.session import checkpoint_root
 
 
 def labelled_posts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -80,3 +81,21 @@ def holdout_accuracy(posts: DataFrame, lexicon: Lexicon, test_fraction: float =
     model = stance_pipeline().fit(train)
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
     return evaluator.evaluate(model.transform(test))
+
+
+def classify_untagged_posts(posts: DataFrame, lexicon: Lexicon, **kwargs) -> DataFrame:
+    """Train on the posts with one stance label and predict the posts with none: ``id, predicted, probability``.
+
+    The word features of all posts are computed once and checkpointed to the
+    shared checkpoint folder; training (several passes) and scoring both read
+    that table instead of recomputing the posts.
+    """
+    checkpoint_root(posts.sparkSession)
+    features = labelled_posts(posts, lexicon).checkpoint(eager=True)
+    model = stance_pipeline(**kwargs).fit(features.where(F.col("stance").isNotNull()).select("id", "words", "stance"))
+    untagged = features.where(F.col("n_labels") == 0)
+    indexer = model.stages[0]
+    scored = PipelineModel(model.stages[1:]).transform(untagged)
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+    return to_label.transform(scored).select(
+        "id", "predicted", F.array_max(vector_to_array(F.col("probability"))).alias("probability"))

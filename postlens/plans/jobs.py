@@ -8,6 +8,7 @@ driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,14 +175,23 @@ def dashboard_series(current: DataFrame, lexicon: Lexicon) -> dict[str, DataFram
 
 
 def publish_dashboard_series(current: DataFrame, lexicon: Lexicon, store: str) -> DataFrame:
-    """Write each chart's series documents to its own collection; return all of them."""
+    """Write each chart's series documents to its own collection; return all of them.
+
+    The charts share the current posts, which are persisted while the
+    collections are written and released afterwards; the result is read
+    back from the collections.
+    """
     spark = current.sparkSession
+    shared = current.persist(StorageLevel.MEMORY_AND_DISK)
     out = None
-    for name, docs in dashboard_series(current, lexicon).items():
-        write_collection(docs, store, name, mode="overwrite")
-        back = read_collection(spark, store, name, schema="label string, labels array<string>, data array<bigint>")
-        back = back.select(F.lit(name).alias("collection"), "label", "labels", "data")
-        out = back if out is None else out.unionByName(back)
+    try:
+        for name, docs in dashboard_series(shared, lexicon).items():
+            write_collection(docs, store, name, mode="overwrite")
+            back = read_collection(spark, store, name, schema="label string, labels array<string>, data array<bigint>")
+            back = back.select(F.lit(name).alias("collection"), "label", "labels", "data")
+            out = back if out is None else out.unionByName(back)
+    finally:
+        shared.unpersist()
     return out
 
 

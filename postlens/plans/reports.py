@@ -179,12 +179,9 @@ def run_country_awareness(spark: SparkSession, base: str) -> DataFrame:
 
 def run_stance_text_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Stance predicted for current posts with no lexicon term, by a model trained on tagged posts."""
-    from postlens.operators.classifier import predict_stance, train_stance_model
+    from postlens.operators.classifier import classify_untagged_posts
     t = open_tables(spark, base)
-    current = current_of(t)
-    lexicon = lexicon_of(t)
-    model = train_stance_model(current, lexicon)
-    return predict_stance(model, current, lexicon)
+    return classify_untagged_posts(current_of(t), lexicon_of(t))
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -53,3 +53,15 @@ def test_follower_quantiles_rank_within_one_percent(spark, data_root):
             high = sum(v <= value for v in values)
             target = q * n
             assert low - 0.01 * n - 1 <= target <= high + 0.01 * n + 1, (lang, q)
+
+
+def test_end_to_end_classification_scores_only_untagged_posts(spark, data_root):
+    from postlens.operators.classifier import classify_untagged_posts
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    current = current_posts(t.posts, t.fetch_pages)
+    lexicon = Lexicon.from_table(t.lexicon)
+    predicted = classify_untagged_posts(current, lexicon)
+    untagged = labelled_posts(current, lexicon).where("n_labels = 0").select("id")
+    assert predicted.count() == untagged.count()
+    assert predicted.select("id").exceptAll(untagged).count() == 0
+    assert predicted.where("probability < 0 or probability > 1").count() == 0
