@@ -120,3 +120,13 @@ def test_export_json_rows_saves_text_and_lines_read_back(spark, tmp_folder):
     rows = export_json_rows(df, out).collect()
     assert [r.json for r in rows] == ['{"hashtag":"A","count":2}']
     assert [r.value for r in read_text_lines(spark, out).collect()] == ['{"hashtag":"A","count":2}']
+
+
+def test_command_line_runs_a_named_query(spark, data_root, tmp_folder, capsys):
+    from postlens.__main__ import available_queries, main
+    assert "stance_post_counts" in available_queries()
+    out = os.path.join(tmp_folder, "stance")
+    assert main(["stance_post_counts", os.path.join(data_root, "sf0.001"), out]) == 0
+    assert {r.label for r in spark.read.parquet(out).collect()} == {"Support", "Deny", "Neutral"}
+    main(["--list"])
+    assert "hashtag_counts:" in capsys.readouterr().out
