@@ -32,7 +32,9 @@ def build_session(master: str | None = None, app: str = "postlens",
     On a cluster leave ``master`` unset so the launcher decides; tests pass
     ``local[*]``. The web UI is off: jobs are batch programs, not services.
     """
-    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+               # Let Spark remove the checkpoint files of data that is no longer referenced.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if master:
         builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():
