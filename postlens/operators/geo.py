@@ -104,9 +104,9 @@ def resolve_locations(locations: DataFrame, towns: DataFrame, provinces: DataFra
     """
     prov, prov_keys, town_keys = gazetteer_names(towns, provinces)
     if max_words is None:
-        counts = prov_keys.select(F.size(F.split("key", " ")).alias("w")).unionByName(
-            town_keys.select(F.size(F.split("key", " ")).alias("w")))
-        max_words = counts.agg(F.max("w")).first()[0] or 1
+        # The longest gazetteer name, in letter words, bounds the n-grams worth forming.
+        names = clean_lookup(provinces).select("name").unionByName(clean_lookup(towns).select("name"))
+        max_words = names.agg(F.max(F.size(F.regexp_extract_all("name", F.lit(LETTER_RUN), 0)))).first()[0] or 1
     words = F.regexp_extract_all(F.col("location"), F.lit(LETTER_RUN), 0)
     locs = locations.where(F.col("location").isNotNull()).select("location", words.alias("words"))
 
