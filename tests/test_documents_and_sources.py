@@ -130,3 +130,27 @@ def test_command_line_runs_a_named_query(spark, data_root, tmp_folder, capsys):
     assert {r.label for r in spark.read.parquet(out).collect()} == {"Support", "Deny", "Neutral"}
     main(["--list"])
     assert "hashtag_counts:" in capsys.readouterr().out
+
+
+def test_lookup_csv_skips_header_and_keeps_short_lines(spark, tmp_folder):
+    from postlens.sources.csv_io import clean_lookup, read_lookup_csv
+    path = os.path.join(tmp_folder, "provinces.csv")
+    with open(path, "w") as fh:
+        # Made-up gazetteer file with its header line and a short line.
+        fh.write("#Province,Ab\nNorth Marrow,NM\nSable Point\nOrn,ON\n")
+    rows = read_lookup_csv(spark, path).collect()
+    assert [(r.name, r.abbr) for r in rows] == [("North Marrow", "NM"), ("Sable Point", None), ("Orn", "ON")]
+    assert [r.abbr for r in clean_lookup(read_lookup_csv(spark, path)).collect()] == ["NM", "ON"]
+
+
+def test_appended_posts_stay_within_rows_per_file(spark, tmp_folder):
+    import glob
+    from postlens.sources.json_io import append_posts_json
+    from tests.builders import post, posts_df
+    out = os.path.join(tmp_folder, "landed")
+    posts = posts_df(spark, [post(i, text=f"t{i}") for i in range(25)]).coalesce(1)
+    append_posts_json(posts, out, rows_per_file=10)
+    append_posts_json(posts, out, rows_per_file=10)
+    sizes = sorted(sum(1 for _ in open(f)) for f in glob.glob(os.path.join(out, "*.json")))
+    assert sum(sizes) == 50 and max(sizes) <= 10
+    assert read_posts_json(spark, out).count() == 50
