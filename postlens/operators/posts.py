@@ -181,10 +181,23 @@ def post_tags(posts: DataFrame) -> Column:
     return F.array_distinct(F.array_compact(F.transform("hashtagEntities", lambda e: F.upper(e["text"]))))
 
 
-def has_tracked_tag(term: str) -> Column:
-    """True when a hashtag entity of the post equals ``term`` ignoring case."""
-    return F.coalesce(F.exists("hashtagEntities", lambda e: F.lower(e["text"]) == F.lit(term.lower())),
-                      F.lit(False))
+# Columns holding the lower-cased entity texts of a post and of its quoted post,
+# computed once per row so each tracked-tag test is a plain array lookup.
+TAGS = "__tags"
+QUOTED_TAGS = "__quoted_tags"
+
+
+def with_lower_tags(posts: DataFrame, quoted: bool = False) -> DataFrame:
+    """Add the lower-cased hashtag entity texts (and, with ``quoted``, those of the quoted post)."""
+    out = posts.withColumn(TAGS, F.transform("hashtagEntities", lambda e: F.lower(e["text"])))
+    if quoted:
+        out = out.withColumn(QUOTED_TAGS, F.transform("quotedStatus.hashtagEntities", lambda e: F.lower(e["text"])))
+    return out
+
+
+def has_tracked_tag(term: str, column: str = TAGS) -> Column:
+    """True when a hashtag entity equals ``term`` ignoring case (reads a column of :func:`with_lower_tags`)."""
+    return F.coalesce(F.array_contains(F.col(column), term.lower()), F.lit(False))
 
 
 def normalize_timestamps(posts: DataFrame) -> DataFrame:

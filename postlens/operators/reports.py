@@ -19,7 +19,9 @@ from postlens.functions.color import label_color
 from postlens.functions.time import hour_label, parse_created_at
 from postlens.lexicon import Lexicon
 from postlens.operators.aggregates import stance_post_counts, tracked_tag_counts
-from postlens.operators.posts import has_tracked_tag, on_topic, stance_flags, with_words, words
+from postlens.operators.posts import (
+    QUOTED_TAGS, has_tracked_tag, on_topic, stance_flags, with_lower_tags, with_words, words,
+)
 from postlens.operators.ranking import top_k
 
 
@@ -88,7 +90,8 @@ def account_tag_matrix(current: DataFrame, lexicon: Lexicon, k: int = 4) -> Data
     """
     terms = lexicon.stance_terms()
     order = F.struct(F.col("id"), F.col("page_id"))
-    per_user = current.where(F.col("user.id").isNotNull()).groupBy(F.col("user.id").alias("user_id")).agg(
+    per_user = with_lower_tags(current).where(F.col("user.id").isNotNull()).groupBy(
+        F.col("user.id").alias("user_id")).agg(
         F.max_by(F.struct(F.col("user.followersCount").alias("followers"),
                           F.col("user.screenName").alias("account")), order).alias("p"),
         *[F.count_if(has_tracked_tag(t)).alias(f"t{i}") for i, t in enumerate(terms)])
@@ -119,22 +122,22 @@ def hashtag_engagement(current: DataFrame, lexicon: Lexicon) -> DataFrame:
     aggs = []
     for t in lexicon.stance_terms():
         has = has_tracked_tag(t)
-        cited = F.coalesce(F.exists("quotedStatus.hashtagEntities",
-                                    lambda e: F.lower(e["text"]) == F.lit(t.lower())), F.lit(False))
+        cited = has_tracked_tag(t, QUOTED_TAGS)
         aggs.append(F.struct(
             F.lit(t.lower()).alias("hashtag"),
             F.coalesce(F.sum(F.when(has, F.col("favoriteCount"))), F.lit(0)).cast("bigint").alias("favorite"),
             F.coalesce(F.sum(F.when(has, F.col("retweetCount"))), F.lit(0)).cast("bigint").alias("retweet"),
             F.count_if(cited).cast("bigint").alias("cited")))
-    return current.agg(F.array(*aggs).alias("rows")).select(F.inline("rows"))
+    return with_lower_tags(current, quoted=True).agg(F.array(*aggs).alias("rows")).select(F.inline("rows"))
 
 
 def tag_language_distribution(current: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Language mix within each tracked tag: ``hashtag, lang, count, percentage``."""
     terms = lexicon.stance_terms()
-    flags = F.array_compact(F.array(*[F.when(has_tracked_tag(t), F.lit(t.lower())) for t in terms]))
-    counts = current.select("lang", F.explode(flags).alias("hashtag")).groupBy("hashtag", "lang").agg(
-        F.count(F.lit(1)).alias("count"))
+    flags = F.array(*[F.when(has_tracked_tag(t), F.lit(t.lower())) for t in terms])
+    tagged = with_lower_tags(current).select("lang", F.explode(flags).alias("hashtag")).where(
+        F.col("hashtag").isNotNull())
+    counts = tagged.groupBy("hashtag", "lang").agg(F.count(F.lit(1)).alias("count"))
     # One window partition per tag over its aggregated language rows.
     tag_total = F.sum("count").over(Window.partitionBy("hashtag"))
     return counts.select("hashtag", "lang", "count",
