@@ -19,6 +19,7 @@ from postlens.session import build_session
 
 
 def available_queries() -> dict[str, Callable]:
+    """Query name -> ``run_<name>`` function of the plan modules."""
     found = {}
     for module in (posts, reports, jobs):
         for name in dir(module):
@@ -28,6 +29,7 @@ def available_queries() -> dict[str, Callable]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the named query and write its result."""
     parser = argparse.ArgumentParser(prog="python -m postlens", description="Run one postlens query.")
     parser.add_argument("query", nargs="?")
     parser.add_argument("tables", nargs="?")

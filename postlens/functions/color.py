@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 def label_color(label: Column) -> Column:
+    """``#RRGGBB`` colour of a label column; null for a null label."""
     digest = F.md5(label.cast("binary"))
 
     def channel(i: int) -> Column:

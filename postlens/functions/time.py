@@ -30,6 +30,7 @@ def parse_created_at_without_commas(text: Column) -> Column:
 
 
 def hour_label(ts: Column) -> Column:
+    """``yyyy-MM-dd-HH`` label of a timestamp's hour."""
     return F.date_format(ts, HOUR_LABEL_FORMAT)
 
 

@@ -219,6 +219,7 @@ def location_tokens(posts: DataFrame) -> DataFrame:
 
 
 def location_token_counts(posts: DataFrame) -> DataFrame:
+    """Occurrences of each location word (see :func:`location_tokens`)."""
     return location_tokens(posts).groupBy("token").agg(F.count(F.lit(1)).alias("count"))
 
 

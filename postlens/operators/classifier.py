@@ -41,6 +41,7 @@ def labelled_posts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def stance_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
+    """Label index, hashed term frequencies, IDF weights and multinomial naive Bayes."""
     return Pipeline(stages=[
         StringIndexer(inputCol="stance", outputCol="label", handleInvalid="skip"),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),

@@ -30,6 +30,7 @@ def tag_pairs(tagged: DataFrame) -> DataFrame:
 
 
 def tag_sizes(tagged: DataFrame) -> DataFrame:
+    """``name, size``: posts carrying each tag."""
     return tagged.select(F.explode("tags").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("size"))
 
 

@@ -126,6 +126,7 @@ def with_words(posts: DataFrame) -> DataFrame:
 
 
 def words() -> Column:
+    """The word-token column added by :func:`with_words`."""
     return F.col(WORDS)
 
 
@@ -135,6 +136,7 @@ def stance_flags(lexicon: Lexicon, tokens: Column) -> dict[str, Column]:
 
 
 def on_topic(lexicon: Lexicon, tokens: Column) -> Column:
+    """True when some word token equals a stance term."""
     return has_any_term(tokens, lexicon.stance_terms())
 
 

@@ -17,6 +17,7 @@ def open_tables(spark: SparkSession, base: str) -> Tables:
 
 
 def lexicon_of(t: Tables) -> Lexicon:
+    """The lexicon table of the folder, collected under its size bound."""
     return Lexicon.from_table(t.lexicon)
 
 

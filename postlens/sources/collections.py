@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 
 def collection_path(store: str, name: str) -> str:
+    """Folder of collection ``name`` inside ``store``; names are single path segments."""
     if not name or "/" in name or name.startswith("."):
         raise ValueError(f"invalid collection name: {name!r}")
     return f"{store.rstrip('/')}/{name}"

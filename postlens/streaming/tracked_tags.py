@@ -18,6 +18,7 @@ def tracked_tag_totals(stream: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def totals_as_rows(totals: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Turn the one-row running totals into ``label, value`` rows."""
     terms = lexicon.stance_terms()
     pairs = F.array(*[F.struct(F.lit("#" + t).alias("label"), F.col(f"c{i}").cast("bigint").alias("value"))
                       for i, t in enumerate(terms)])
