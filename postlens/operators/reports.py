@@ -291,3 +291,22 @@ def client_source_counts(current: DataFrame) -> DataFrame:
     counts = current.groupBy(F.when(name != "", name).alias("client")).agg(F.count(F.lit(1)).alias("posts"))
     total = counts.select(F.sum("posts")).scalar()
     return counts.withColumn("percentage", F.col("posts").cast("double") / total.cast("double") * 100.0)
+
+
+def hashtag_first_seen(current: DataFrame) -> DataFrame:
+    """When each hashtag first appeared: ``hashtag, first_id, first_day, account, posts``.
+
+    Post ids rise with creation time, so the first post of a tag is its lowest
+    id; ``first_day`` is that post's parsed creation day and ``account`` its
+    author's screen name; ``posts`` counts the tag's posts. One grouped
+    aggregation, combined on the map side, so a busy tag stays spread out.
+    """
+    tags = current.select("id", "createdAt", F.col("user.screenName").alias("account"),
+                          F.explode(F.array_distinct(F.transform("hashtagEntities", lambda e: F.upper(e["text"]))))
+                          .alias("hashtag")).where(F.col("hashtag").isNotNull())
+    first = tags.groupBy("hashtag").agg(
+        F.min_by(F.struct("id", "createdAt", "account"), F.col("id")).alias("f"),
+        F.count(F.lit(1)).alias("posts"))
+    return first.select("hashtag", F.col("f.id").alias("first_id"),
+                        F.to_date(parse_created_at(F.col("f.createdAt"))).alias("first_day"),
+                        F.col("f.account").alias("account"), "posts")

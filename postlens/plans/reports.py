@@ -513,3 +513,20 @@ counts AS (SELECT nullif(regexp_extract(source, '>([^<]+)</a>', 1), '') AS clien
            FROM current_posts GROUP BY 1)
 SELECT client, posts, posts::DOUBLE / (SELECT sum(posts) FROM counts)::DOUBLE * 100 AS percentage FROM counts
 """
+
+
+def run_hashtag_first_seen(spark: SparkSession, base: str) -> DataFrame:
+    """First post, day and account of every hashtag among current posts."""
+    return RP.hashtag_first_seen(current_of(open_tables(spark, base)))
+
+
+HASHTAG_FIRST_SEEN_SQL = f"""
+WITH {CURRENT_POSTS_SQL},
+tags AS (SELECT DISTINCT id, createdAt, "user".screenName AS account, upper(e.text) AS hashtag
+         FROM (SELECT id, createdAt, "user", unnest(hashtagEntities) AS e FROM current_posts)
+         WHERE e.text IS NOT NULL)
+SELECT hashtag, min(id) AS first_id,
+       CAST(try_strptime(arg_min_null(createdAt, id), '%b %-d, %Y %-I:%M:%S %p') AS DATE) AS first_day,
+       arg_min_null(account, id) AS account, count(*) AS posts
+FROM tags GROUP BY hashtag
+"""

@@ -78,6 +78,7 @@ CASES = {
     "mention_network": (reports.run_mention_network, reports.MENTION_NETWORK_SQL),
     "daily_stance_shares": (reports.run_daily_stance_shares, reports.DAILY_STANCE_SHARES_SQL),
     "client_source_counts": (reports.run_client_source_counts, reports.CLIENT_SOURCE_COUNTS_SQL),
+    "hashtag_first_seen": (reports.run_hashtag_first_seen, reports.HASHTAG_FIRST_SEEN_SQL),
 }
 
 TABLE_SETS = ("odd", "sf0.001")
