@@ -22,21 +22,15 @@ def tagged_posts(posts: DataFrame) -> DataFrame:
     return posts.select(post_tags(posts).alias("tags")).where(F.size("tags") > 0)
 
 
-def tag_pairs(tagged: DataFrame) -> DataFrame:
-    """Ordered pairs ``a != b`` of tags sharing a post, both directions, one row per post and pair."""
-    pairs = F.flatten(F.transform("tags", lambda a: F.transform(
-        F.filter("tags", lambda b: b != a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    return tagged.select(F.inline(pairs))
-
-
-def tag_sizes(tagged: DataFrame) -> DataFrame:
-    """``name, size``: posts carrying each tag."""
-    return tagged.select(F.explode("tags").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("size"))
-
+def pair_counts(tagged: DataFrame) -> DataFrame:
+    """``a, b, w`` for every ordered pair of tags sharing posts, self-pairs included.
 
-def weighted_edges(tagged: DataFrame) -> DataFrame:
-    """``a, b, w``: posts carrying both tags, for every ordered pair."""
-    return tag_pairs(tagged).groupBy("a", "b").agg(F.count(F.lit(1)).alias("w"))
+    A self-pair's count is the tag's number of posts, so one aggregation gives
+    both the node sizes (``a = b``) and the weighted edges (``a != b``).
+    """
+    pairs = F.flatten(F.transform("tags", lambda a: F.transform(
+        "tags", lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    return tagged.select(F.inline(pairs)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("w"))
 
 
 def hashtag_cooccurrence(posts: DataFrame, min_count: int = 1) -> DataFrame:
@@ -46,10 +40,11 @@ def hashtag_cooccurrence(posts: DataFrame, min_count: int = 1) -> DataFrame:
     an empty list. A list holds one entry per partner tag, so its length is
     bounded by the tag vocabulary, not by the posts.
     """
-    tagged = tagged_posts(posts)
-    edges = weighted_edges(tagged).where(F.col("w") >= min_count)
-    adjacency = edges.groupBy(F.col("a").alias("name")).agg(F.sort_array(F.collect_list("b")).alias("imports"))
-    return tag_sizes(tagged).join(adjacency, "name", "left").select(
+    counts = pair_counts(tagged_posts(posts))
+    sizes = counts.where(F.col("a") == F.col("b")).select(F.col("a").alias("name"), F.col("w").alias("size"))
+    partners = F.when((F.col("a") != F.col("b")) & (F.col("w") >= min_count), F.col("b"))
+    adjacency = counts.groupBy(F.col("a").alias("name")).agg(F.sort_array(F.collect_list(partners)).alias("imports"))
+    return sizes.join(adjacency, "name", "left").select(
         "name", "size", F.coalesce("imports", F.array().cast("array<string>")).alias("imports"))
 
 
@@ -126,10 +121,11 @@ def hashtag_graph_components(posts: DataFrame) -> DataFrame:
     links them with one edge per tag instead of every pair.
     """
     tagged = tagged_posts(posts)
-    nodes = tagged.select(F.explode("tags").alias("node")).distinct()
-    star = tagged.select(F.array_min("tags").alias("hub"), F.explode("tags").alias("spoke")).where(
-        F.col("hub") != F.col("spoke"))
-    edges = star.select(F.col("hub").alias("src"), F.col("spoke").alias("dst")).distinct()
+    # Every tag is a spoke of its post's hub (the hub of itself too), so one
+    # distinct table gives the nodes (all spokes) and the edges (hub != spoke).
+    star = _checkpointed(tagged.select(F.array_min("tags").alias("hub"), F.explode("tags").alias("spoke")).distinct())
+    nodes = star.select(F.col("spoke").alias("node")).distinct()
+    edges = star.where(F.col("hub") != F.col("spoke")).select(F.col("hub").alias("src"), F.col("spoke").alias("dst"))
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("hashtag"), F.col("label").alias("component"),
@@ -192,8 +188,8 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
 
 def hashtag_rank(posts: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
     """``hashtag, score``: damped random-walk centrality in the weighted co-occurrence graph."""
-    tagged = tagged_posts(posts)
-    nodes = tagged.select(F.explode("tags").alias("node")).distinct()
-    edges = weighted_edges(tagged).select(F.col("a").alias("src"), F.col("b").alias("dst"), "w")
+    counts = _checkpointed(pair_counts(tagged_posts(posts)))
+    nodes = counts.where(F.col("a") == F.col("b")).select(F.col("a").alias("node"))
+    edges = counts.where(F.col("a") != F.col("b")).select(F.col("a").alias("src"), F.col("b").alias("dst"), "w")
     scores = weighted_pagerank(nodes, edges, damping=damping, tol=tol)
     return scores.select(F.col("node").alias("hashtag"), "score")
