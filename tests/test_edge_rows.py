@@ -171,3 +171,21 @@ def test_space_tokens_split_on_unicode_white_space(spark):
     from postlens.functions.text import space_tokens
     df = spark.createDataFrame([("a #b c\x1fd\te  ",)], "text string")
     assert df.select(space_tokens(F.col("text")).alias("t")).first().t == ["a", "#b", "c", "d", "e"]
+
+
+def test_mention_network_counts_posts_and_authors_once(spark):
+    from postlens.operators.reports import mention_network
+    from tests.builders import post, posts_df
+
+    def mentions(*pairs):
+        return [(uid, name, 0, 1) for uid, name in pairs]
+    # Made-up posts: a repeated mention in one post, a renamed account, a post with no author.
+    rows = posts_df(spark, [
+        post(1, user={"id": 100}, userMentionEntities=mentions((7, "old_name"), (7, "old_name"))),
+        post(2, user={"id": 100}, userMentionEntities=mentions((7, "new_name"), (8, "other"))),
+        post(3, user={"id": 101}, userMentionEntities=mentions((7, "new_name"))),
+        post(4, userMentionEntities=mentions((8, "other"))),
+        post(5, user={"id": 102}, userMentionEntities=[]),
+    ])
+    got = {r.user_id: (r.account, r.posts, r.users) for r in mention_network(rows).collect()}
+    assert got == {7: ("new_name", 3, 2), 8: ("other", 2, 1)}
