@@ -189,3 +189,13 @@ def test_mention_network_counts_posts_and_authors_once(spark):
     ])
     got = {r.user_id: (r.account, r.posts, r.users) for r in mention_network(rows).collect()}
     assert got == {7: ("new_name", 3, 2), 8: ("other", 2, 1)}
+
+
+def test_daily_stance_shares_use_each_days_on_topic_posts(spark):
+    from postlens.operators.reports import daily_stance_shares
+    got = {(str(r.day), r.label): (r.posts, r.percentage) for r in daily_stance_shares(edge_posts(spark), LEX).collect()}
+    # 31 March: posts 1 and 2 (both Support, one also Deny); 1 April: post 3 (Deny); 5 January: post 5 (Neutral).
+    assert got[("2016-03-31", "Support")] == (2, 100.0) and got[("2016-03-31", "Deny")] == (1, 50.0)
+    assert got[("2016-03-31", "Neutral")] == (0, 0.0)
+    assert got[("2016-04-01", "Deny")] == (1, 100.0) and got[("2016-01-05", "Neutral")] == (1, 100.0)
+    assert {day for day, _ in got} == {"2016-03-31", "2016-04-01", "2016-01-05"}
