@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.posts import post_tags
-from postlens.session import checkpoint_root
+from postlens.session import checkpointed
 
 
 def tagged_posts(posts: DataFrame) -> DataFrame:
@@ -59,12 +59,6 @@ def adjacency_to_edges(nodes: DataFrame, node: str | None = None) -> DataFrame:
     return out
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 class IterationStore:
     """Keeps the state of an iterative job: cached every round, checkpointed every few rounds.
 
@@ -75,43 +69,68 @@ class IterationStore:
     def __init__(self, every: int = 5):
         self.every = every
         self.round = 0
-        self.previous: DataFrame | None = None
+        self.kept: list[DataFrame] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
+        """Keep a round's state, built from the round before, which stays cached until the next call.
+
+        The caller runs an action on each round before keeping the next one,
+        so only rounds that nothing reads any more are released.
+        """
         self.round += 1
         if self.round % self.every == 0:
-            kept = _checkpointed(df)
+            kept = checkpointed(df)
         else:
             kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        if self.previous is not None:
-            self.previous.unpersist()
-        self.previous = kept
+        self.kept.append(kept)
+        if len(self.kept) > 2:
+            self.kept.pop(0).unpersist()
         return kept
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1_000) -> DataFrame:
-    """Smallest member of each node's component by min-label propagation.
+def _stars(edges: DataFrame, large: bool) -> DataFrame:
+    """Link each node's neighbours to the smallest node around it (one contraction step).
 
-    ``nodes`` has ``node``; ``edges`` has ``src, dst`` (either direction).
-    Each round, a node takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes.
+    The large step moves the neighbours above a node, the small step those
+    below it and the node itself; ``edges`` holds ``a > b`` before and after.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _checkpointed(both.distinct())
-    store = IterationStore()
-    labels = store.keep(_checkpointed(nodes.select("node")).select("node", F.col("node").alias("label")))
-    for _ in range(max_iterations):
-        offered = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "offer"), "dst") \
-            .groupBy(F.col("src").alias("node")).agg(F.min("offer").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
-            (F.coalesce("offer", F.col("label")) < F.col("label")).alias("changed"))
-        updated = store.keep(updated)
-        changed = updated.agg(F.count_if("changed")).first()[0]
-        labels = updated.drop("changed")
-        if changed == 0:
+    seen = edges
+    if large:
+        seen = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = seen.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+    around = seen.join(lowest, "a")
+    if large:
+        moved = around.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        moved = around.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(lowest.toDF("a", "b"))
+    return moved.where(F.col("a") > F.col("b")).distinct()
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node, label`` of every linked node that is not its component's smallest member.
+
+    ``edges`` has ``src, dst`` in either direction. Alternating contraction
+    steps turn every component into a star around its smallest member in
+    about log(n) rounds, whatever the graph's diameter; each round reads only
+    the checkpointed edges of the round before.
+    """
+    edges = checkpointed(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+    fingerprint = [F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
+    before = edges.agg(*fingerprint).first()
+    while before[0]:
+        edges = checkpointed(_stars(_stars(edges, large=True), large=False))
+        after = edges.agg(*fingerprint).first()
+        if after == before:
             break
-    return labels
+        before = after
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, label``: the smallest member of each node's component, for ``nodes`` with ``node``."""
+    return nodes.select("node").join(component_labels(edges), "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label"))
 
 
 def hashtag_graph_components(posts: DataFrame) -> DataFrame:
@@ -123,7 +142,7 @@ def hashtag_graph_components(posts: DataFrame) -> DataFrame:
     tagged = tagged_posts(posts)
     # Every tag is a spoke of its post's hub (the hub of itself too), so one
     # distinct table gives the nodes (all spokes) and the edges (hub != spoke).
-    star = _checkpointed(tagged.select(F.array_min("tags").alias("hub"), F.explode("tags").alias("spoke")).distinct())
+    star = checkpointed(tagged.select(F.array_min("tags").alias("hub"), F.explode("tags").alias("spoke")).distinct())
     nodes = star.select(F.col("spoke").alias("node")).distinct()
     edges = star.where(F.col("hub") != F.col("spoke")).select(F.col("hub").alias("src"), F.col("spoke").alias("dst"))
     labels = connected_components(nodes, edges)
@@ -146,13 +165,13 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     spark = nodes.sparkSession
     # The graph is read many times; materialise it once (its size is the tag
     # vocabulary and its pairs, not the posts).
-    nodes = _checkpointed(nodes.select("node"))
-    edges = _checkpointed(edges.select("src", "dst", "w"))
+    nodes = checkpointed(nodes.select("node"))
+    edges = checkpointed(edges.select("src", "dst", "w"))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    transitions = _checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
+    transitions = checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
     # Start from the teleport share plus the damped share in proportion to
     # each node's out-weight: for symmetric weights (co-occurrence) that is the
     # undamped walk's stationary vector, close to the fixed point, so fewer
@@ -182,13 +201,13 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         scores = new.drop("old")
         dangling = stats["dangling"]
         if stats["delta"] is None or stats["delta"] < tol:
-            break
-    return scores.select("node", "score")
+            return scores.select("node", "score")
+    raise RuntimeError(f"the rank did not settle within {max_iterations} rounds")
 
 
 def hashtag_rank(posts: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
     """``hashtag, score``: damped random-walk centrality in the weighted co-occurrence graph."""
-    counts = _checkpointed(pair_counts(tagged_posts(posts)))
+    counts = checkpointed(pair_counts(tagged_posts(posts)))
     nodes = counts.where(F.col("a") == F.col("b")).select(F.col("a").alias("node"))
     edges = counts.where(F.col("a") != F.col("b")).select(F.col("a").alias("src"), F.col("b").alias("dst"), "w")
     scores = weighted_pagerank(nodes, edges, damping=damping, tol=tol)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.session import checkpoint_root
+from postlens.operators.graph import IterationStore
+from postlens.session import checkpointed
 
 
 def retweet_cascade_sizes(posts: DataFrame) -> DataFrame:
@@ -32,29 +33,26 @@ def reply_parents(posts: DataFrame) -> DataFrame:
     return ids.select("id").join(linked.select("id", "parent"), "id", "left")
 
 
-def reply_thread_depths(posts: DataFrame, max_iterations: int = 64) -> DataFrame:
+def reply_thread_depths(posts: DataFrame) -> DataFrame:
     """``id, root, depth`` of every post in its reply chain, by pointer jumping.
 
-    Each round a post jumps to its current ancestor's ancestor and adds that
-    ancestor's distance, so a chain of length d resolves in about log2(d)
-    rounds.
+    Only replies to archived posts take part in the rounds. Each round a
+    reply jumps to its current ancestor's ancestor and adds that ancestor's
+    distance, so a chain of length d resolves in about log2(d) rounds; links
+    lead to smaller ids only, so every chain ends.
     """
-    from postlens.operators.graph import IterationStore
-    checkpoint_root(posts.sparkSession)
-    parents = reply_parents(posts)
+    parents = checkpointed(reply_parents(posts))
     store = IterationStore()
-    state = store.keep(parents.select(
-        "id", F.coalesce("parent", F.col("id")).alias("anc"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist")))
-    for _ in range(max_iterations):
+    state = store.keep(parents.where(F.col("parent").isNotNull()).select(
+        "id", F.col("parent").alias("anc"), F.lit(1).alias("dist")))
+    moved = state.count()
+    while moved:
         hop = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("dist").alias("dist2"))
-        nxt = state.join(hop, "anc", "left").select(
-            "id", F.coalesce("anc2", F.col("anc")).alias("anc"),
+        nxt = store.keep(state.join(hop, "anc", "left").select(
+            "id", F.coalesce("anc2", "anc").alias("anc"),
             (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist"),
-            (F.coalesce("anc2", F.col("anc")) != F.col("anc")).alias("moved"))
-        nxt = store.keep(nxt)
+            F.col("anc2").isNotNull().alias("moved")))
         moved = nxt.agg(F.count_if("moved")).first()[0]
         state = nxt.drop("moved")
-        if moved == 0:
-            break
-    return state.select("id", F.col("anc").alias("root"), F.col("dist").cast("int").alias("depth"))
+    return parents.select("id").join(state, "id", "left").select(
+        "id", F.coalesce("anc", "id").alias("root"), F.coalesce("dist", F.lit(0)).cast("int").alias("depth"))
