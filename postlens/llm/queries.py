@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import near_duplicates, packing, sharding
+from postlens.llm import language_id, near_duplicates, packing, page_text, sharding
+from postlens.llm.common import held_out
 from postlens.session import scratch_path
 from postlens.sources.tables import Tables
 
@@ -30,3 +31,16 @@ def sharded_documents(spark: SparkSession, base: str, shards: int = 8) -> DataFr
     placed = sharding.sharded(records, sharding.load_map(spark, folder, 1))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's language, by models of the documents that aren't held out."""
+    documents = Tables(spark, base).documents
+    models = language_id.fit(language_id.learning_rows(documents))
+    found = language_id.identified(documents, models, ["doc_id", "text"])
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The article text of every page."""
+    return page_text.page_texts(Tables(spark, base).pages)
