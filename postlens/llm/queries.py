@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import language_id, near_duplicates, packing, page_text, sharding
+from postlens.llm import (decontamination, language_id, near_duplicates, packing, page_text, secret_scan, sharding,
+                          toxicity, vector_links)
 from postlens.llm.common import held_out
 from postlens.session import scratch_path
 from postlens.sources.tables import Tables
@@ -44,3 +45,40 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
     """The article text of every page."""
     return page_text.page_texts(Tables(spark, base).pages)
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's toxicity and offending spans, learned from labels of documents that aren't held out."""
+    tables = Tables(spark, base)
+    known = tables.labels.select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
+    found = toxicity.toxic_documents(tables.documents, toxicity.fit(tables.documents, known))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "spans")
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in every document, as ``kind:start:end`` lists and counts by kind."""
+    documents = Tables(spark, base).documents
+    found = secret_scan.secret_spans(documents, secret_scan.fit(documents))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base_spans = F.filter("spans", lambda s: s["kind"] != "model")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(base_spans).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def linked_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of 0.9 or more."""
+    found = vector_links.vector_links(Tables(spark, base).embeddings, similarity=0.9)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def document_benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Every place where a document holds a benchmark passage."""
+    tables = Tables(spark, base)
+    return decontamination.benchmark_leaks(tables.documents, tables.benchmark)
