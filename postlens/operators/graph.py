@@ -106,6 +106,17 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
     return moved.where(F.col("a") > F.col("b")).distinct()
 
 
+def _unsettled(edges: DataFrame) -> bool:
+    """Whether the edges ``a > b`` are not yet stars, each node pointing to the smallest around it."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    ends = ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.count(F.lit(1)).alias("n"))
+    return not ends.where("up > 0 and n > 1").isEmpty()
+
+
+EDGES_PER_TASK = 500_000  # a small graph is read by few tasks
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
     """``node, label`` of every linked node that is not its component's smallest member.
 
@@ -116,15 +127,11 @@ def component_labels(edges: DataFrame) -> DataFrame:
     """
     edges = checkpointed(edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
-    fingerprint = [F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
-    before = edges.agg(*fingerprint).first()
-    while before[0]:
+    while True:
+        edges = edges.coalesce(1 + edges.count() // EDGES_PER_TASK)
+        if not _unsettled(edges):
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
         edges = checkpointed(_stars(_stars(edges, large=True), large=False))
-        after = edges.agg(*fingerprint).first()
-        if after == before:
-            break
-        before = after
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
