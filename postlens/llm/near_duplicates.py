@@ -196,9 +196,8 @@ def _similar(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataF
         yield batch.loc[np.array(kept, bool), ["a", "b"]].set_axis(["src", "dst"], axis=1)
 
 
-def _rest_links(members: DataFrame, links: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _rest_links(members: DataFrame, labels: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between members of one bucket that are in different components so far."""
-    labels = component_labels(links)
     # A head has met every member of its bucket.
     placed = members.where(F.col("head") != F.col("class_key")).join(
         labels.withColumnRenamed("node", "class_key"), "class_key", "left").select(
@@ -214,7 +213,7 @@ def _rest_links(members: DataFrame, links: DataFrame, classes: DataFrame, sets:
     others = blocks.select("bucket", F.col("part").alias("other_part"), F.col("members").alias("others"))
     pairs = blocks.join(others, "bucket").where("part <= other_part").select(
         "band", (F.col("part") == F.col("other_part")).alias("same"), "members", "others")
-    spark = links.sparkSession
+    spark = labels.sparkSession
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "32")  # each row holds two blocks
     found = checkpointed(pairs.mapInArrow(partial(_blocks_links, percent=percent), "src binary, dst binary"))
     small_batches(spark)
@@ -254,10 +253,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     sets = checkpointed(
         docs.join(ids, docs["doc_id"].eqNullSafe(ids["first_id"]), "left_semi").select("text")
         .mapInPandas(partial(_full_sets, words=words), "class_key binary, shingles binary").dropDuplicates(["class_key"]))
-    links = _star_links(members, classes, sets, percent)
-    links = links.unionByName(_rest_links(members, links, classes, sets, percent))
-
-    labels = component_labels(links).withColumnRenamed("node", "class_key")
+    labels = component_labels(_star_links(members, classes, sets, percent))
+    rest = _rest_links(members, labels, classes, sets, percent)
+    labels = component_labels(labels.toDF("src", "dst").unionByName(rest)).withColumnRenamed("node", "class_key")
     grouped = classes.select("class_key", "first_id").join(labels, "class_key", "left").withColumn(
         "group_key", F.coalesce("label", "class_key"))
     first = grouped.groupBy("group_key").agg(F.min("first_id").alias("component_id"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.common import RollingHash, code_points, mixed, runs, small_batches, text_blocks
 
-SAMPLE_DOCUMENTS = 4_000  # labelled documents that the model learns from, at most
+SAMPLE_DOCUMENTS = 3_000  # labelled documents that the model learns from, at most
 CHAIN = 64  # tokens in a chain; a longer sentence goes on in the next one
 PREFIXES = (4, 5, 6)  # besides the whole word, these many first letters are features
 ROUNDS = 80
@@ -163,10 +163,11 @@ def marker_features(found: Tokens, toxic: np.ndarray) -> np.ndarray:
     family = families(found, len(toxic))
     label = np.zeros(family.max() + 1)
     np.maximum.at(label, family, toxic)
-    width = found.features.shape[1]
-    pairs = np.unique(np.stack((found.features.ravel(), np.repeat(family[found.text], width).astype(np.uint64))), axis=1)
-    keys, group = np.unique(pairs[0], return_inverse=True)
-    bad = np.bincount(group, label[pairs[1].astype(int)], len(keys))
+    owner = np.repeat(family[found.text], found.features.shape[1])
+    features = found.features.ravel()
+    once = np.unique(features * np.uint64(3) + mixed(owner.astype(np.uint64)), return_index=True)[1]
+    keys, group = np.unique(features[once], return_inverse=True)
+    bad = np.bincount(group, label[owner[once]], len(keys))
     every = np.bincount(group, minlength=len(keys))
     base = label.mean()
     share = np.clip(bad / every, 1e-9, 1 - 1e-9)
