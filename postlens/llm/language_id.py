@@ -182,14 +182,13 @@ def fit(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageModels
 
     Whole texts are drawn by a hash of the text. Part of them sets how sure a
     difference in cross-entropy makes a decision, and from which cross-entropy
-    on a text is rejected. Rows with a null text or language don't count.
+    on a text is rejected. Rows with a null text or language don't count;
+    without any others, every text is ``und`` and none with letters is rejected.
     """
     small_batches(labelled.sparkSession)
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
-    if not sizes:
-        raise ValueError("no labelled text to learn languages from")
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_chars / max(n, 1)))])
+    share = F.create_map(F.lit(""), F.lit(1.0), *[F.lit(x) for lang, n in sizes.items() if lang for x in (lang, min(1.0, sample_chars / max(n, 1)))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / F.lit(1e6)
     sample = rows.withColumn("draw", draw / share[F.col("lang")]).where("draw < 1").persist()
     counts = sample.where(f"draw >= {CALIBRATION}").select("text", "lang").mapInArrow(
@@ -202,9 +201,7 @@ def fit(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageModels
         at = np.flatnonzero(names == language)
         at = at[np.argsort(packed[at])]
         by_language[language] = packed[at], n[at]
-    if not by_language:
-        raise ValueError("no labelled text to learn languages from")
-    models = train(by_language)
+    models = train(by_language or {"und": (grams(np.array([SPACE], np.uint16)), np.ones(1, int))})
     measured = sample.where(f"draw < {CALIBRATION}").select("text", "lang").mapInArrow(
         partial(_measure, models=models), "lang string, entropies array<double>, n long").where("n > 0").toArrow()
     calibrate(models, measured["lang"].to_pylist(), np.array(measured["entropies"].to_pylist()).reshape(
@@ -231,35 +228,50 @@ def calibrate(models: LanguageModels, languages: list[str], entropies: np.ndarra
         models.sharpness = min((5.0, 10.0, 20.0, 40.0), key=loss)
 
 
-def _predict(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[pa.RecordBatch]:
+def decisions(texts: list[str | None], models: LanguageModels) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Each text's language, confidence, and whether it is accepted."""
+    found, scores, accepted = [], [np.zeros(0)], [np.zeros(0, bool)]
     names = np.array([*models.languages, "und"], object)
+    for _, block in text_blocks(texts):
+        entropies, counts = models.cross_entropies(block)
+        best = entropies.argmin(axis=1)
+        lowest = entropies[np.arange(len(block)), best]
+        spread = models.deviation[best] * (1 + 10 / np.sqrt(np.maximum(counts, 1)))
+        usual = np.maximum(models.mean[best] + REJECT_DEVIATIONS * spread, (models.mean[best] - models.floor) / 2)
+        found += names[np.where(counts > 0, best, len(names) - 1)].tolist()
+        scores.append(np.where(counts > 0, models.confidence(entropies).max(axis=1), 0.0))
+        accepted.append((counts > 0) & (lowest <= usual))
+    return found, np.concatenate(scores), np.concatenate(accepted)
+
+
+def _predict(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, block in text_blocks(batch["text"].to_pylist()):
-            entropies, counts = models.cross_entropies(block)
-            best = entropies.argmin(axis=1)
-            lowest = entropies[np.arange(len(block)), best]
-            spread = models.deviation[best] * (1 + 10 / np.sqrt(np.maximum(counts, 1)))
-            usual = np.maximum(models.mean[best] + REJECT_DEVIATIONS * spread, (models.mean[best] - models.floor) / 2)
-            score = np.where(counts > 0, models.confidence(entropies).max(axis=1), 0.0)
-            rest = [c.slice(first, len(block)) for c in batch.columns]
-            yield pa.RecordBatch.from_arrays(
-                [*rest, pa.array(names[np.where(counts > 0, best, len(names) - 1)].tolist(), pa.string()),
-                 pa.array(score), pa.array((counts > 0) & (lowest <= usual))],
-                [*batch.schema.names, "lang_pred", "score", "accepted"])
+        found, scores, accepted = decisions(batch["text"].to_pylist(), models)
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array(found, pa.string()), pa.array(scores), pa.array(accepted)],
+            ["doc_id", "lang_pred", "score", "accepted"])
 
 
-def identified(documents: DataFrame, models: LanguageModels, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every row, with ``lang_pred``, ``score`` and ``accepted``.
+def identified(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """``doc_id, lang_pred, score, accepted`` of every row; only ``text`` decides.
 
-    ``keep`` must hold ``text``, the only column a prediction uses. A null
-    text, or one without letters, gets ``und``, a score of 0 and isn't
+    A null text, or one without letters, gets ``und``, a score of 0 and isn't
     accepted. ``accepted`` is false, too, for text unlike any language.
     """
     small_batches(documents.sparkSession)
-    rows = documents.select(*keep)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(partial(_predict, models=models),
-                           f"{fields}, lang_pred string, score double, accepted boolean")
+    return documents.select("doc_id", "text").mapInArrow(
+        partial(_predict, models=models), "doc_id long, lang_pred string, score double, accepted boolean")
+
+
+def _accept(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(decisions(batch["text"].to_pylist(), models)[2]))
+
+
+def recognised(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """The rows of ``documents`` whose text is accepted, with all their columns."""
+    small_batches(documents.sparkSession)
+    return documents.mapInArrow(partial(_accept, models=models), documents.schema)
 
 
 def learning_rows(documents: DataFrame) -> DataFrame:

@@ -85,6 +85,15 @@ def exact_fill(gap: int, left: np.ndarray) -> list[int] | None:
 def sequence_patterns(counts: dict[int, int], limit: int = SEQUENCE_TOKENS) -> list[tuple[list[int], int]]:
     """(lengths in one sequence, number of such sequences), which together use every piece once.
 
+    Exact fills win with many pieces. With few, they can use up the short
+    pieces that later sequences need; then best fit alone takes fewer.
+    """
+    return min((_patterns(counts, limit, exact) for exact in (True, False)), key=lambda p: sum(n for _, n in p))
+
+
+def _patterns(counts: dict[int, int], limit: int, exact: bool) -> list[tuple[list[int], int]]:
+    """Sequences one after the other, with or without exact fills.
+
     The longest piece left opens a sequence. If one, two or three lengths fill
     the gap exactly they do; else the longest piece that fits goes in and the
     rest of the gap is tried again. A pattern repeats while its pieces last.
@@ -98,7 +107,7 @@ def sequence_patterns(counts: dict[int, int], limit: int = SEQUENCE_TOKENS) -> l
             lengths, gap = [longest], limit - longest
             left[longest] -= 1
             while gap:
-                fill = exact_fill(gap, left)
+                fill = exact_fill(gap, left) if exact else None
                 if fill is None:
                     fits = np.flatnonzero(left[:gap + 1])
                     if not len(fits):

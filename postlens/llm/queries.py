@@ -38,7 +38,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Every document's language, by models of the documents that aren't held out."""
     documents = Tables(spark, base).documents
     models = language_id.fit(language_id.learning_rows(documents))
-    found = language_id.identified(documents, models, ["doc_id", "text"])
+    found = language_id.identified(documents, models)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "accepted")
 
 
