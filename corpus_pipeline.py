@@ -17,8 +17,7 @@ from postlens.sources.tables import Tables
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that are like no language the labelled ones are written in."""
-    models = language_id.fit(language_id.learning_rows(docs))
-    return language_id.identified(docs, models, docs.columns).where("accepted").select(*docs.columns)
+    return language_id.recognised(docs, language_id.fit(language_id.learning_rows(docs)))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
