@@ -58,7 +58,7 @@ def count_distinct_values(df: DataFrame, columns: dict[str, str | Column]) -> Da
         col = F.col(c) if isinstance(c, str) else c
         aggs.append(F.struct(
             F.lit(name).alias("column_name"),
-            (F.count_distinct(col) + F.max(F.when(col.isNull(), 1).otherwise(0))).cast("bigint").alias("n_distinct"),
+            (F.count_distinct(col) + F.coalesce(F.max(col.isNull().cast("int")), F.lit(0))).cast("bigint").alias("n_distinct"),
             F.count(F.lit(1)).alias("n_rows"),
         ))
     return df.agg(F.array(*aggs).alias("cols")).select(F.inline("cols"))
@@ -88,8 +88,8 @@ def word_count(lines: DataFrame, column: str = "value", drop_empty: bool = False
     token and an empty line one empty token; leading and inner empty tokens
     are kept unless ``drop_empty``. Case and punctuation are kept.
     """
-    trimmed = F.regexp_replace(F.col(column), " +$", "")
-    tokens = F.when(F.col(column).rlike("^ +$"), F.array()).otherwise(F.split(trimmed, " "))
+    trimmed = F.regexp_replace(F.col(column), r" +\z", "")
+    tokens = F.when(F.col(column).rlike(r"\A +\z"), F.array()).otherwise(F.split(trimmed, " "))
     words = lines.select(F.explode(tokens).alias("word"))
     if drop_empty:
         words = words.where(F.col("word") != "")

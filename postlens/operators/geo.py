@@ -69,7 +69,7 @@ def match_location_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
 
 def _name_key(name: Column) -> Column:
     """Lower-cased letter words of a name joined by single spaces."""
-    return F.array_join(F.regexp_extract_all(F.lower(name), F.lit(LETTER_RUN), 0), " ")
+    return F.lower(F.array_join(F.regexp_extract_all(name, F.lit(LETTER_RUN), 0), " "))
 
 
 def _ngrams(words: Column, n: int) -> Column:

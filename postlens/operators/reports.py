@@ -310,3 +310,25 @@ def hashtag_first_seen(current: DataFrame) -> DataFrame:
     return first.select("hashtag", F.col("f.id").alias("first_id"),
                         F.to_date(parse_created_at(F.col("f.createdAt"))).alias("first_day"),
                         F.col("f.account").alias("account"), "posts")
+
+
+def stance_switchers(current: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``id, user_id, account, day, from_labels, to_labels``: posts whose stance differs from the author's one before.
+
+    A post's stance is its sorted set of labels; posts without a label, time
+    or author don't count. An author's posts are compared day by day, and each
+    day's first post with the last one of the day before it, so a busy account
+    never has all its posts in one task.
+    """
+    found = F.array(*[F.when(c, F.lit(label)) for label, c in sorted(stance_flags(lexicon, words()).items())])
+    posts = with_words(current).select(
+        "id", F.col("user.id").alias("user_id"), F.col("user.screenName").alias("account"),
+        parse_created_at(F.col("createdAt")).alias("ts"), F.array_compact(found).alias("to_labels"))
+    posts = posts.where((F.size("to_labels") > 0) & F.col("ts").isNotNull() & F.col("user_id").isNotNull()).withColumn(
+        "day", F.to_date("ts"))
+    days = posts.groupBy("user_id", "day").agg(F.max_by("to_labels", F.struct("ts", "id")).alias("last")).select(
+        "user_id", "day", F.lag("last").over(Window.partitionBy("user_id").orderBy("day")).alias("eve"))
+    inside = F.lag("to_labels").over(Window.partitionBy("user_id", "day").orderBy("ts", "id"))
+    return posts.withColumn("inside", inside).join(days, ["user_id", "day"]).select(
+        "id", "user_id", "account", "day", F.coalesce("inside", "eve").alias("from_labels"), "to_labels").where(
+        F.col("from_labels") != F.col("to_labels"))

@@ -530,3 +530,20 @@ SELECT hashtag, min(id) AS first_id,
        arg_min_null(account, id) AS account, count(*) AS posts
 FROM tags GROUP BY hashtag
 """
+
+
+def run_stance_switchers(spark: SparkSession, base: str) -> DataFrame:
+    """Posts with which authors changed their stance."""
+    t = open_tables(spark, base)
+    return RP.stance_switchers(current_of(t), lexicon_of(t))
+
+
+STANCE_SWITCHERS_SQL = f"""
+WITH {LABELLED_CURRENT_SQL},
+p AS (SELECT id, "user".id AS user_id, "user".screenName AS account, {CREATED_TS_SQL} AS ts, list_sort(labels) AS labels
+      FROM labelled WHERE len(labels) > 0),
+c AS (SELECT *, lag(labels) OVER (PARTITION BY user_id ORDER BY ts, id) AS before
+      FROM p WHERE ts IS NOT NULL AND user_id IS NOT NULL)
+SELECT id, user_id, account, CAST(ts AS DATE) AS day, before AS from_labels, labels AS to_labels
+FROM c WHERE before <> labels
+"""

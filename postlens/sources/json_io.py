@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from postlens.schema import POST_SCHEMA
 
@@ -14,13 +14,23 @@ def read_posts_json(spark: SparkSession, path: str, schema: StructType | None =
 
     With the fixed post schema (the default) absent fields and empty batches
     keep their declared types, ids stay exact 64-bit integers, and a line
-    that is not valid JSON becomes a row of nulls (permissive mode).
+    that is not one JSON object, a blank one too, becomes a row of nulls.
     ``schema=None`` infers a schema instead, for exploration only.
     """
-    reader = spark.read.option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    if schema is None:
+        return spark.read.json(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(strict_json("value", schema).alias("post")).select("post.*")
+
+
+def strict_json(column: str, schema: StructType) -> Column:
+    """The JSON object in a string column, or null for anything but exactly one object.
+
+    The parser ignores what follows a value, so the text is read as an array,
+    whose end it does look for.
+    """
+    one = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), ArrayType(schema))
+    return F.when((F.size(one) == 1) & F.col(column).rlike(r"^\s*\{"), F.get(one, F.lit(0)))
 
 
 def parse_json_column(df: DataFrame, column: str, schema: StructType = POST_SCHEMA,
@@ -28,18 +38,9 @@ def parse_json_column(df: DataFrame, column: str, schema: StructType = POST_SCHE
     """Add ``alias``: the JSON text of ``column`` parsed with ``schema``.
 
     Null or malformed text gives a null struct, so one bad record never fails
-    the job and its row stays visible. The text is parsed once: malformed
-    input is recognised by the corrupt-record field of the parse.
+    the job and its row stays visible.
     """
-    corrupt = "_corrupt_record"
-    with_corrupt = StructType(schema.fields + [StructField(corrupt, StringType(), True)])
-    parsed = F.from_json(F.col(column), with_corrupt,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt})
-    tmp = f"__{alias}_parsed"
-    return (df.withColumn(tmp, parsed)
-            .withColumn(alias, F.when(F.col(tmp).isNotNull() & F.col(f"{tmp}.{corrupt}").isNull(),
-                                      F.col(tmp).dropFields(corrupt)))
-            .drop(tmp))
+    return df.withColumn(alias, strict_json(column, schema))
 
 
 def to_json_rows(df: DataFrame, alias: str = "json") -> DataFrame:

@@ -14,13 +14,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_counts_text(counts: DataFrame, path: str, key: str = "word", count: str = "count") -> None:
     """Replace the target folder (only it) with part files of ``(key,count)`` lines."""
     lines = counts.select(F.format_string("(%s,%d)", F.col(key), F.col(count)).alias("value"))
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def read_counts_text(spark: SparkSession, path: str, key: str = "word", count: str = "count") -> DataFrame:
     """Read ``(key,count)`` lines back; keys may hold commas, so split on the last one."""
-    pattern = r"^\((.*),(-?[0-9]+)\)$"
-    lines = spark.read.text(path)
+    pattern = r"(?s)\A\((.*),(-?[0-9]+)\)\z"
+    # Other line-break characters may be part of a key.
+    lines = spark.read.option("lineSep", "\n").text(path)
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias(key),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias(count),

@@ -11,16 +11,14 @@ from postlens.streaming.source import with_event_time
 def dedupe_posts(stream: DataFrame, delay: str = "3 days") -> DataFrame:
     """Drop re-fetched copies and replayed pages: each post id is emitted once.
 
-    De-duplication state is kept per (id, event second) only until the
-    watermark (the largest event time of earlier batches minus ``delay``)
-    passes it; rows whose event time is below the watermark are late and
-    dropped. The event time is carried as its one-second pane, whose end
-    passes the watermark exactly when the (second-precision) row time falls
-    below it, so a row exactly at the watermark is kept.
+    State is kept per id until the watermark (the largest event time of
+    earlier batches minus ``delay``) has passed it; rows below the watermark
+    are late and dropped. Event times have whole seconds, so a millisecond
+    more of delay keeps a row exactly at the watermark. The first row of an id
+    stays; within a micro-batch that is the landing order if the batch is one
+    file, as ``read_post_stream`` gives with one file per trigger.
     """
-    paned = (with_event_time(stream).withWatermark("ts", delay)
-             .withColumn("pane", F.window("ts", "1 second")).drop("ts"))
-    return paned.dropDuplicates(["id", "pane"]).withColumn("ts", F.col("pane.start")).drop("pane")
+    return with_event_time(stream).withWatermark("ts", f"{delay} 1 millisecond").dropDuplicatesWithinWatermark(["id"])
 
 
 def start_dedupe(stream: DataFrame, out: str, checkpoint: str, delay: str = "3 days",

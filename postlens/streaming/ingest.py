@@ -3,59 +3,79 @@
 Each landed row belongs to a page of the collector's ledger and the page to
 a configured search. A row is kept when it satisfies that search: its terms,
 its optional language and its optional date bounds. Kept rows get their
-event time and day and are appended to a day-partitioned Parquet archive
-through the file sink, whose commit log makes a restart neither lose nor
-repeat rows. Repeated landings of a page are written once.
+event time and day and are appended to a day-partitioned Parquet archive.
+
+Every micro-batch reads the ledger anew. Rows whose page isn't listed yet wait
+and are tried again with each later batch. What the archive holds already is
+not written again, however late a page lands once more, which also makes a
+restart neither lose nor repeat rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import word_tokens
 from postlens.functions.time import parse_created_at
 from postlens.operators.archive import search_match, search_rules
-from postlens.streaming.source import observed_per_batch
 
+ARCHIVE_SCHEMA = "id long, page_id long, search_id long, ts timestamp, text string, lang string, user_id long, day date"
 
-def ingest_posts(stream: DataFrame, pages: DataFrame, searches: DataFrame, replay_delay: str = "7 days"
-                 ) -> DataFrame:
-    """Kept rows of the landing stream: ``id, page_id, search_id, ts, day, text, lang, user_id``.
 
-    ``replay_delay`` bounds how long after its fetch a page may land again
-    and still be recognised as a repeat; it also bounds the de-duplication
-    state. ``pages`` is the fetch ledger as read when the query starts: it
-    must cover the pages being landed, so pass a ledger of recent fetches
-    (also keeping the per-batch join small) and restart the query, which
-    resumes from its checkpoint, when the ledger gains pages.
-    """
-    rules = search_rules(searches)
-    ledger = pages.select("page_id", "search_id", "fetched_at")
-    ts = parse_created_at(F.col("createdAt"))
-    rows = (stream.join(ledger, "page_id", "inner")
-            .withColumn("ts", ts).withColumn("day", F.to_date("ts"))
+def wanted_rows(posts: DataFrame, pages: DataFrame, searches: DataFrame) -> DataFrame:
+    """Rows that satisfy their page's search, once per (id, page_id), with the archive's columns."""
+    rows = (posts.join(pages.select("page_id", "search_id"), "page_id")
+            .withColumn("ts", parse_created_at(F.col("createdAt"))).withColumn("day", F.to_date("ts"))
             .withColumn("__words", word_tokens(F.col("text"))))
-    tokens = F.col("__words")
     keep = F.lit(False)
-    for rule in rules:
+    for rule in search_rules(searches):
         keep = F.when(F.col("search_id") == F.lit(rule["search_id"]),
-                      search_match(rule, tokens, F.col("day"), F.col("lang"))).otherwise(keep)
-    kept = rows.where(keep).drop("__words")
-    once = kept.withWatermark("fetched_at", replay_delay).dropDuplicates(["id", "page_id", "fetched_at"])
-    return once.select("id", "page_id", "search_id", "ts", "day", "text", "lang",
-                       F.col("user.id").alias("user_id"))
+                      search_match(rule, F.col("__words"), F.col("day"), F.col("lang"))).otherwise(keep)
+    return rows.where(keep).select("id", "page_id", "search_id", "ts", "text", "lang",
+                                   F.col("user.id").alias("user_id"), "day").dropDuplicates(["id", "page_id"])
+
+
+def start_ingest(stream: DataFrame, read_pages: Callable[[], DataFrame], searches: DataFrame, archive: str,
+                 checkpoint: str):
+    """Append kept rows to ``archive`` partitioned by ``day``.
+
+    ``read_pages`` returns the fetch ledger as it is at that moment. Waiting
+    rows and the number of rows each batch kept lie beside the archive, in
+    ``<archive>-waiting`` and ``<archive>-kept``.
+    """
+    spark = stream.sparkSession
+    # Empty writes create the folders on any file system.
+    spark.createDataFrame([], ARCHIVE_SCHEMA).write.mode("append").partitionBy("day").parquet(archive)
+    spark.createDataFrame([], stream.schema).write.mode("append").parquet(f"{archive}-waiting/start")
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        pages = read_pages()
+        batch = batch.persist()
+        waiting = session.read.schema(stream.schema).option("recursiveFileLookup", "true").parquet(f"{archive}-waiting")
+        kept = wanted_rows(batch.unionByName(waiting), pages, searches).persist()
+        days = [r["day"] for r in kept.select("day").distinct().collect()]
+        # Copies of a row have its day, so only these days' folders are read.
+        same_day = F.col("day").isin([d for d in days if d is not None]) | F.col("day").isNull()
+        known = session.read.schema(ARCHIVE_SCHEMA).parquet(archive).where(same_day).select("id", "page_id")
+        new = kept.join(known, ["id", "page_id"], "left_anti").select(*kept.columns).persist()
+        count = new.count()
+        new.write.mode("append").partitionBy("day").parquet(archive)
+        session.createDataFrame([(batch_id, count)], "batch_id long, rows_kept long").write.mode("append").parquet(
+            f"{archive}-kept")
+        unlisted = batch.join(pages.select("page_id"), "page_id", "left_anti").select(*stream.columns)
+        if not unlisted.isEmpty():
+            unlisted.write.mode("overwrite").parquet(f"{archive}-waiting/batch-{batch_id}")
+        for df in (new, kept, batch):
+            df.unpersist()
 
-def start_ingest(stream: DataFrame, pages: DataFrame, searches: DataFrame, archive: str, checkpoint: str,
-                 replay_delay: str = "7 days"):
-    """Append kept rows to ``archive`` partitioned by ``day``; rows kept per batch are observed."""
-    kept = ingest_posts(stream, pages, searches, replay_delay).observe(
-        "ingest", F.count(F.lit(1)).alias("rows_kept"))
-    return (kept.writeStream.format("parquet").partitionBy("day").outputMode("append")
-            .option("checkpointLocation", checkpoint).start(archive))
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch).start()
 
 
-def rows_kept_per_batch(query) -> dict[int, int]:
-    """``batch_id -> rows kept`` as observed on the ingest stream."""
-    return observed_per_batch(query, "ingest", "rows_kept")
+def rows_kept_per_batch(spark, archive: str) -> dict[int, int]:
+    """``batch_id -> rows kept`` over all runs of the ingest into ``archive``."""
+    rows = spark.read.parquet(f"{archive}-kept").groupBy("batch_id").agg(F.sum("rows_kept").alias("n")).collect()
+    return {r["batch_id"]: r["n"] for r in rows}
