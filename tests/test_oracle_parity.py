@@ -79,6 +79,7 @@ CASES = {
     "daily_stance_shares": (reports.run_daily_stance_shares, reports.DAILY_STANCE_SHARES_SQL),
     "client_source_counts": (reports.run_client_source_counts, reports.CLIENT_SOURCE_COUNTS_SQL),
     "hashtag_first_seen": (reports.run_hashtag_first_seen, reports.HASHTAG_FIRST_SEEN_SQL),
+    "stance_switchers": (reports.run_stance_switchers, reports.STANCE_SWITCHERS_SQL),
 }
 
 TABLE_SETS = ("odd", "sf0.001")
