@@ -169,14 +169,13 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     leaves every score within about ``tol * damping / (1 - damping)`` of the
     fixed point.
     """
-    spark = nodes.sparkSession
     # The graph is read many times; materialise it once (its size is the tag
     # vocabulary and its pairs, not the posts).
     nodes = checkpointed(nodes.select("node"))
     edges = checkpointed(edges.select("src", "dst", "w"))
     n = nodes.count()
     if n == 0:
-        return spark.createDataFrame([], "node string, score double")
+        return nodes.withColumn("score", F.lit(0.0))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     transitions = checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
     # Start from the teleport share plus the damped share in proportion to

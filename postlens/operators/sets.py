@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from postlens.functions.text import space_tokens
 from postlens.operators.posts import exclude_retweets, latest_per_key
+from postlens.sources.versions import add_version, read_versions
 
 
 def union_distinct_posts(*selections: DataFrame) -> DataFrame:
@@ -40,26 +42,24 @@ def merge_archives(*runs: DataFrame, key: str = "id") -> DataFrame:
     return latest_per_key(combined, [key], [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()])
 
 
-def upsert_run(current: DataFrame, run: DataFrame, key: str = "id") -> DataFrame:
-    """Apply a newly landed run to the stored current table as an upsert by ``key``."""
-    return merge_archives(current, run.select(*current.columns), key=key)
+# Stored posts lie in folders by id range. Ids grow with time, at 2**22 a millisecond, so
+# a range holds about a week and a run touches the newest few.
+IDS_PER_RANGE = 7 * 86_400_000 << 22
 
 
-def apply_runs(spark, posts: DataFrame, pages: DataFrame, store: str) -> str:
-    """Maintain a stored current table by applying each fetch run in order as an upsert.
+def stored_posts(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
+    """The stored current table: the newest finished write of every id range."""
+    rows = read_versions(spark, store, StructType([*schema.fields, StructField("id_range", LongType())]))
+    newest = rows.groupBy("id_range").agg(F.max("written").alias("written"))
+    return rows.join(newest, ["id_range", "written"], "left_semi").drop("written")
 
-    Each run's rows (dated by their page's fetch time) are merged into the
-    latest stored version, and the result is written as the next version
-    under ``store`` (``store/v<n>``); a written version is the lineage cut.
-    Returns the path of the last version.
+
+def upsert_run(run: DataFrame, store: str) -> None:
+    """Apply a newly landed run (with ``fetched_at``) to the stored current table as an upsert by ``id``.
+
+    Only id ranges that the run touches are read and written anew.
     """
-    dated = posts.join(pages.select("page_id", "run_id", "fetched_at"), "page_id", "inner")
-    runs = [r[0] for r in pages.select("run_id").distinct().orderBy("run_id").collect()]
-    latest = None
-    for n, run in enumerate(runs):
-        batch = dated.where(F.col("run_id") == run).drop("run_id")
-        merged = merge_archives(batch) if latest is None else upsert_run(spark.read.parquet(latest), batch)
-        path = f"{store.rstrip('/')}/v{n:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        latest = path
-    return latest
+    stored = stored_posts(run.sparkSession, store, run.schema)
+    run = run.withColumn("id_range", F.floor(F.col("id") / F.lit(IDS_PER_RANGE)))
+    touched = stored.join(run.select("id_range").distinct(), "id_range", "left_semi")
+    add_version(merge_archives(touched, run), store, by=("id_range",))

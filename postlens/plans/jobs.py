@@ -64,31 +64,28 @@ GROUP BY shippingAddress.zip
 # The demo's side queries over the same view.
 DOCUMENT_SIDE_SQL = {
     "documents": "SELECT count(*) AS documents FROM {view}",
-    "orders_per_customer": "SELECT custid, size(orders) AS n FROM {view}",
+    "orders_per_customer": "SELECT custid, array_size(orders) AS n FROM {view}",
     "with_discount": "SELECT custid, discountCode FROM {view} WHERE discountCode IS NOT NULL",
     "shipping_zip": "SELECT custid, shippingAddress.zip AS zip FROM {view}",
 }
 
 
-def document_sql_demo(spark: SparkSession, docs: DataFrame, view: str = "shopper_docs"
-                      ) -> tuple[DataFrame, dict[str, DataFrame]]:
+def document_sql_demo(spark: SparkSession, docs: DataFrame, store: str, view: str = "shopper_docs") -> DataFrame:
     """Register a document collection as a SQL view and run the demo queries over it.
 
-    Returns customers per shipping zip and the side queries by name. ``size``
-    is null for an absent array under the session's ANSI semantics, 0 for
-    an empty one.
+    Returns customers per shipping zip; each side query's rows are written to
+    a collection of its name in ``store``.
     """
     main = sql_over_views(spark, CUSTOMERS_PER_ZIP_SQL.format(view=view), **{view: docs})
-    side = {name: spark.sql(sql.format(view=view)) for name, sql in DOCUMENT_SIDE_SQL.items()}
-    side["orders_per_customer"] = docs.select("custid", F.array_size("orders").alias("n"))
-    return main, side
+    for name, sql in DOCUMENT_SIDE_SQL.items():
+        write_collection(spark.sql(sql.format(view=view)), store, name)
+    return main
 
 
 def run_document_sql_demo(spark: SparkSession, base: str) -> DataFrame:
     """Customers per shipping zip, by SQL over the document collection registered as a view."""
     t = open_tables(spark, base)
-    main, _ = document_sql_demo(spark, t.shopper_docs)
-    return main
+    return document_sql_demo(spark, t.shopper_docs, scratch_path(spark, "documents"))
 
 
 def customers_per_zip(docs: DataFrame) -> DataFrame:
@@ -119,11 +116,16 @@ def run_language_report(spark: SparkSession, base: str) -> DataFrame:
     return RP.language_report(open_tables(spark, base).posts)
 
 
-def import_json_arrays(spark: SparkSession, path: str, store: str, name: str) -> DataFrame:
-    """Load files that each hold one top-level JSON array into a collection, one document per element."""
-    docs = read_json_arrays(spark, path)
-    write_collection(docs, store, name, mode="overwrite")
-    return read_collection(spark, store, name)
+def import_json_arrays(spark: SparkSession, paths: dict[str, str], store: str) -> dict[str, DataFrame]:
+    """Load files that each hold one top-level JSON array into named collections, one document per element.
+
+    ``paths`` maps each collection to its file or folder of files.
+    """
+    loaded = {}
+    for name, path in paths.items():
+        write_collection(read_json_arrays(spark, path), store, name, mode="overwrite")
+        loaded[name] = read_collection(spark, store, name)
+    return loaded
 
 
 # --------------------------------------------------------------------------- search quotas

@@ -13,8 +13,9 @@ from postlens.operators import aggregates as agg
 from postlens.operators import posts as P
 from postlens.operators import ranking as R
 from postlens.operators.archive import batch_cursors, matching_searches, search_rules
-from postlens.operators.sets import skeptic_or_denial_posts
-from postlens.plans.common import current_of, lexicon_of, open_tables
+from postlens.operators.sets import skeptic_or_denial_posts, stored_posts, upsert_run
+from postlens.plans.common import current_of, lexicon_of, newest_run_start, open_tables
+from postlens.session import scratch_path
 from postlens.sources.json_io import to_json_rows
 
 
@@ -105,11 +106,16 @@ def run_export_json_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_merge_archives(spark: SparkSession, base: str) -> DataFrame:
-    """One current row per post id across all collection runs."""
+    """One current row per post id: a stored table of older runs, upserted with the newest one."""
     t = open_tables(spark, base)
-    return current_of(t).select(
+    store = scratch_path(spark, "current")
+    rows = P.with_fetch_time(t.posts, t.fetch_pages).select(
         "id", "page_id", "fetched_at", "retweetCount", "favoriteCount",
         F.col("user.id").alias("user_id"), F.col("user.followersCount").alias("followersCount"))
+    newest = F.coalesce(F.col("fetched_at") >= F.lit(newest_run_start(t.fetch_pages)), F.lit(False))
+    for run in (rows.where(~newest), rows.where(newest)):
+        upsert_run(run, store)
+    return stored_posts(spark, store, rows.schema).drop("id_range")
 
 
 def run_batch_cursors(spark: SparkSession, base: str) -> DataFrame:

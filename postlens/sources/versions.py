@@ -1,0 +1,32 @@
+"""Tables that grow by whole writes, each numbered and listed once complete.
+
+``<store>/rows`` holds the rows by write number and ``<store>/complete`` the
+numbers of finished writes. Readers see finished writes only, so one that was
+cut short changes nothing, and nothing written is ever replaced.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+
+def read_versions(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
+    """Rows of all finished writes with their number ``written``; none for a new store."""
+    stored = StructType([*schema.fields, StructField("written", IntegerType())])
+    # Empty writes create the folders on any file system.
+    spark.createDataFrame([], "written int").write.mode("append").parquet(f"{store}/complete")
+    spark.createDataFrame([], stored).write.mode("append").partitionBy("written").parquet(f"{store}/rows")
+    complete = spark.read.schema("written int").parquet(f"{store}/complete")
+    return spark.read.schema(stored).parquet(f"{store}/rows").join(
+        complete, "written", "left_semi")
+
+
+def add_version(rows: DataFrame, store: str, by: tuple[str, ...] = ()) -> None:
+    """Write ``rows`` under the next number, in folders by the columns ``by`` too, and list it as complete."""
+    spark = rows.sparkSession
+    used = spark.read.schema("written int").parquet(f"{store}/rows").agg(F.max("written")).first()[0]
+    number = (used or 0) + 1
+    rows.withColumn("written", F.lit(number)).write.mode("append").partitionBy("written", *by).parquet(f"{store}/rows")
+    spark.createDataFrame([(number,)], "written int").write.mode("append").parquet(f"{store}/complete")

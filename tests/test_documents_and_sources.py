@@ -4,7 +4,7 @@ import os
 
 from postlens.operators import aggregates as A
 from postlens.operators import posts as P
-from postlens.plans.jobs import customers_per_zip, document_sql_demo, word_count_job
+from postlens.plans.jobs import customers_per_zip, document_sql_demo, import_json_arrays, word_count_job
 from postlens.schema import POST_SCHEMA
 from postlens.sources.collections import read_collection, write_collection
 from postlens.sources.json_io import parse_json_column, read_json_arrays, read_posts_json, to_json_rows
@@ -21,13 +21,29 @@ def test_optional_fields_and_nested_sizes(spark):
     assert [r.custid for r in P.filter_present(docs, "discountCode").collect()] == ["c3"]
 
 
-def test_customers_per_zip_sql_and_dataframe_agree(spark):
+def test_customers_per_zip_sql_and_dataframe_agree(spark, tmp_folder):
     docs = shopper_docs(spark)
-    main, side = document_sql_demo(spark, docs, "docs_view")
+    main = document_sql_demo(spark, docs, tmp_folder, "docs_view")
     by_sql = {r.zip: r.customers for r in main.collect()}
     assert by_sql == {"02110": 2, "73301": 1, None: 2}
     assert by_sql == {r.zip: r.customers for r in customers_per_zip(docs).collect()}
-    assert side["documents"].first()[0] == 5
+    side = {name: read_collection(spark, tmp_folder, name).collect() for name in
+            ("documents", "orders_per_customer", "with_discount", "shipping_zip")}
+    assert side["documents"][0].documents == 5
+    assert {r.custid: r.n for r in side["orders_per_customer"]} == {"c1": 2, "c2": 1, "c3": 3, "c4": None, "c5": 0}
+    assert [r.custid for r in side["with_discount"]] == ["c3"]
+    assert {r.custid: r.zip for r in side["shipping_zip"]}["c3"] == "73301"
+
+
+def test_each_result_file_fills_its_own_collection(spark, tmp_folder):
+    # Made-up result files.
+    for name, text in {"tags": '[{"tag": "A", "n": 2}, {"tag": "B", "n": 1}]', "langs": '[{"lang": "en"}]'}.items():
+        with open(os.path.join(tmp_folder, f"{name}.json"), "w") as fh:
+            fh.write(text)
+    loaded = import_json_arrays(spark, {n: os.path.join(tmp_folder, f"{n}.json") for n in ("tags", "langs")},
+                                os.path.join(tmp_folder, "store"))
+    assert sorted((r.tag, r.n) for r in loaded["tags"].collect()) == [("A", 2), ("B", 1)]
+    assert [r.asDict() for r in loaded["langs"].collect()] == [{"lang": "en"}]
 
 
 def test_counts_text_round_trip_keeps_commas(spark, tmp_folder):

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from postlens.plans import jobs, posts, reports
+from postlens.plans import accounts, jobs, posts, reports
 from tests.oracle import compare, duckdb_views, rows_of_duckdb, rows_of_spark
 
 CASES = {
@@ -80,6 +80,11 @@ CASES = {
     "client_source_counts": (reports.run_client_source_counts, reports.CLIENT_SOURCE_COUNTS_SQL),
     "hashtag_first_seen": (reports.run_hashtag_first_seen, reports.HASHTAG_FIRST_SEEN_SQL),
     "stance_switchers": (reports.run_stance_switchers, reports.STANCE_SWITCHERS_SQL),
+    "collection_audit": (accounts.run_collection_audit, accounts.COLLECTION_AUDIT_SQL),
+    "author_profile_history": (accounts.run_author_profile_history, accounts.PROFILE_HISTORY_SQL),
+    "stance_camp_links": (accounts.run_stance_camp_links, accounts.CAMP_LINKS_SQL),
+    "trending_hashtags": (accounts.run_trending_hashtags, accounts.TRENDING_HASHTAGS_SQL),
+    "stance_word_contrast": (accounts.run_stance_word_contrast, accounts.WORD_CONTRAST_SQL),
 }
 
 TABLE_SETS = ("odd", "sf0.001")

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from postlens.operators import ranking as R
-from postlens.operators.sets import merge_archives, upsert_run
+from postlens.operators.sets import IDS_PER_RANGE, merge_archives, stored_posts, upsert_run
 from tests.builders import post, posts_df
 
 
@@ -80,23 +80,40 @@ def test_merge_keeps_latest_fetch_and_is_idempotent(spark):
     merged = merge_archives(run1, run2)
     got = sorted((r.id, r.page_id, r.retweetCount) for r in merged.collect())
     assert got == [(1, 21, 6), (2, 10, 1), (3, 20, 0)]
-    again = sorted((r.id, r.page_id, r.retweetCount) for r in upsert_run(merged, merged).collect())
+    again = sorted((r.id, r.page_id, r.retweetCount) for r in merge_archives(merged, merged).collect())
     assert again == got
 
 
 def test_runs_applied_one_by_one_equal_one_merge(spark, data_root, tmp_folder):
     import os
     from postlens.operators.posts import current_posts
-    from postlens.operators.sets import apply_runs
     from postlens.sources.tables import Tables
     t = Tables(spark, os.path.join(data_root, "odd"))
-    last = apply_runs(spark, t.posts, t.fetch_pages, os.path.join(tmp_folder, "current"))
-    stored = spark.read.parquet(last).select("id", "page_id", "retweetCount")
+    rows = t.posts.select("id", "page_id", "retweetCount").join(
+        t.fetch_pages.select("page_id", "run_id", "fetched_at"), "page_id", "left")
+    runs = [r.run_id for r in rows.select("run_id").distinct().orderBy("run_id").collect()]
+    columns = ["id", "page_id", "fetched_at", "retweetCount"]
+    for run in runs:
+        upsert_run(rows.where(F.col("run_id").eqNullSafe(F.lit(run))).select(*columns), tmp_folder)
+    stored = stored_posts(spark, tmp_folder, rows.select(*columns).schema).select("id", "page_id", "retweetCount")
     once = current_posts(t.posts, t.fetch_pages).select("id", "page_id", "retweetCount")
     assert stored.count() == once.count()
     assert stored.exceptAll(once).count() == 0
 
 
+def test_an_upsert_leaves_other_id_ranges_as_they_were(spark, tmp_folder):
+    import glob
+    schema = "id long, page_id long, fetched_at timestamp, retweetCount long"
+    far = 3 * IDS_PER_RANGE
+    first = spark.createDataFrame([(1, 10, datetime(2016, 4, 1), 1), (far, 10, datetime(2016, 4, 1), 1)], schema)
+    upsert_run(first, tmp_folder)
+    upsert_run(spark.createDataFrame([(far, 11, datetime(2016, 4, 2), 7)], schema), tmp_folder)
+    assert sorted((r.id, r.retweetCount) for r in stored_posts(spark, tmp_folder, first.schema).collect()) == [
+        (1, 1), (far, 7)]
+    assert len(glob.glob(f"{tmp_folder}/rows/*/id_range=0")) == 1
+    assert len(glob.glob(f"{tmp_folder}/rows/*/id_range=3")) == 2
+
+
 def test_sort_by_key_range_partitions_hold_global_order(spark):
     df = spark.createDataFrame([(i % 37, i) for i in range(300)], "k long, v long")
     parts = R.sort_by_key(df, "k", ascending=False, partitions=3)
