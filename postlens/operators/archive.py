@@ -86,11 +86,11 @@ def quota_per_search(current: DataFrame, rules: list[dict], salt_buckets: int =
     """Per search, its newest matching posts up to its quota, numbered into pages.
 
     Exactly ``quota`` posts are kept, never rounded up to a page. Matching and
-    ranking work on narrow ``(search_id, id)`` pairs; returns
-    ``search_id, id, rank, page``.
+    ranking work on narrow rows; returns ``search_id, id, page_id, rank, page``,
+    where ``page_id`` names the landed copy that is current.
     """
-    needed = current.select("id", "text", "lang", "createdAt")
-    matched = matching_searches(needed, rules).select("search_id", "id")
+    needed = current.select("id", "page_id", "text", "lang", "createdAt")
+    matched = matching_searches(needed, rules).select("search_id", "id", "page_id")
     quotas = current.sparkSession.createDataFrame(
         [(int(r["search_id"]), int(r["quota"]), int(r["page_size"])) for r in rules],
         "search_id bigint, quota bigint, page_size bigint")
@@ -99,19 +99,21 @@ def quota_per_search(current: DataFrame, rules: list[dict], salt_buckets: int =
     with_quota = matched.join(F.broadcast(quotas), "search_id")
     ranked = top_k_per_group(with_quota, "search_id", [F.col("id").desc()], F.col("quota"),
                              max_quota, salt_on=["id"], salt_buckets=salt_buckets)
-    return ranked.select("search_id", "id", "rank",
+    return ranked.select("search_id", "id", "page_id", "rank",
                          (F.floor((F.col("rank") - 1) / F.col("page_size")) + 1).cast("bigint").alias("page"))
 
 
-def kept_posts(current: DataFrame, kept: DataFrame, rules: list[dict]) -> DataFrame:
-    """The full current rows of the kept posts, with their ``search_id``, ``rank`` and ``page``.
+def kept_posts(posts: DataFrame, kept: DataFrame, rules: list[dict]) -> DataFrame:
+    """The full rows of the kept posts, with their ``search_id``, ``rank`` and ``page``.
 
+    ``posts`` are the landed rows: the kept ones are picked by id and page
+    before anything is shuffled, and a page that landed twice counts once.
     At most the sum of the quotas are kept; that bound decides whether the
     kept ids are broadcast or joined with a shuffle.
     """
     bound = sum(int(r["quota"]) for r in rules)
     side = F.broadcast(kept) if bound <= MAX_BROADCAST_KEPT else kept
-    return current.join(side, "id", "inner")
+    return posts.join(side, ["id", "page_id"]).dropDuplicates(["search_id", "id"])
 
 
 def page_ledger(kept: DataFrame) -> DataFrame:

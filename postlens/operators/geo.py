@@ -16,6 +16,7 @@ from postlens.operators.posts import on_topic, stance_flags, with_words, words
 from postlens.operators.ranking import top_k
 from postlens.sources.csv_io import clean_lookup
 from postlens.operators.aggregates import with_share
+from postlens.session import checkpointed
 
 # Letters-only words of a location or a gazetteer name.
 LETTER_RUN = r"\p{L}+"
@@ -127,14 +128,20 @@ def resolve_locations(locations: DataFrame, towns: DataFrame, provinces: DataFra
     return candidates.groupBy("location").agg(best.alias("abbr"))
 
 
-def resolve_user_province(current: DataFrame, towns: DataFrame, provinces: DataFrame) -> DataFrame:
-    """At most one province per post from its author's location: ``id, user_id, abbr``."""
+def resolve_user_province(current: DataFrame, towns: DataFrame, provinces: DataFrame,
+                          landed: DataFrame | None = None) -> DataFrame:
+    """At most one province per post from its author's location: ``id, user_id, abbr``.
+
+    ``landed``, the posts that ``current`` was reduced from, lists the
+    locations without reducing the posts a second time.
+    """
     posts = current.select("id", F.col("user.id").alias("user_id"), F.col("user.location").alias("location"))
     # Null and empty locations resolve to nothing; keeping them out of the
     # join stops them from hashing into a single partition.
     has_text = F.coalesce(F.col("location") != "", F.lit(False))
     located = posts.where(has_text)
-    resolved = resolve_locations(located.select("location").distinct(), towns, provinces)
+    seen = located if landed is None else landed.select(F.col("user.location").alias("location")).where(has_text)
+    resolved = resolve_locations(seen.select("location").distinct(), towns, provinces)
     matched = located.join(resolved, "location", "left").select("id", "user_id", "abbr")
     unlocated = posts.where(~has_text).select("id", "user_id", F.lit(None).cast("string").alias("abbr"))
     return matched.unionByName(unlocated)
@@ -154,14 +161,19 @@ def province_activity_bands(resolved: DataFrame, provinces: DataFrame) -> DataFr
     return out.withColumn("band", band)
 
 
-def stance_by_province(current: DataFrame, resolved: DataFrame, provinces: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Posts per stance label in each province; all provinces and labels, zeros included."""
+def stance_by_province(current: DataFrame, towns: DataFrame, provinces: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Posts per stance label in each province; all provinces and labels, zeros included.
+
+    Posts are counted per location first, so only those counts meet the gazetteer.
+    """
     flags = stance_flags(lexicon, words())
     labels = F.array(*[F.when(c, F.lit(label)) for label, c in flags.items()])
-    tagged = (with_words(current).select("id", F.explode(labels).alias("label"))
+    tagged = (with_words(current).where(F.col("user.location") != "")
+              .select(F.col("user.location").alias("location"), F.explode(labels).alias("label"))
               .where(F.col("label").isNotNull()))
-    posts = tagged.join(resolved.where(F.col("abbr").isNotNull()).select("id", "abbr"), "id")
-    counts = posts.groupBy("abbr", "label").agg(F.count(F.lit(1)).alias("posts"))
+    located = checkpointed(tagged.groupBy("location", "label").agg(F.count(F.lit(1)).alias("posts")))
+    resolved = resolve_locations(located.select("location").distinct(), towns, provinces)
+    counts = located.join(resolved, "location").groupBy("abbr", "label").agg(F.sum("posts").alias("posts"))
     grid = clean_lookup(provinces).select("abbr").distinct().select(
         "abbr", F.explode(F.array(*[F.lit(label) for label in flags])).alias("label"))
     return grid.join(counts, ["abbr", "label"], "left").select(

@@ -17,6 +17,7 @@ from postlens.operators import reports as RP
 from postlens.operators.aggregates import count_by_nested_field, word_count
 from postlens.operators.archive import kept_posts, page_ledger, quota_per_search, search_rules
 from postlens.operators.geo import join_towns_provinces
+from postlens.operators.posts import current_posts
 from postlens.plans.common import current_of, lexicon_of, open_tables
 from postlens.plans.posts import CURRENT_POSTS_SQL, SPACE_TOKENS_SQL, WORD_TOKENS_SQL
 from postlens.plans.reports import TOWNS_WITH_PROVINCES_SQL, color_sql
@@ -130,25 +131,23 @@ def import_json_arrays(spark: SparkSession, paths: dict[str, str], store: str) -
 
 # --------------------------------------------------------------------------- search quotas
 
-def collect_search_quota(current: DataFrame, searches: DataFrame, out: str | None = None,
+def collect_search_quota(posts: DataFrame, pages: DataFrame, searches: DataFrame, out: str,
                          rows_per_file: int = 1000) -> DataFrame:
     """Per configured search, its newest matching posts up to the search's quota, paged.
 
-    With ``out``, the kept posts are appended as JSON Lines under
-    ``out/posts/search_id=<id>`` in files of at most ``rows_per_file`` rows,
-    and one ledger row per page (size, next cursor) under ``out/ledger``.
-    Returns ``search_id, id, rank, page``.
+    The kept posts are appended as JSON Lines under ``out/posts`` in files of
+    at most ``rows_per_file`` rows, each row with its ``search_id``, ``rank``
+    and ``page``, and one ledger row per page (size, next cursor) under
+    ``out/ledger``. Returns ``search_id, id, rank, page``.
     """
     rules = search_rules(searches)
-    kept = quota_per_search(current, rules)
-    if out is None:
-        return kept
+    kept = quota_per_search(current_posts(posts, pages), rules)
     # The kept posts are computed once and written as a table; the landed
     # files, the ledger and the result are read from it.
-    spark = current.sparkSession
-    kept_posts(current, kept, rules).drop("fetched_at").write.mode("overwrite").parquet(f"{out}/kept")
+    spark = posts.sparkSession
+    kept_posts(posts, kept, rules).write.mode("overwrite").parquet(f"{out}/kept")
     stored = spark.read.parquet(f"{out}/kept")
-    append_posts_json(stored.repartition("search_id"), f"{out}/posts", rows_per_file)
+    append_posts_json(stored.repartition("search_id", "page"), f"{out}/posts", rows_per_file)
     page_ledger(stored).write.mode("append").parquet(f"{out}/ledger")
     return stored.select("search_id", "id", "rank", "page")
 
@@ -156,7 +155,7 @@ def collect_search_quota(current: DataFrame, searches: DataFrame, out: str | Non
 def run_collect_search_quota(spark: SparkSession, base: str) -> DataFrame:
     """Per search, its newest matching current posts up to its quota, landed as JSON Lines with a page ledger."""
     t = open_tables(spark, base)
-    return collect_search_quota(current_of(t), t.searches, scratch_path(spark, "quota"))
+    return collect_search_quota(t.posts, t.fetch_pages, t.searches, scratch_path(spark, "quota"))
 
 
 # --------------------------------------------------------------------------- dashboard series
@@ -179,12 +178,17 @@ def dashboard_series(current: DataFrame, lexicon: Lexicon) -> dict[str, DataFram
 def publish_dashboard_series(current: DataFrame, lexicon: Lexicon, store: str) -> DataFrame:
     """Write each chart's series documents to its own collection; return all of them.
 
-    The charts share the current posts, which are persisted while the
-    collections are written and released afterwards; the result is read
-    back from the collections.
+    The charts share the columns that they use of the current posts, which are
+    persisted while the collections are written and released afterwards; the
+    result is read back from the collections.
     """
     spark = current.sparkSession
-    shared = current.persist(StorageLevel.MEMORY_AND_DISK)
+    author = F.struct(*[F.col(f"user.{c}").alias(c) for c in ("id", "screenName", "followersCount")])
+    shared = current.select(
+        "id", "page_id", "createdAt", "text", "favoriteCount", "retweetCount",
+        F.transform("hashtagEntities", lambda e: F.struct(e["text"].alias("text"))).alias("hashtagEntities"),
+        F.struct(F.col("quotedStatus.hashtagEntities").alias("hashtagEntities")).alias("quotedStatus"),
+        author.alias("user")).persist(StorageLevel.MEMORY_AND_DISK)
     out = None
     try:
         for name, docs in dashboard_series(shared, lexicon).items():

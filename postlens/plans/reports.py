@@ -148,22 +148,20 @@ def run_match_location_terms(spark: SparkSession, base: str) -> DataFrame:
 def run_resolve_user_province(spark: SparkSession, base: str) -> DataFrame:
     """At most one province per current post from its author's location."""
     t = open_tables(spark, base)
-    return G.resolve_user_province(current_of(t), t.towns, t.provinces)
+    return G.resolve_user_province(current_of(t), t.towns, t.provinces, t.posts)
 
 
 def run_province_activity_bands(spark: SparkSession, base: str) -> DataFrame:
     """Mean posts per user per province, banded; every province present."""
     t = open_tables(spark, base)
-    resolved = G.resolve_user_province(current_of(t), t.towns, t.provinces)
+    resolved = G.resolve_user_province(current_of(t), t.towns, t.provinces, t.posts)
     return G.province_activity_bands(resolved, t.provinces)
 
 
 def run_stance_by_province(spark: SparkSession, base: str) -> DataFrame:
     """Current posts per stance label in each province, zeros included."""
     t = open_tables(spark, base)
-    current = current_of(t)
-    resolved = G.resolve_user_province(current, t.towns, t.provinces)
-    return G.stance_by_province(current, resolved, t.provinces, lexicon_of(t))
+    return G.stance_by_province(current_of(t), t.towns, t.provinces, lexicon_of(t))
 
 
 def run_top_towns(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
