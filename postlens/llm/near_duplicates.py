@@ -258,7 +258,8 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     labels = component_labels(labels.toDF("src", "dst").unionByName(rest)).withColumnRenamed("node", "class_key")
     grouped = classes.select("class_key", "first_id").join(labels, "class_key", "left").withColumn(
         "group_key", F.coalesce("label", "class_key"))
-    first = grouped.groupBy("group_key").agg(F.min("first_id").alias("component_id"))
+    # Written on its own, so that adaptive execution can split the join of a very large group.
+    first = checkpointed(grouped.groupBy("group_key").agg(F.min("first_id").alias("component_id")))
     keys = grouped.select("class_key", "group_key").join(first, "group_key")
     return profiles.select("doc_id", "text_hash", "n_shingles", "class_key").join(keys, "class_key", "left").select(
         "doc_id", "text_hash", "n_shingles", "group_key",
@@ -272,11 +273,14 @@ def deduplicated(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     key = ["doc_id", "text_hash"]
     groups = checkpointed(near_duplicate_groups(documents, words, percent).where("group_key is not null").select(
-        *key, "group_key"))
-    best = groups.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), *key)).alias("best"))
-    rows = groups.groupBy("group_key", *key).agg(F.count(F.lit(1)).alias("n")).join(best, "group_key").withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("text_hash") == F.col("best.text_hash")))
-    rows = checkpointed(rows.where("not kept or n > 1").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "kept"))
+        *key, "group_key", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("first")))
+    # Only rows with their group's smallest id are compared with each other, so no task meets a whole group.
+    firsts = groups.where("first").groupBy("group_key", *key).agg(F.count(F.lit(1)).alias("n"))
+    best = firsts.groupBy("group_key").agg(F.min("text_hash").alias("best"))
+    firsts = firsts.join(best, "group_key").withColumn("kept", F.col("text_hash") == F.col("best"))
+    rows = groups.where("not first").select(*key, F.lit(False).alias("kept")).unionByName(
+        firsts.where("not kept or n > 1").select(*key, "kept"))
+    rows = checkpointed(rows.toDF("_id", "_hash", "kept"))
 
     hashed = documents.withColumn("_text_hash", F.xxhash64("text"))
 
