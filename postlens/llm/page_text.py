@@ -3,8 +3,9 @@
 A page is read as blocks of text, each with its path of elements from the
 root. Text length and punctuation outside links are averaged per path, since
 an article's short lines share a path with its long ones. The ratios are
-smoothed over paths with one parent and fused; the element that holds most of
-the weighted text is the content, and its blocks on paths above the threshold
+smoothed over paths with one parent and fused, and lowered below elements whose
+names speak of a menu, an advertisement or the like. The element that holds most
+of the weighted text is the content, and its blocks on paths above the threshold
 are the result.
 """
 
@@ -24,6 +25,11 @@ from postlens.llm.common import small_batches
 
 # A path counts when its ratio is at least this share of the page's highest.
 THRESHOLD = 0.001
+# Each element with a name out of ASIDE_NAMES lowers the ratios below it so much. Such text is left out beside other
+# text, and stays where the name belongs to an element around the whole page.
+LOWERED = 0.00001
+# A punctuation mark counts like so many characters.
+MARK = 100
 # An element is entered while it holds this share of the weighted text.
 MAJORITY = 0.6
 
@@ -33,20 +39,21 @@ MARKUP = re.compile(
     r"|<(?P<raw>script|style|title|textarea|template|noscript|svg|iframe|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/a-zA-Z][^>]*+>", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
 
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre summary figcaption".split())
 # Elements that a new element of the same group closes.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}}
 MAIN = frozenset("article main".split())
-# Elements and words in class, id or role that mark what isn't an article's text.
-ASIDE_TAGS = frozenset("nav aside footer form menu dialog head".split())
+# Elements that hold no article's text, and words in class, id or role that speak against it.
+ASIDE_TAGS = frozenset("nav aside footer menu dialog head".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo promotion sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs footer cookie cookies consent gdpr notice banner popup modal newsletter subscribe "
@@ -54,6 +61,12 @@ ASIDE_NAMES = frozenset(
     "signup search complementary contentinfo".split())
 # These belong to the page outside an article and to the text inside one.
 TOP_NAMES = frozenset("header masthead topbar".split())
+# A name counts if it has no words but those above and these: "related-posts" does, "related-work" and "no-sidebar" don't.
+PLAIN_NAMES = frozenset(
+    "area bar block bottom box button buttons container form global inner item items left link links list outer panel "
+    "posts right section site text title top wrap wrapper".split())
+# Their names describe the page or the text itself.
+UNNAMED = HEADINGS | MAIN | {"html", "body"}
 
 
 @dataclass
@@ -63,6 +76,7 @@ class Element:
     parent: int
     aside: bool
     main: bool
+    lowered: int  # elements around it, itself included, whose names speak against it
 
 
 @dataclass
@@ -72,9 +86,15 @@ class Block:
     free: int  # characters outside links
 
 
+def speaks_against(names: str, known: frozenset[str]) -> bool:
+    """Whether one of the names is made of known words, with at most plain ones beside them."""
+    return any(words & known and words <= known | PLAIN_NAMES
+               for words in (set(re.findall("[a-z]+", name)) for name in names.split()))
+
+
 def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The page's block elements and its texts in page order."""
-    elements = [Element("", "", -1, False, False)]
+    elements = [Element("", "", -1, False, False, 0)]
     blocks: list[Block] = []
     stack, parts, linked, in_link, at = [0], [], 0, False, 0
 
@@ -117,12 +137,13 @@ def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
             stack.pop()
             above = elements[stack[-1]]
         found = " ".join(next(filter(None, m), "") for m in NAMES.findall(match["attrs"] or "")).lower()
-        words = set(re.split(r"[^a-z]+", found))
-        main = above.main or tag in MAIN or "main" in words
-        aside = above.aside or tag in ASIDE_TAGS or bool(words & ASIDE_NAMES) or (
-            not main and (tag == "header" or bool(words & TOP_NAMES)))
-        elements.append(Element(tag, f"{above.path}/{tag}.{found}" if found else f"{above.path}/{tag}", stack[-1],
-                                aside, main))
+        main = above.main or tag in MAIN or "main" in re.split(r"[^a-z]+", found)
+        lowered = tag == "form" or not main and tag == "header" or tag not in UNNAMED and speaks_against(
+            found, ASIDE_NAMES if main else ASIDE_NAMES | TOP_NAMES)
+        # A slash in a name would look like another element.
+        name = f"{tag}.{found.replace('/', ' ')}" if found else tag
+        elements.append(Element(tag, f"{above.path}/{name}", stack[-1], above.aside or tag in ASIDE_TAGS, main,
+                                above.lowered + lowered))
         stack.append(len(elements) - 1)
     add(html[at:])
     close()
@@ -139,20 +160,23 @@ def main_text(html: str | None) -> str:
         total[0] += 1
         total[1] += b.free
         total[2] += len(PUNCTUATION.findall(b.text)) if b.free else 0
-    ratio = {path: free / n * (1 + marks / n) for path, (n, free, marks) in totals.items()}
-    beside: dict[str, list[float]] = defaultdict(list)
+    ratio = {path: (free + MARK * marks) / n if free else 0.0 for path, (n, free, marks) in totals.items()}
+    lowered = {elements[b.element].path: elements[b.element].lowered for b in blocks}
+    beside: dict[tuple[str, int], list[float]] = defaultdict(list)
     for path, r in ratio.items():
-        beside[path.rpartition("/")[0]].append(r)
-    smooth = {path: (r + sum(near := beside[path.rpartition("/")[0]]) / len(near)) / 2 if r else 0.0
-              for path, r in ratio.items()}
-    least = THRESHOLD * max(smooth.values(), default=0.0)
+        beside[path.rpartition("/")[0], lowered[path]].append(r)
+    # Names around all text lower nothing.
+    around = min((lowered[path] for path, r in ratio.items() if r), default=0)
+    fused = {path: (r + sum(near := beside[path.rpartition("/")[0], lowered[path]]) / len(near)) / 2
+             * LOWERED ** (lowered[path] - around) if r else 0.0 for path, r in ratio.items()}
+    least = THRESHOLD * max(fused.values(), default=0.0)
 
     weight: dict[int, float] = defaultdict(float)
     children: dict[int, set[int]] = defaultdict(set)
     for b in blocks:
         k = b.element
         while k >= 0:
-            weight[k] += b.free * smooth[elements[b.element].path]
+            weight[k] += b.free * fused[elements[b.element].path]
             if elements[k].parent >= 0:
                 children[elements[k].parent].add(k)
             k = elements[k].parent
@@ -168,8 +192,8 @@ def main_text(html: str | None) -> str:
             k = elements[k].parent
         return k == top
 
-    return "\n\n".join(b.text for b in blocks if smooth[elements[b.element].path] > 0
-                       and smooth[elements[b.element].path] >= least and inside(b.element))
+    return "\n\n".join(b.text for b in blocks if fused[elements[b.element].path] > 0
+                       and fused[elements[b.element].path] >= least and inside(b.element))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

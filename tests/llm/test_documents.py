@@ -191,6 +191,19 @@ def test_article_text_without_what_surrounds_it():
         "A title & more", "First paragraph, with bold words and a break.", "One point", "Another point", "Short."]
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar"><div>{}</div></body>', '<body class="sidebar"><div>{}</div></body>',
+    '<article class="post comments-open comments">{}</article>', '<main id="search">{}</main>',
+    '<div class="sidebar-wrapper"><div>{}</div><div class="sidebar">Other news, of less weight.</div></div>',
+    '<form id="page"><div>{}</div></form>'])
+def test_names_of_the_page_and_of_sections_keep_their_text(page):
+    inner = ('<h1 id="comments">Finding words</h1><p>A first paragraph, as others are.</p><h2 id="related-work">Related '
+             'work</h2><section id="search-algorithms"><p>Trees, tables and lists are searched.</p></section>'
+             '<div class="related-posts"><p>Read this, too.</p></div>')
+    assert page_text.main_text(page.format(inner)).split("\n\n") == [
+        "Finding words", "A first paragraph, as others are.", "Related work", "Trees, tables and lists are searched."]
+
+
 def test_pages_without_an_article_give_empty_text(spark):
     pages = spark.createDataFrame([(1, "u", None, 1), (2, None, "", 2), (3, "v", "<nav>Menu</nav>", 3)],
                                   "page_id long, url string, html string, n_chars int")
