@@ -4,9 +4,9 @@ A page is read as blocks of text, each with its path of elements from the
 root. Text length and punctuation outside links are averaged per path, since
 an article's short lines share a path with its long ones. The ratios are
 smoothed over paths with one parent and fused, and lowered below elements whose
-names speak of a menu, an advertisement or the like. The element that holds most
-of the weighted text is the content, and its blocks on paths above the threshold
-are the result.
+names speak of a menu, an advertisement or the like. The article or main
+element, or else the lowest element that holds nearly all text on paths above
+the threshold, is the content, and its blocks on such paths are the result.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ THRESHOLD = 0.001
 LOWERED = 0.00001
 # A punctuation mark counts like so many characters.
 MARK = 100
-# An element is entered while it holds this share of the weighted text.
-MAJORITY = 0.6
+# An article or main element is the content if it holds this share of the text on content paths, another element if
+# it holds nearly all of it.
+MAJORITY, NEARLY_ALL = 0.6, 0.9
 
 # Comments, elements whose content isn't text, and single tags; quotes may hold ">".
 MARKUP = re.compile(
@@ -47,7 +48,8 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre summary figcaption".split())
+# Elements that only arrange a page; all others, such as lists and quotations, are parts of an article.
+FRAMES = frozenset("html body div center form".split())
 # Elements that a new element of the same group closes.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}}
@@ -170,30 +172,48 @@ def main_text(html: str | None) -> str:
     fused = {path: (r + sum(near := beside[path.rpartition("/")[0], lowered[path]]) / len(near)) / 2
              * LOWERED ** (lowered[path] - around) if r else 0.0 for path, r in ratio.items()}
     least = THRESHOLD * max(fused.values(), default=0.0)
+    content = [b for b in blocks if fused[elements[b.element].path] > 0 and fused[elements[b.element].path] >= least]
+    if not content:
+        return ""
+    top = content_element(elements, content)
 
-    weight: dict[int, float] = defaultdict(float)
+    def inside(k: int) -> bool:
+        while k > top:
+            k = elements[k].parent
+        return k == top
+
+    # A heading is often one link, which leaves its path without a ratio.
+    paths = {elements[b.element].path for b in content}
+    return "\n\n".join(b.text for b in blocks if inside(b.element) and (
+        elements[b.element].path in paths
+        or elements[b.element].tag in HEADINGS and elements[b.element].lowered <= around))
+
+
+def content_element(elements: list[Element], content: list[Block]) -> int:
+    """The article or main element with most of the text, or else the lowest element that holds nearly all of it.
+
+    An element with headings, paragraphs or other parts of an article directly
+    below it isn't left for one of its children.
+    """
+    size: dict[int, int] = defaultdict(int)
     children: dict[int, set[int]] = defaultdict(set)
-    for b in blocks:
+    for b in content:
         k = b.element
         while k >= 0:
-            weight[k] += b.free * fused[elements[b.element].path]
+            size[k] += b.free
             if elements[k].parent >= 0:
                 children[elements[k].parent].add(k)
             k = elements[k].parent
+    mains = [k for k in size if elements[k].tag in MAIN and size[k] >= MAJORITY * size[0]]
+    if mains:
+        return min(mains)
     top = 0
-    while elements[top].tag not in MAIN:
-        inner = max(children[top], key=lambda k: weight[k], default=None)
-        if inner is None or elements[inner].tag in LEAVES or weight[inner] < MAJORITY * weight[top]:
+    while children[top] and all(elements[k].tag in FRAMES for k in children[top]):
+        inner = max(children[top], key=lambda k: size[k])
+        if size[inner] < NEARLY_ALL * size[top]:
             break
         top = inner
-
-    def inside(k: int) -> bool:
-        while k > top:
-            k = elements[k].parent
-        return k == top
-
-    return "\n\n".join(b.text for b in blocks if fused[elements[b.element].path] > 0
-                       and fused[elements[b.element].path] >= least and inside(b.element))
+    return top
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -204,6 +204,21 @@ def test_names_of_the_page_and_of_sections_keep_their_text(page):
         "Finding words", "A first paragraph, as others are.", "Related work", "Trees, tables and lists are searched."]
 
 
+@pytest.mark.parametrize("part", ["section", "div", "blockquote", "ul"])
+def test_a_long_part_does_not_replace_the_article_around_it(part):
+    inner = "p" if part != "ul" else "li"
+    long = f"<{inner}>" + "Many words, one after the other, fill this part. " * 30 + f"</{inner}>"
+    page = (f'<body><nav>Menu</nav><div><div><h1><a href="/a">Title</a></h1><p>Intro.</p><{part}>{long * 3}</{part}>'
+            '<p>End.</p></div></div></body>')
+    texts = page_text.main_text(page).split("\n\n")
+    assert [texts[0], texts[1], len(texts), texts[-1]] == ["Title", "Intro.", 6, "End."]
+
+
+def test_linked_title_inside_an_article_stays():
+    page = '<h2><a href="/">Site</a></h2><article><h1><a href="/a">Title</a></h1><p>Some text, and more.</p></article>'
+    assert page_text.main_text(page) == "Title\n\nSome text, and more."
+
+
 def test_pages_without_an_article_give_empty_text(spark):
     pages = spark.createDataFrame([(1, "u", None, 1), (2, None, "", 2), (3, "v", "<nav>Menu</nav>", 3)],
                                   "page_id long, url string, html string, n_chars int")
