@@ -1,20 +1,21 @@
 """Benchmark passages inside documents, found by edit distance.
 
-Item-sized windows are embedded by random walks that map a small edit distance
-to a small Hamming distance, and windows and items that agree on a few sampled
-positions of the embedding, in any of several repetitions, are candidates. An
-exact edit distance between the item and the text around the window decides.
-
-A window starts where the text shares a pair of neighbouring words with an
-item. Each item brings many such pairs, so a leak is missed only if edits touch
-all of them or the start of every window behind them.
+A passage with scattered edits still holds unedited stretches of its item. How
+long the longest one is at least, in nearly all cases, follows from the item's
+length and its most edits; every place where a document repeats so many
+characters of the item is looked at. There the edit distance between the text
+and the 64 characters of the item around the stretch is computed for many
+places at once, and where it is small, the exact distance to the whole item
+decides.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.bounded import collect_bounded
-from postlens.llm.common import RollingHash, code_points, mixed, runs, small_batches, text_blocks
+from postlens.llm.common import RollingHash, code_points, small_batches, text_blocks
 
 MOST_EDITS = 0.2  # of an item's characters
-STEPS = 96  # of a walk; it reads about half as many characters
-SAMPLED, REPETITIONS = 8, 12  # positions compared at once, and how often
+RECALL = 0.99  # share of passages with the most edits, at random places, that keep a stretch of the length looked for
+STRETCHES = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 14, 16)  # lengths looked for; each takes a pass over the text
+PIECE, STEP = 64, 32  # characters of an item compared at once, and from one such piece to the next
+# A piece may have more edits than the whole: this share more of its characters, and its place may be off by as much.
+MORE_EDITS = 0.12
+LETTERS = 128  # groups of characters that the first comparison tells apart
 ITEMS_PER_BLOCK = 5_000  # items that one pass over the documents looks for
-LEAST_WORDS = 3  # an item needs so many words to be told from ordinary text
-
-_rng = np.random.default_rng(20)
-_ADVANCE = _rng.integers(0, 2, (STEPS, 256), dtype=np.uint8)
-_PICKS = np.stack([_rng.choice(STEPS, SAMPLED, replace=False) for _ in range(REPETITIONS)])
-_FACTORS = mixed(np.arange(1, SAMPLED + 1, dtype=np.uint64)) | np.uint64(1)
+# An item needs so many words, or so many characters, to be told from ordinary text; fewer where words have no spaces.
+LEAST_WORDS, LEAST_CHARS, LEAST_UNSPACED = 3, 20, 8
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 
 
 @dataclass
@@ -43,8 +45,6 @@ class Plain:
     codes: np.ndarray
     origin: np.ndarray
     ends: np.ndarray  # of the texts
-    starts: np.ndarray  # of the words
-    pairs: np.ndarray  # hash of each word with the next one
 
 
 _LOWER: list[np.ndarray] = []
@@ -62,27 +62,27 @@ def plain(texts: list[str]) -> Plain:
     blank = codes == 32
     kept = np.flatnonzero(~blank | ~np.concatenate(([True], blank[:-1])))
     ends = np.searchsorted(kept, np.cumsum([len(t) + 1 for t in texts]))
-    codes = codes[kept]
-    starts, stops = runs(codes != 32)
-    hashes = RollingHash(codes).of(starts, stops)
-    after = np.append(hashes[1:], np.uint64(0)) if len(hashes) else hashes
-    return Plain(codes, kept, ends, starts, mixed(hashes * np.uint64(3) + after))
+    return Plain(codes[kept], kept, ends)
 
 
-def walk_keys(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The sampled positions of each window's embedding, hashed: one row per repetition.
+@cache
+def stretch_length(length: int, edits: int, recall: float = RECALL) -> int:
+    """The longest of ``STRETCHES`` that a text keeps unedited somewhere with probability ``recall``.
 
-    A walk copies the character it stands on and moves on by 0 or 1, as a
-    random table says for that step and character. Two texts that differ by an
-    edit soon walk in step again.
+    The edits hit different characters, each set of them equally likely.
     """
-    padded = np.append(codes, np.zeros(STEPS, codes.dtype))
-    at, seen = starts.copy(), np.zeros((STEPS, len(starts)), np.uint32)
-    for step in range(STEPS):
-        seen[step] = padded[at]
-        at += _ADVANCE[step][seen[step] & 255]
-    return np.stack([mixed((seen[picks].astype(np.uint64) * _FACTORS[:, None]).sum(axis=0, dtype=np.uint64)
-                           + np.uint64(k)) for k, picks in enumerate(_PICKS)])
+    def kept(n: int) -> float:
+        # Inclusion and exclusion over the gaps between edits that have n characters or more.
+        shorter = sum((-1) ** k * comb(edits + 1, k) * comb(length - k * n, edits)
+                      for k in range(edits + 2) if length - k * n >= edits)
+        return 1 - shorter / comb(length, edits)
+    return max((n for n in STRETCHES if n <= length and kept(n) >= recall), default=1)
+
+
+def stretch_hashes(text: RollingHash, n: int) -> np.ndarray:
+    """Hash of the ``n`` characters from each position on."""
+    count = max(0, len(text.sums) - n)
+    return (text.sums[n:] - text.sums[:count]) * text._inverse[:count]
 
 
 def closest(item: str, text: str) -> tuple[int, int]:
@@ -104,58 +104,134 @@ def closest(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+@dataclass
+class Stretches:
+    """All stretches of one length in the items, by sorted hashes."""
+
+    hashes: np.ndarray
+    place: np.ndarray  # in the items' characters
+    seen: np.ndarray  # by a hash's first bits, whether there is one
+
+
 @dataclass
 class Items:
-    """Benchmark items and their windows, by sorted keys."""
+    """Benchmark items, their stretches by length, and the pieces that are compared first."""
 
     ids: list[int]
     texts: list[str]
-    pairs: np.ndarray
-    keys: np.ndarray
-    item: np.ndarray
-    offset: np.ndarray
+    codes: np.ndarray
+    first: np.ndarray  # where each item starts in the characters
+    stretches: dict[int, Stretches]
+    piece: np.ndarray  # number of each item's first piece
+    piece_start: np.ndarray  # in the item
+    piece_length: np.ndarray
+    masks: np.ndarray  # by piece and group of characters, the places in the piece that hold one of the group
+
+
+SEEN_BITS = 22
+
+
+def long_enough(text: str) -> bool:
+    """Whether an item can be told from ordinary text."""
+    return len(text.split()) >= LEAST_WORDS or len(text) >= LEAST_CHARS or len(_UNSPACED.findall(text)) >= LEAST_UNSPACED
+
+
+def indexed(ids: list[int], texts: list[str], most_edits: float = MOST_EDITS) -> Items:
+    """Hash every stretch of the length that the item's size asks for, and cut the items into pieces."""
+    plain_texts = []
+    for text in texts:
+        found = plain([text])
+        plain_texts.append("".join(map(chr, found.codes)).strip())
+    codes = code_points("".join(plain_texts))
+    first = np.cumsum([0, *map(len, plain_texts)])
+    places: dict[int, list[np.ndarray]] = {}
+    piece, starts, lengths = [], [], []
+    for k, text in enumerate(plain_texts):
+        piece.append(len(starts))
+        if not long_enough(text):
+            continue
+        n = stretch_length(len(text), int(most_edits * len(text)))
+        places.setdefault(n, []).append(np.arange(first[k], first[k + 1] - n + 1))
+        last = max(0, len(text) - PIECE)
+        starts += [min(at, last) for at in range(0, last + STEP, STEP)]
+        lengths += [min(PIECE, len(text))] * (len(starts) - len(lengths))
+    hashed, stretches = RollingHash(codes), {}
+    for n, found in places.items():
+        place = np.concatenate(found)
+        hashes = stretch_hashes(hashed, n)[place]
+        order = np.argsort(hashes, kind="stable")
+        seen = np.zeros(1 << SEEN_BITS, bool)
+        seen[hashes >> np.uint64(64 - SEEN_BITS)] = True
+        stretches[n] = Stretches(hashes[order], place[order], seen)
+    masks = np.zeros((len(starts), LETTERS), np.uint64)
+    owner = np.searchsorted(piece, np.arange(len(starts)), side="right") - 1
+    for k, (start, length) in enumerate(zip(starts, lengths, strict=True)):
+        # A short piece fills the upper bits; the places below match anything.
+        masks[k] = (1 << (PIECE - length)) - 1
+        for bit, c in enumerate(codes[first[owner[k]] + start:][:length].tolist(), PIECE - length):
+            masks[k, c % LETTERS] |= np.uint64(1 << bit)
+    return Items(ids, plain_texts, codes, first, stretches, np.array(piece, int), np.array(starts, int),
+                 np.array(lengths, int), masks)
+
+
+def least_edits(masks: np.ndarray, piece: np.ndarray, length: np.ndarray, letters: np.ndarray, start: np.ndarray,
+                steps: int) -> np.ndarray:
+    """Edit distance of each piece to the closest stretch of the ``steps`` characters from its ``start`` on.
+
+    The columns of ``closest``, for many pieces at once.
+    """
+    up = ~np.uint64(0) << (PIECE - length).astype(np.uint64)
+    down = np.zeros(len(piece), np.uint64)
+    score = length.astype(np.int64)
+    best, row, masks, one = score.copy(), piece * LETTERS, masks.ravel(), np.uint64(1)
+    for step in range(steps):
+        same = masks[row + letters[start + step]]
+        diagonal = (((same & up) + up) ^ up) | same | down
+        right, left = down | ~(diagonal | up), up & diagonal
+        score += (left.view(np.int64) >> 63) - (right.view(np.int64) >> 63)
+        right, left = right << one, left << one
+        up, down = left | ~(diagonal | right), right & diagonal
+        np.minimum(best, score, out=best)
+    return best
 
 
-def indexed(ids: list[int], texts: list[str]) -> Items:
-    """Embed a window at the rarer half of each item's word pairs; longer pairs are taken as rarer."""
-    found = plain(texts)
-    item = np.searchsorted(found.ends, found.starts, side="right")
-    first = np.concatenate(([0], found.ends[:-1]))
-    chosen = []
-    for k in range(len(texts)):
-        words = np.flatnonzero(item == k)
-        if len(words) < LEAST_WORDS:
-            continue
-        # The last window still has half a walk of the item ahead of it, if the item is that long.
-        room = found.ends[k] - found.starts[words] >= min(STEPS // 2, (found.ends[k] - first[k]) // 2)
-        words = words[:-1][room[:-1]]
-        length = found.starts[np.minimum(words + 2, len(found.starts) - 1)] - found.starts[words]
-        chosen.append(words[np.argsort(-length, kind="stable")[:max(6, len(words) // 2)]])
-    chosen = np.concatenate(chosen) if chosen else np.zeros(0, int)
-    keys = walk_keys(found.codes, found.starts[chosen]).ravel()
-    order = np.argsort(keys, kind="stable")
-    row = np.tile(np.arange(len(chosen)), REPETITIONS)[order]
-    plain_texts = ["".join(map(chr, found.codes[a:b])).strip() for a, b in zip(first, found.ends, strict=True)]
-    return Items(ids, plain_texts, np.unique(found.pairs[chosen]), keys[order], item[chosen][row],
-                 (found.starts[chosen] - first[item[chosen]])[row])
+def similar_places(found: Plain, items: Items, most_edits: float) -> set[tuple[int, int]]:
+    """(item number, start) wherever the text around a common stretch is like the item's; starts are about right."""
+    hashed, near = RollingHash(found.codes), set()
+    slack = int(np.ceil(MORE_EDITS * PIECE)) + int(most_edits * STEP)
+    steps = PIECE + 2 * slack
+    letters = np.concatenate((np.full(steps, 32), found.codes % LETTERS, np.full(2 * steps, 32))).astype(np.int64)
+    for n, known in items.stretches.items():
+        hashes = stretch_hashes(hashed, n)
+        at = np.flatnonzero(known.seen[hashes >> np.uint64(64 - SEEN_BITS)])
+        left = np.searchsorted(known.hashes, hashes[at])
+        count = np.searchsorted(known.hashes, hashes[at], side="right") - left
+        at, left, count = at[count > 0], left[count > 0], count[count > 0]
+        ends = np.cumsum(count)
+        for low in range(0, int(ends[-1]) if len(ends) else 0, 1 << 13):
+            pair = np.arange(low, min(low + (1 << 13), ends[-1]))
+            hit = np.searchsorted(ends, pair, side="right")
+            text, place = at[hit], known.place[left[hit] + pair - (ends[hit] - count[hit])]
+            item = np.searchsorted(items.first, place, side="right") - 1
+            offset = place - items.first[item]
+            # A stretch that goes on to the left has been met one character earlier.
+            new = (offset == 0) | (text == 0) | (items.codes[place - 1] != found.codes[text - 1])
+            text, item, offset = text[new], item[new], offset[new]
+            pieces = np.append(items.piece, len(items.piece_start))
+            piece = np.clip(items.piece[item] + (offset + n // 2 - PIECE // 2 + STEP // 2) // STEP, items.piece[item],
+                            pieces[item + 1] - 1)
+            length = items.piece_length[piece]
+            start = np.maximum(text - (offset - items.piece_start[piece]) - slack, -steps) + steps
+            edits = least_edits(items.masks, piece, length, letters, start, steps)
+            like = edits <= np.ceil((most_edits + MORE_EDITS) * length)
+            near.update(zip(item[like].tolist(), (text - offset)[like].tolist(), strict=True))
+    return near
 
 
 def leaks(texts: list[str], items: Items, most_edits: float) -> list[tuple[int, int, int, int, int]]:
     """(text number, item number, start, end, edits) of every item found in the texts."""
     found = plain(texts)
-    if not len(items.keys) or not len(found.starts):
-        return []
-    place = np.minimum(np.searchsorted(items.pairs, found.pairs), len(items.pairs) - 1)
-    starts = found.starts[items.pairs[place] == found.pairs]
-    near = set()
-    for low in range(0, len(starts), 50_000):
-        some = starts[low:low + 50_000]
-        for keys in walk_keys(found.codes, some):
-            left = np.searchsorted(items.keys, keys)
-            hit = np.flatnonzero(items.keys[np.minimum(left, len(items.keys) - 1)] == keys)
-            right = np.searchsorted(items.keys, keys[hit], side="right")
-            for window, a, b in zip(some[hit].tolist(), left[hit].tolist(), right.tolist(), strict=True):
-                near.update((int(items.item[k]), window - int(items.offset[k])) for k in range(a, b))
+    near = similar_places(found, items, most_edits)
     out, done = [], {}
     for item, start in sorted(near):
         wanted = items.texts[item]
@@ -186,7 +262,7 @@ def _find(batches: Iterator[pa.RecordBatch], items: Items, most_edits: float) ->
                 ["doc_id", "item_id", "start", "end", "edits"])
 
 
-def item_blocks(benchmark: DataFrame) -> list[Items]:
+def item_blocks(benchmark: DataFrame, most_edits: float) -> list[Items]:
     """The benchmark's items in blocks of bounded size, each small enough to send to every task."""
     rows = benchmark.select("item_id", "text").where("text is not null").distinct()
     parts = -(-rows.count() // (ITEMS_PER_BLOCK // 2))
@@ -195,7 +271,7 @@ def item_blocks(benchmark: DataFrame) -> list[Items]:
         block = collect_bounded(rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part),
                                 ITEMS_PER_BLOCK, "a block of benchmark items")
         block.sort(key=lambda r: (r["item_id"] is None, r["item_id"], r["text"]))
-        blocks.append(indexed([r["item_id"] for r in block], [r["text"] for r in block]))
+        blocks.append(indexed([r["item_id"] for r in block], [r["text"] for r in block], most_edits))
     return blocks
 
 
@@ -204,14 +280,14 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, most_edits: floa
 
     ``edits`` is at most ``most_edits`` of the item's characters, white space
     and case apart; ``start`` and ``end`` are character offsets in the
-    document. Null texts hold nothing, items with fewer than three words
-    aren't looked for, and repeated documents give repeated rows.
+    document. Null texts hold nothing, and repeated documents give repeated
+    rows. Items too short for ``long_enough`` aren't looked for.
     """
     small_batches(documents.sparkSession)
     docs = documents.select("doc_id", "text")
     schema = "doc_id long, item_id long, start long, end long, edits long"
     found = [docs.mapInArrow(partial(_find, items=items, most_edits=most_edits), schema)
-             for items in item_blocks(benchmark)]
+             for items in item_blocks(benchmark, most_edits)]
     return reduce(DataFrame.unionByName, found) if found else documents.sparkSession.createDataFrame([], schema)
 
 
@@ -227,6 +303,6 @@ def _clean(batches: Iterator[pa.RecordBatch], items: Items, most_edits: float) -
 def without_leaks(documents: DataFrame, benchmark: DataFrame, most_edits: float = MOST_EDITS) -> DataFrame:
     """The rows of ``documents`` that hold no benchmark item, with all their columns."""
     small_batches(documents.sparkSession)
-    for items in item_blocks(benchmark):
+    for items in item_blocks(benchmark, most_edits):
         documents = documents.mapInArrow(partial(_clean, items=items, most_edits=most_edits), documents.schema)
     return documents

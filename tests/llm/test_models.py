@@ -131,3 +131,33 @@ def test_leaks_are_found_with_edits_case_and_line_breaks(spark):
     assert docs[0][exact["start"]:exact["end"]].lower().split() == items[0].split()
     kept = decontamination.without_leaks(documents(spark, [*docs, *noise, None]), benchmark)
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(20, 41))
+
+
+def edited(text, places):
+    """The text with other characters, more or fewer of them, at some places; made up for the tests."""
+    letters = list(text)
+    for n, k in enumerate(places):
+        letters[k] = ("#", "", letters[k] + "#")[n % 3]
+    return "".join(letters)
+
+
+def test_leaks_are_found_with_nearly_the_most_edits_and_without_spaces(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(400)]
+    spaced = [" ".join(rng.choices(words, k=rng.randint(8, 60))) for _ in range(60)]
+    unspaced = ["".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(rng.randint(10, 80))) for _ in range(60)]
+    items = spaced + unspaced
+    noise = " ".join(rng.choices(words, k=40))
+    docs = [f"{noise} {edited(x, rng.sample(range(len(x)), int(0.18 * len(x))))} {noise}" for x in items]
+    benchmark = spark.createDataFrame([*enumerate(items), (900, "photosynthesis")], "item_id long, text string")
+    found = decontamination.benchmark_leaks(documents(spark, [*docs, noise, "photosynthesis"]), benchmark).collect()
+    pairs = {(r["doc_id"], r["item_id"]) for r in found}
+    assert all(a == b for a, b in pairs)
+    assert len(pairs) >= decontamination.RECALL * len(items)
+
+
+def test_a_changed_letter_in_every_second_word_hides_no_leak(spark):
+    item = prose(ENGLISH, 70, 40)
+    text = " ".join("#" + w[1:] if k % 2 else w for k, w in enumerate(item.split()))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert decontamination.without_leaks(documents(spark, [text, prose(SPANISH, 3)]), benchmark).count() == 1
