@@ -2,9 +2,10 @@
 
 The patterns find assignments, access keys and long hexadecimal strings. Every
 other long run with a digit is a candidate that a small convolutional network
-judges together with the characters around it. Findings of the patterns and
-made-up ones of further forms train it; its threshold is the highest that
-still recalls nearly all held-back findings.
+judges together with the characters around it, window by window; the highest
+probability counts. Findings of the patterns and made-up ones of further forms
+train it; its threshold is the highest that still recalls nearly all held-back
+findings.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,14 @@ KINDS = ("assign", "access", "hex", "model")
 LEAST_LENGTH = 16  # of a candidate for the network
 
 BEFORE, WINDOW = 24, 72  # characters ahead of a candidate, and in all
+STRIDE = 24  # from one window of a candidate to the next, so that one of them holds any 48 characters
+WINDOWS_AT_ONCE = 20_000
 SYMBOLS = 97  # printable ASCII, anything else, and nothing
 FILTERS, WIDTH = 24, 5
 SAMPLE_DOCUMENTS = 4_000  # documents whose candidates train the network, in expectation
+LEARNED_WINDOWS = 8  # of one candidate, for training alone
 MADE_UP = 1_500
+VISIBLE = 16  # a window is an example of a secret if it shows so many of its characters
 RECALL = 0.995
 LEAST_PROBABILITY = 0.97
 SEED = 7
@@ -65,6 +71,13 @@ def windows(texts: list[str], spans: list[tuple[int, int, int]]) -> np.ndarray:
     return out
 
 
+def sliding(spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, tuple[int, int, int]]]:
+    """(number of the span, place of a window) for windows that together show the whole of every span."""
+    for row, (k, start, end) in enumerate(spans):
+        for at in range(start, max(start, end - WINDOW + BEFORE) + STRIDE, STRIDE):
+            yield row, (k, at, end)
+
+
 @dataclass
 class SecretModel:
     """One convolution over the characters, its highest values, and two dense layers' worth of weights."""
@@ -75,6 +88,8 @@ class SecretModel:
     bias: np.ndarray
     threshold: float = 1.1
     slope: float = 1.0
+    recall: float = 0.0  # of held-back findings
+    precision: float = 0.0  # among held-back findings and ordinary candidates
 
     def highest(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's highest response in a window, and where it is."""
@@ -91,34 +106,79 @@ class SecretModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * logits, -30, 30)))
 
 
-def made_up_findings(near: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
-    """Windows with invented secrets put in the place of ordinary candidates."""
+def highest_probabilities(texts: list[str], spans: list[tuple[int, int, int]], model: SecretModel) -> np.ndarray:
+    """The highest probability in any window of each span."""
+    out, places = np.zeros(len(spans)), sliding(spans)
+    while some := list(islice(places, WINDOWS_AT_ONCE)):
+        np.maximum.at(out, [row for row, _ in some], model.probabilities(windows(texts, [place for _, place in some])))
+    return out
+
+
+def made_up_name(rng: np.random.Generator) -> str:
+    """An invented path, file name, time or number such as ordinary text holds."""
+    def word() -> str:
+        return "".join(rng.choice(list("bcdfglmnprstv")) + rng.choice(list("aeiou")) for _ in range(rng.integers(1, 5)))
+
+    def number(most: int) -> str:
+        return str(rng.integers(0, 10 ** rng.integers(1, most)))
+
+    kind = rng.integers(5)
+    if kind == 0:
+        return "".join(rng.choice(list("0123456789"), rng.integers(LEAST_LENGTH, 24)))
+    if kind == 1:
+        return f"{rng.integers(1990, 2040)}-{rng.integers(10, 13)}-{rng.integers(10, 29)}T{rng.integers(10, 24)}.{rng.integers(10, 60)}.{number(4)}"
+    parts = [word() if rng.random() < 0.7 else number(9) if rng.random() < 0.7 else word().upper()
+             for _ in range(rng.integers(3, 16))]
+    between = "/" if kind < 4 else "-"
+    return "".join(part + (between if rng.random() < 0.8 else rng.choice(list("._-="))) for part in parts) + number(6)
+
+
+def made_up_secret(rng: np.random.Generator) -> str:
     alphabets = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", "0123456789ABCDEF",
                  string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits)
     heads = ("", "", "ghp_", "sk_live_", "xoxb-", "eyJ", "AIza", "pk-")
-    out = near[rng.integers(0, len(near), n)].copy() if len(near) else np.full((n, WINDOW), SYMBOLS - 1)
-    for row in out:
-        letters = alphabets[rng.integers(len(alphabets))]
-        secret = heads[rng.integers(len(heads))] + "".join(rng.choice(list(letters), rng.integers(20, 49)))
-        codes = np.frombuffer(secret.encode(), np.uint8)[:WINDOW - BEFORE].astype(int) - 32
-        row[BEFORE:BEFORE + len(codes)] = codes
-        row[BEFORE + len(codes):BEFORE + len(codes) + 1] = 0
-    return out
+    letters = alphabets[rng.integers(len(alphabets))]
+    return heads[rng.integers(len(heads))] + "".join(rng.choice(list(letters), rng.integers(20, 49)))
+
 
+def made_up(near: np.ndarray, n: int, secret: bool, rng: np.random.Generator) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Windows of invented candidates in the surroundings of ordinary ones, and which of them are examples.
 
-def train(findings: np.ndarray, ordinary: np.ndarray, rounds: int = 300) -> SecretModel:
-    """Fit the network to windows of secrets and of ordinary candidates."""
+    Half the secrets stand at the end of a path or of another name.
+    """
+    found, shown = [], []
+    for _ in range(n):
+        if len(near) and rng.random() < 0.5:
+            around = near[rng.integers(len(near))]
+            before, after = ("".join("é" if c == SYMBOLS - 2 else chr(c + 32) for c in part if c < SYMBOLS - 1)
+                             for part in (around[:BEFORE], around[BEFORE + LEAST_LENGTH:]))
+        else:  # a small table has few surroundings to learn from
+            letters = "".join(rng.choice(list(string.ascii_lowercase + "     .,éE"), WINDOW))
+            before = letters[:rng.integers(BEFORE + 1)] + rng.choice(["", " ", " https:", ": ", ' "', "("])
+            after = letters[BEFORE:]
+        name = made_up_name(rng) + rng.choice(list("/=")) if secret and rng.random() < 0.5 else ""
+        value = made_up_secret(rng) if secret else made_up_name(rng)
+        start, end = len(before) + len(name), len(before) + len(name) + len(value)
+        places = [place for _, place in sliding([(0, len(before), end)])]
+        found.append(windows([f"{before}{name}{value} {after}"], places))
+        shown.append(np.array([not secret or min(end, at + WINDOW - BEFORE) - max(start, at - BEFORE) >= VISIBLE
+                               for _, at, _ in places]))
+    return found, shown
+
+
+def train(findings: list[np.ndarray], ordinary: list[np.ndarray], rounds: int = 500) -> SecretModel:
+    """Fit the network to the windows of secrets and of ordinary candidates, one array for each."""
     rng = np.random.default_rng(SEED)
-    findings = np.concatenate((findings, made_up_findings(ordinary, MADE_UP, rng)))
-    # Ordinary numbers of every length, so that a small table also teaches them.
-    plain = made_up_findings(ordinary, MADE_UP // 2, rng)
-    plain[:, BEFORE:] = rng.integers(16, 26, (len(plain), WINDOW - BEFORE))
-    for row, n in zip(plain, rng.integers(LEAST_LENGTH, 24, len(plain)), strict=True):
-        row[BEFORE + n:] = 0
-    x = np.concatenate((findings, ordinary, plain))
-    y = np.concatenate((np.ones(len(findings)), np.zeros(len(ordinary) + len(plain))))
-    order = rng.permutation(len(x))
-    held, learned = order[:len(order) // 5], order[len(order) // 5:]
+    near = np.concatenate([w[:1] for w in ordinary]) if ordinary else np.zeros((0, WINDOW), int)
+    secrets, shown = made_up(near, MADE_UP, True, rng)
+    names, _ = made_up(near, MADE_UP, False, rng)
+    groups = [*findings, *secrets, *ordinary, *names]
+    truth = np.arange(len(groups)) < len(findings) + len(secrets)
+    usable = np.concatenate([np.ones(sum(map(len, findings)), bool), *shown, np.ones(sum(map(len, ordinary + names)), bool)])
+    x, owner = np.concatenate(groups), np.repeat(np.arange(len(groups)), [len(g) for g in groups])
+    y = truth[owner].astype(float)
+    held_back = rng.random(len(groups)) < 0.2
+    held, learned = (np.flatnonzero(usable & (held_back[owner] == part)) for part in (True, False))
     model = SecretModel(rng.normal(0, 0.1, (WIDTH, SYMBOLS, FILTERS)), np.zeros(FILTERS),
                         rng.normal(0, 0.3, FILTERS), np.zeros(1))
     parameters = [model.filters, model.shift, model.dense, model.bias]
@@ -143,8 +203,13 @@ def train(findings: np.ndarray, ordinary: np.ndarray, rounds: int = 300) -> Secr
         return -np.log(np.where(y[held] > 0, p, 1 - p) + 1e-9).mean()
 
     model.slope = min((0.25, 0.5, 1.0, 2.0), key=loss)
-    sure = np.sort(model.probabilities(x[held][y[held] > 0]))
-    model.threshold = max(LEAST_PROBABILITY, float(sure[int((1 - RECALL) * len(sure))])) if len(sure) else 1.1
+    highest = np.zeros(len(groups))
+    np.maximum.at(highest, owner, model.probabilities(x))
+    sure, other = np.sort(highest[held_back & truth]), highest[held_back & ~truth]
+    if len(sure):
+        model.threshold = max(LEAST_PROBABILITY, float(sure[int((1 - RECALL) * len(sure))]))
+        right, wrong = (sure >= model.threshold).sum(), (other >= model.threshold).sum()
+        model.recall, model.precision = right / len(sure), right / (right + wrong)
     return model
 
 
@@ -162,7 +227,8 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start, end in candidates(text, base):
                 spans.append((k, start, end))
                 labels.append(0)
-        near = windows(texts, spans).astype(np.uint8)
+        near = [windows(texts, [place for _, place in islice(sliding([span]), LEARNED_WINDOWS)]).astype(np.uint8)
+                for span in spans]
         yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in near], pa.binary()), pa.array(labels, pa.int32())],
                                          ["window", "label"])
 
@@ -174,16 +240,16 @@ def fit(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SecretModel:
     share = min(1.0, sample / max(1, rows.count()))
     drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
     found = drawn.mapInArrow(_labelled, "window binary, label int").distinct().orderBy("window").toArrow()
-    near = np.frombuffer(b"".join(found["window"].to_pylist()), np.uint8).reshape(-1, WINDOW).astype(int)
-    label = found["label"].to_numpy()
-    return train(near[label == 1], near[label == 0])
+    near = [np.frombuffer(w, np.uint8).reshape(-1, WINDOW).astype(int) for w in found["window"].to_pylist()]
+    label = found["label"].to_pylist()
+    return train(*([w for w, x in zip(near, label, strict=True) if x == wanted] for wanted in (1, 0)))
 
 
 def all_spans(texts: list[str], model: SecretModel) -> list[list[tuple[int, int, str]]]:
     """Each text's pattern spans and the network's, in order."""
     out = [pattern_spans(text) for text in texts]
     open_ = [(k, *span) for k, text in enumerate(texts) for span in candidates(text, out[k])]
-    for (k, start, end), p in zip(open_, model.probabilities(windows(texts, open_)), strict=True):
+    for (k, start, end), p in zip(open_, highest_probabilities(texts, open_, model), strict=True):
         if p >= model.threshold:
             out[k].append((start, end, "model"))
     return [sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]))) for spans in out]

@@ -97,6 +97,19 @@ def test_secret_patterns_and_masks(spark):
     assert clean[0]["score"] == "x"
 
 
+def test_secrets_at_the_end_of_a_path_are_found_and_ordinary_paths_are_not(spark):
+    model = secret_scan.fit(documents(spark, [prose(ENGLISH, k) + f" {4111111111111111 + k}" for k in range(40)]))
+    rng = random.Random(9)
+    keys = ["".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=24)) for _ in range(40)]
+    # Invented keys.
+    secret = [f"see https://hooks.slack.com/services/T00000000/B00000000/{key} now" for key in keys]
+    deep = [f"see https://files.example.com/{'archive/2024/reports/' * 5}{key} now" for key in keys]
+    plain = [f"see https://www.example.com/news/2024/05/17/articles/the-long-title-of-a-story-{k}/index now" for k in range(40)]
+    texts = [r["text"] for r in secret_scan.masked(documents(spark, secret + deep + plain), model).orderBy("doc_id").collect()]
+    assert sum(key in text for key, text in zip(keys * 2, texts, strict=False)) <= 2
+    assert sum("[secret]" in text for text in texts[80:]) <= 2
+
+
 def test_closest_stretch_equals_the_table_of_distances():
     def slow(item, text):
         row = [0] * (len(text) + 1)
