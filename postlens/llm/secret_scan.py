@@ -42,7 +42,6 @@ LEARNED_WINDOWS = 8  # of one candidate, for training alone
 MADE_UP = 1_500
 VISIBLE = 16  # a window is an example of a secret if it shows so many of its characters
 RECALL = 0.995
-LEAST_PROBABILITY = 0.97
 SEED = 7
 
 
@@ -207,7 +206,7 @@ def train(findings: list[np.ndarray], ordinary: list[np.ndarray], rounds: int =
     np.maximum.at(highest, owner, model.probabilities(x))
     sure, other = np.sort(highest[held_back & truth]), highest[held_back & ~truth]
     if len(sure):
-        model.threshold = max(LEAST_PROBABILITY, float(sure[int((1 - RECALL) * len(sure))]))
+        model.threshold = float(sure[int((1 - RECALL) * len(sure))])
         right, wrong = (sure >= model.threshold).sum(), (other >= model.threshold).sum()
         model.recall, model.precision = right / len(sure), right / (right + wrong)
     return model

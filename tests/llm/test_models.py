@@ -108,6 +108,7 @@ def test_secrets_at_the_end_of_a_path_are_found_and_ordinary_paths_are_not(spark
     texts = [r["text"] for r in secret_scan.masked(documents(spark, secret + deep + plain), model).orderBy("doc_id").collect()]
     assert sum(key in text for key, text in zip(keys * 2, texts, strict=False)) <= 2
     assert sum("[secret]" in text for text in texts[80:]) <= 2
+    assert model.recall >= secret_scan.RECALL
 
 
 def test_closest_stretch_equals_the_table_of_distances():
