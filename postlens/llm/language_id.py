@@ -217,6 +217,8 @@ def calibrate(models: LanguageModels, languages: list[str], entropies: np.ndarra
     truth = np.array([column[languages[k]] for k in known], int)
     own = entropies[known, truth] if len(known) else np.zeros(0)
     models.mean, models.deviation = np.full(len(column), np.inf), np.ones(len(column))
+    if len(own) > 1:  # for languages with too few texts of their own
+        models.mean[:], models.deviation[:] = own.mean(), max(float(own.std()), 0.05)
     for k in range(len(column)):
         mine = own[truth == k]
         if len(mine) > 1:

@@ -41,6 +41,19 @@ def test_languages_of_unseen_texts_and_of_texts_without_letters(spark):
     assert language_id.recognised(docs, models).columns == docs.columns
 
 
+@pytest.mark.parametrize("rare", [1, 2])
+def test_a_language_with_few_texts_does_not_accept_text_unlike_any(spark, rare):
+    german = "der schnelle hund und ein fauler fuchs gingen mit ihren freunden über jenen hügel als es stark regnete".split()
+    rows = [(prose(w, k), lang) for k in range(60) for w, lang in ((ENGLISH, "en"), (SPANISH, "es"))]
+    rows += [(prose(german, k), "de") for k in range(rare)]
+    models = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert "de" in models.languages
+    junk = ["жщъ ыэю " * 20, "xqzv kjwq zzxv qqkj " * 10]  # made up
+    docs = documents(spark, [prose(ENGLISH, 99), prose(SPANISH, 98), prose(german, 97), *junk])
+    got = language_id.identified(docs, models).orderBy("doc_id").collect()
+    assert [r["accepted"] for r in got] == [True, True, True, False, False]
+
+
 def test_character_probabilities_add_up_to_one():
     codes, _ = language_id.letter_codes([prose(ENGLISH, 1, 400)])
     packed, n = np.unique(language_id.grams(codes), return_counts=True)
