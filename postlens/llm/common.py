@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -103,14 +104,23 @@ def tokenizer_folder(folder: str | None) -> str:
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# The vocabulary's only special token, and its id.
+END_OF_TEXT = {"<|endoftext|>": 50256}
+
+
 def byte_pair_encoder(folder: str):
-    """The byte-level vocabulary of ``byte_bpe_50k`` as a fast encoder of ordinary text."""
+    """The byte-level vocabulary of ``byte_bpe_50k`` as a fast function from text to token ids.
+
+    Text that spells the special token is that token, as in the vocabulary's
+    own tokenizer.
+    """
     import base64
 
     import tiktoken
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+    return partial(encoding.encode, allowed_special="all")
 
 
 def ranked(rows: DataFrame, group: str, order: list[str], into: str, chunks: int = 1024) -> DataFrame:

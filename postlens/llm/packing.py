@@ -25,11 +25,11 @@ SEQUENCE_TOKENS = 2048
 
 
 def _cut(batches: Iterator[pa.RecordBatch], folder: str, limit: int) -> Iterator[pa.RecordBatch]:
-    encoder = byte_pair_encoder(folder)
+    encode = byte_pair_encoder(folder)
     for batch in batches:
         rows = []
         for row, text in enumerate(batch["text"].to_pylist()):
-            ids = array("I", encoder.encode_ordinary(text or ""))
+            ids = array("I", encode(text or ""))
             ids.append(0)
             data, n = memoryview(ids.tobytes()), len(ids)
             for piece, end in enumerate(range(n % limit or limit, n + 1, limit)):

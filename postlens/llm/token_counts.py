@@ -110,11 +110,11 @@ class SegmentTree:
 
 
 def _count(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    encoder = byte_pair_encoder(folder)
+    encode = byte_pair_encoder(folder)
     for batch in batches:
         rows = []
         for text, edits in zip(batch["text"].to_pylist(), batch["edits"].to_pylist(), strict=True):
-            tree = SegmentTree(text or "", lambda s: len(encoder.encode_ordinary(s)))
+            tree = SegmentTree(text or "", lambda s: len(encode(s)))
             before = tree.total
             for e in edits or []:
                 if e is not None:

@@ -97,11 +97,10 @@ def test_vector_links_equal_all_cosines(spark):
 
 def test_pieces_have_the_tokenizers_ids_and_fill_sequences(spark):
     rng = random.Random(2)
-    texts = [" ".join(rng.choices(WORDS, k=rng.randint(0, 900))) for _ in range(80)] + [None, "", "é\n\n x  y ", "<|endoftext|>"]
+    texts = [" ".join(rng.choices(WORDS, k=rng.randint(0, 900))) for _ in range(80)] + [None, "", "é\n\n x  y ", "<|endoftext|>", "a <|endoftext|> b<|endoftext|>\nc"]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
     rows = packing.packed(packing.token_pieces(docs)).collect()
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_folder(None), "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     sequences = {}
     for k, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -161,11 +160,11 @@ def test_ranks_are_gapless_in_a_group_that_holds_nearly_all_rows(spark):
 
 
 def test_counts_after_edits_equal_those_of_the_whole_text():
-    encoder = byte_pair_encoder(tokenizer_folder(None))
+    encode = byte_pair_encoder(tokenizer_folder(None))
     rng = random.Random(6)
     for round_ in range(60):
-        text = "".join(rng.choices(["word", " ", "  ", "\n", "'s", "é", "12", ",", " the", " of"], k=rng.randint(0, 2000)))
-        tree = token_counts.SegmentTree(text, lambda s: len(encoder.encode_ordinary(s)))
+        text = "".join(rng.choices(["word", " ", "  ", "\n", "'s", "é", "12", ",", " the", " of", "<|endoftext|>"], k=rng.randint(0, 2000)))
+        tree = token_counts.SegmentTree(text, lambda s: len(encode(s)))
         for _ in range(12):
             start = rng.randint(0, len(text) + 5)
             end = start + rng.choice([0, 1, 5, 300])
@@ -174,7 +173,7 @@ def test_counts_after_edits_equal_those_of_the_whole_text():
             low = min(start, len(text))
             text = text[:low] + new + text[max(low, min(end, len(text))):]
             assert "".join(tree.leaves) == text
-            assert tree.total == len(encoder.encode_ordinary(text))
+            assert tree.total == len(encode(text))
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body class="page">
