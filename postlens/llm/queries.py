@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import (decontamination, language_id, near_duplicates, packing, page_text, secret_scan, sharding,
-                          toxicity, vector_links)
+from postlens.llm import (centroid_clusters, decontamination, language_id, near_duplicates, packing, page_text,
+                          repeated_passages, secret_scan, sharding, toxicity, vector_links)
 from postlens.llm.common import held_out
 from postlens.session import scratch_path
 from postlens.sources.tables import Tables
@@ -82,3 +82,14 @@ def document_benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Every place where a document holds a benchmark passage."""
     tables = Tables(spark, base)
     return decontamination.benchmark_leaks(tables.documents, tables.benchmark)
+
+
+def clustered_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of every 64-component embedding after five moves of 40 centroids."""
+    return centroid_clusters.clustered(Tables(spark, base).embeddings)
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one holds."""
+    cut = repeated_passages.without_repeated_passages(Tables(spark, base).documents)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
