@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from postlens.llm.common import RollingHash, code_points, mixed, runs, text_bloc
 from postlens.session import checkpointed, scratch_path
 
 WINDOW = 50
-RUNS = 32  # word runs in a window that compete for its anchor; a power of two
+RUNS = 40  # word runs in a window that compete for its anchor
 
 
 class Words:
@@ -70,6 +71,20 @@ class Words:
         return text[first], first, count, low[first]
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, to be shuffled at less than half their size."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        packed = [pack((text or "").encode()) for text in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(packed, pa.binary())],
+                                         ["doc_id", "text_hash", "packed"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> list[str]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [unpack(packed).decode() for packed in batch["packed"].to_pylist()]
+
+
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
@@ -89,7 +104,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The single windows of the stretches listed for each text."""
     for batch in batches:
-        for at, texts in text_blocks(batch["text"].to_pylist()):
+        for at, texts in text_blocks(_unpacked(batch)):
             words = Words(texts, window)
             listed = batch["stretches"].slice(at, len(texts))
             part = listed.flatten()
@@ -108,7 +123,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Each text without the words that its repeated windows cover."""
     for batch in batches:
-        for at, texts in text_blocks(batch["text"].to_pylist()):
+        for at, texts in text_blocks(_unpacked(batch)):
             words = Words(texts, window)
             found = batch["repeated"].slice(at, len(texts)).to_pylist()
             removed, kept = [], []
@@ -129,6 +144,15 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
                  pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, text``: the hash tells texts of a repeated id apart."""
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+
+
+def _packed_texts(documents: DataFrame) -> DataFrame:
+    return _texts(documents).mapInArrow(_packed, "doc_id long, text_hash long, packed binary")
+
+
 def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id, text_hash, at, n, places``: windows that also start in a document with a smaller ``doc_id``.
 
@@ -136,24 +160,24 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     not null, only those so many words further on.
     """
     spark = documents.sparkSession
-    docs = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where("doc_id is not null")
+    docs = documents.where("doc_id is not null")
     folder = scratch_path(spark, "stretches")
-    docs.mapInArrow(partial(_stretches, window=window),
-                    "doc_id long, text_hash long, at int, n int, anchor long, words long").write.parquet(folder)
+    _texts(docs).mapInArrow(partial(_stretches, window=window),
+                            "doc_id long, text_hash long, at int, n int, anchor long, words long").write.parquet(folder)
     stretches = spark.read.parquet(folder)
     # Most anchors occur in one document alone; what follows reads only the others.
     anchors = stretches.groupBy("anchor").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("words") != F.max("words")).alias("mixed"))
-    shared = checkpointed(stretches.join(anchors.where("low < high").select("anchor", "mixed"), "anchor"))
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = checkpointed(stretches.join(anchors.select("anchor"), "anchor"))
     same = ["anchor", "words"]
     kinds = checkpointed(shared.groupBy(*same).agg(
-        F.min(F.struct("doc_id", "text_hash", "at", "n")).alias("first"), F.max("doc_id").alias("last"),
-        F.max("mixed").alias("mixed")))
+        F.min(F.struct("doc_id", "text_hash", "at", "n")).alias("first"), F.max("doc_id").alias("last")))
+    mixed_ = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
 
     # One copy of each stretch whose anchor leads others too, by the document that holds it.
-    open_ = kinds.where("mixed").select("first.doc_id", "first.text_hash", F.struct("first.at", "first.n", *same).alias("s")) \
+    open_ = kinds.join(mixed_, "anchor").select("first.doc_id", "first.text_hash", F.struct("first.at", "first.n", *same).alias("s")) \
         .groupBy("doc_id", "text_hash").agg(F.collect_list("s").alias("stretches"))
-    singles = checkpointed(docs.join(open_, ["doc_id", "text_hash"]).select("doc_id", "text", "stretches").mapInArrow(
+    singles = checkpointed(_packed_texts(docs).join(open_, ["doc_id", "text_hash"]).select("doc_id", "packed", "stretches").mapInArrow(
         partial(_windows, window=window), "anchor long, words long, first_id long, place int, window long"))
     earliest = singles.groupBy("anchor", "window").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")) \
         .where("low < high").select("anchor", "window", "low")
@@ -180,6 +204,5 @@ def without_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Dat
     """
     found = repeated_windows(documents, window).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("at", "n", "places")).alias("repeated"))
-    docs = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return docs.join(found, ["doc_id", "text_hash"], "left").select("doc_id", "text", "repeated").mapInArrow(
+    return _packed_texts(documents).join(found, ["doc_id", "text_hash"], "left").select("doc_id", "packed", "repeated").mapInArrow(
         partial(_cut, window=window), "doc_id long, n_words long, n_removed long, kept_text string")
