@@ -179,8 +179,9 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         .groupBy("doc_id", "text_hash").agg(F.collect_list("s").alias("stretches"))
     singles = checkpointed(_packed_texts(docs).join(open_, ["doc_id", "text_hash"]).select("doc_id", "packed", "stretches").mapInArrow(
         partial(_windows, window=window), "anchor long, words long, first_id long, place int, window long"))
-    earliest = singles.groupBy("anchor", "window").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")) \
-        .where("low < high").select("anchor", "window", "low")
+    # Written on its own, so that adaptive execution can split the join of a very common window.
+    earliest = singles.groupBy("anchor", "window").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"))
+    earliest = checkpointed(earliest.where("low < high").select("anchor", "window", "low"))
     known = singles.join(earliest, ["anchor", "window"]).where("low < first_id").groupBy(*same).agg(
         F.collect_set("place").alias("places"))
 

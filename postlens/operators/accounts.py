@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,7 @@ from postlens.functions.text import has_any_term, word_tokens
 from postlens.lexicon import Lexicon
 from postlens.operators.graph import weighted_pagerank
 from postlens.session import checkpointed
-from postlens.sources.versions import add_version, read_versions
+from postlens.sources.partitioned import read_partitioned, replace_partitions
 
 
 # --------------------------------------------------------------------------- influence
@@ -124,29 +124,38 @@ def profile_periods(stretches: DataFrame) -> DataFrame:
 PERIOD_SCHEMA = """user_id long, version int, followers_start long, followers_end long,
 profile struct<name: string, screenName: string, location: string, timeZone: string, description: string>,
 first struct<fetched_at: timestamp, page_id: long, id: long>,
-last struct<fetched_at: timestamp, page_id: long, id: long>, valid_to timestamp"""
+last struct<fetched_at: timestamp, page_id: long, id: long>, valid_to timestamp, ended_by long"""
+OPEN = 0  # the folder of periods that still go on
 
 
-def stored_periods(spark, store: str) -> DataFrame:
-    """The newest state of every period in the store."""
-    rows = read_versions(spark, store, StructType.fromDDL(PERIOD_SCHEMA))
-    columns = [c for c in rows.columns if c not in ("user_id", "version", "written")]
-    return rows.groupBy("user_id", "version").agg(F.max_by(F.struct(*columns), "written").alias("p")).select(
-        "user_id", "version", "p.*")
+def stored_periods(spark: SparkSession, store: str) -> DataFrame:
+    """All stored periods; ``ended_by`` tells the extension that ended one, 0 if it goes on."""
+    return read_partitioned(spark, store, StructType.fromDDL(PERIOD_SCHEMA), "ended_by")
 
 
 def extend_profile_history(posts: DataFrame, pages: DataFrame, store: str) -> None:
-    """Extend the stored history by newly landed posts, fetched after all that it holds.
+    """Extend the stored history by newly landed posts, fetched after all that it holds of their authors.
 
-    Only the last period of each author seen is read again; it goes on or ends.
+    Periods that go on lie in a folder of their own, one row per author. Only
+    that folder is read and replaced; periods that end now form a new folder and
+    are never read again. Posts that are older than an author's stored ones
+    could split an ended period, which no longer tells its single sightings, so
+    they raise ``ValueError`` and change nothing.
     """
-    new = profile_stretches(posts, pages)
-    last = stored_periods(posts.sparkSession, store).where("valid_to is null").drop("valid_to")
-    last = last.join(new.select("user_id"), "user_id", "left_semi")
-    add_version(profile_periods(last.unionByName(new.withColumn("version", F.lit(None).cast("int")))), store)
-
-
-def author_profile_history(spark, store: str) -> DataFrame:
+    new = checkpointed(profile_stretches(posts, pages))
+    newest = new.agg(F.max("last.fetched_at").alias("at")).select(F.unix_micros("at")).first()[0]
+    if newest is None:
+        return
+    going_on = stored_periods(posts.sparkSession, store).where(F.col("ended_by") == OPEN).drop("valid_to", "ended_by")
+    begun = new.groupBy("user_id").agg(F.min("first").alias("begun"))
+    if not going_on.join(begun, "user_id").where(F.col("begun") <= F.col("last")).isEmpty():
+        raise ValueError("posts fetched before some that the profile history holds; apply runs in the order of fetching")
+    periods = profile_periods(going_on.unionByName(new.withColumn("version", F.lit(None).cast("int"))))
+    ended_by = F.when(F.col("valid_to").isNull(), OPEN).otherwise(newest)
+    replace_partitions(checkpointed(periods.withColumn("ended_by", ended_by)), store, "ended_by")
+
+
+def author_profile_history(spark: SparkSession, store: str) -> DataFrame:
     """Each period in which a profile stayed the same, with the followers at its start and end."""
     return stored_periods(spark, store).select(
         "user_id", "version", F.col("first.fetched_at").alias("valid_from"), "valid_to",

@@ -34,10 +34,14 @@ FOLLOWER_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 def approx_follower_quantiles(current: DataFrame, quantiles: tuple[float, ...] = FOLLOWER_QUANTILES,
                               accuracy: int = 10_000) -> DataFrame:
-    """Approximate follower quantiles per language over each author's latest profile in it."""
+    """Approximate follower quantiles per language over each author's latest profile in it.
+
+    A language whose authors all have an unknown number of followers has its rows too, with nulls.
+    """
     order = F.struct(F.col("id"), F.col("page_id"))
     users = current.where(F.col("user.id").isNotNull()).groupBy("lang", F.col("user.id").alias("user_id")).agg(
         F.max_by(F.col("user.followersCount"), order).alias("followers"))
     qs = F.array(*[F.lit(q) for q in quantiles])
     per_lang = users.groupBy("lang").agg(F.percentile_approx("followers", qs, accuracy).alias("values"))
-    return per_lang.select("lang", F.inline(F.arrays_zip(qs.alias("q"), F.col("values").alias("followers"))))
+    return per_lang.select("lang", "values", F.posexplode(qs).alias("at", "q")).select(
+        "lang", "q", F.get("values", F.col("at")).alias("followers"))

@@ -125,16 +125,17 @@ def top_k_per_group(df: DataFrame, group: str, order: list[Column], limit: Colum
                     alias: str = "rank") -> DataFrame:
     """Per ``group``, the first ``limit`` rows under ``order`` with ranks 1..limit.
 
-    Two rounds keep hot groups parallel: first the top ``max_limit`` of each
+    Two rounds keep hot groups parallel: first the top ``limit`` of each
     (group, salt) sub-group, the salt hashing ``salt_on``; then the exact top
-    of the survivors, at most ``max_limit * salt_buckets`` rows per group.
-    ``limit`` may differ per group but never exceeds ``max_limit``.
+    of the survivors, at most ``limit * salt_buckets`` rows per group.
+    ``limit`` may differ per group but never exceeds ``max_limit``, a constant
+    by which Spark cuts groups before the shuffle.
     """
     limit_col = F.lit(limit) if isinstance(limit, int) else limit
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_on]), F.lit(salt_buckets))
     first = (df.withColumn("__salt", salt)
              .withColumn("__r1", F.row_number().over(Window.partitionBy(group, "__salt").orderBy(*order)))
-             .where(F.col("__r1") <= max_limit).drop("__r1", "__salt"))
+             .where((F.col("__r1") <= max_limit) & (F.col("__r1") <= limit_col)).drop("__r1", "__salt"))
     second = first.withColumn(alias, F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("bigint"))
     return second.where(F.col(alias) <= limit_col)
 

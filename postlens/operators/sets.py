@@ -10,7 +10,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from postlens.functions.text import space_tokens
 from postlens.operators.posts import exclude_retweets, latest_per_key
-from postlens.sources.versions import add_version, read_versions
+from postlens.session import checkpointed
+from postlens.sources.partitioned import read_partitioned, replace_partitions
 
 
 def union_distinct_posts(*selections: DataFrame) -> DataFrame:
@@ -47,19 +48,25 @@ def merge_archives(*runs: DataFrame, key: str = "id") -> DataFrame:
 IDS_PER_RANGE = 7 * 86_400_000 << 22
 
 
+def _with_range(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("id_range", LongType())])
+
+
 def stored_posts(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
-    """The stored current table: the newest finished write of every id range."""
-    rows = read_versions(spark, store, StructType([*schema.fields, StructField("id_range", LongType())]))
-    newest = rows.groupBy("id_range").agg(F.max("written").alias("written"))
-    return rows.join(newest, ["id_range", "written"], "left_semi").drop("written")
+    """The stored current table, one row per id; a filter on ``id_range`` reads only those folders."""
+    return read_partitioned(spark, store, _with_range(schema), "id_range")
 
 
 def upsert_run(run: DataFrame, store: str) -> None:
     """Apply a newly landed run (with ``fetched_at``) to the stored current table as an upsert by ``id``.
 
-    Only id ranges that the run touches are read and written anew.
+    The table is plain Parquet in folders by id range. Only ranges that the run
+    touches are read and replaced, so storage doesn't grow with repeated runs,
+    and runs may be applied late, again or in any order.
     """
     stored = stored_posts(run.sparkSession, store, run.schema)
     run = run.withColumn("id_range", F.floor(F.col("id") / F.lit(IDS_PER_RANGE)))
     touched = stored.join(run.select("id_range").distinct(), "id_range", "left_semi")
-    add_version(merge_archives(touched, run), store, by=("id_range",))
+    merged = checkpointed(merge_archives(touched, run))
+    # A range's rows may be most of the table: they are cut by id, not sent to one task.
+    replace_partitions(merged.repartitionByRange("id_range", "id"), store, "id_range")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postlens.lexicon import Lexicon
 from postlens.operators import reports as RP
 from postlens.operators.aggregates import count_by_nested_field, word_count
-from postlens.operators.archive import kept_posts, page_ledger, quota_per_search, search_rules
+from postlens.operators.archive import kept_posts, page_ledger, quota_per_search
 from postlens.operators.geo import join_towns_provinces
 from postlens.operators.posts import current_posts
 from postlens.plans.common import current_of, lexicon_of, open_tables
@@ -140,12 +140,11 @@ def collect_search_quota(posts: DataFrame, pages: DataFrame, searches: DataFrame
     and ``page``, and one ledger row per page (size, next cursor) under
     ``out/ledger``. Returns ``search_id, id, rank, page``.
     """
-    rules = search_rules(searches)
-    kept = quota_per_search(current_posts(posts, pages), rules)
+    kept = quota_per_search(current_posts(posts, pages), searches)
     # The kept posts are computed once and written as a table; the landed
     # files, the ledger and the result are read from it.
     spark = posts.sparkSession
-    kept_posts(posts, kept, rules).write.mode("overwrite").parquet(f"{out}/kept")
+    kept_posts(posts, kept, searches).write.mode("overwrite").parquet(f"{out}/kept")
     stored = spark.read.parquet(f"{out}/kept")
     append_posts_json(stored.repartition("search_id", "page"), f"{out}/posts", rows_per_file)
     page_ledger(stored).write.mode("append").parquet(f"{out}/ledger")

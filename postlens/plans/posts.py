@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postlens.operators import aggregates as agg
 from postlens.operators import posts as P
 from postlens.operators import ranking as R
-from postlens.operators.archive import batch_cursors, matching_searches, search_rules
+from postlens.operators.archive import batch_cursors, matching_searches
 from postlens.operators.sets import skeptic_or_denial_posts, stored_posts, upsert_run
 from postlens.plans.common import current_of, lexicon_of, newest_run_start, open_tables
 from postlens.session import scratch_path
@@ -138,8 +138,8 @@ def run_take_quota(spark: SparkSession, base: str, amount: int = 1000, page_size
 def run_search_posts(spark: SparkSession, base: str) -> DataFrame:
     """Posts selected by each configured search's terms: ``search_id, id, page_id``."""
     t = open_tables(spark, base)
-    rules = search_rules(t.searches)
-    return matching_searches(t.posts, rules, with_filters=False).select("search_id", "id", "page_id")
+    return matching_searches(t.posts.select("id", "page_id", "text"), t.searches, with_filters=False).select(
+        "search_id", "id", "page_id")
 
 
 def run_filter_date_range(spark: SparkSession, base: str, since: str | None = "2016-04-01",

@@ -26,11 +26,14 @@ def read_posts_json(spark: SparkSession, path: str, schema: StructType | None =
 def strict_json(column: str, schema: StructType) -> Column:
     """The JSON object in a string column, or null for anything but exactly one object.
 
-    The parser ignores what follows a value, so the text is read as an array,
-    whose end it does look for.
+    The parser ignores what follows a value. So the text is read inside an array
+    and inside an object, whose ends it does look for: text that closes one of
+    them early leaves the other open.
     """
-    one = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), ArrayType(schema))
-    return F.when((F.size(one) == 1) & F.col(column).rlike(r"^\s*\{"), F.get(one, F.lit(0)))
+    text = F.col(column)
+    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema))
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v struct<>")
+    return F.when((F.size(one) == 1) & held["v"].isNotNull() & text.rlike(r"^\s*\{"), F.get(one, F.lit(0)))
 
 
 def parse_json_column(df: DataFrame, column: str, schema: StructType = POST_SCHEMA,

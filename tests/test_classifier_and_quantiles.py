@@ -10,6 +10,7 @@ from postlens.operators.approx import FOLLOWER_QUANTILES, approx_follower_quanti
 from postlens.operators.classifier import holdout_accuracy, labelled_posts, predict_stance, train_stance_model
 from postlens.operators.posts import current_posts
 from postlens.sources.tables import Tables
+from tests.builders import post, posts_df
 
 
 def test_stance_model_beats_the_majority_label(spark, data_root):
@@ -65,3 +66,9 @@ def test_end_to_end_classification_scores_only_untagged_posts(spark, data_root):
     assert predicted.count() == untagged.count()
     assert predicted.select("id").exceptAll(untagged).count() == 0
     assert predicted.where("probability < 0 or probability > 1").count() == 0
+
+
+def test_languages_without_known_followers_keep_their_quantile_rows(spark):
+    posts = posts_df(spark, [post(1, lang="en", user={"id": 1, "followersCount": 5}), post(2, lang="fr", user={"id": 2})])
+    got = approx_follower_quantiles(posts, (0.5, 0.9)).orderBy("lang", "q").collect()
+    assert [tuple(r) for r in got] == [("en", 0.5, 5), ("en", 0.9, 5), ("fr", 0.5, None), ("fr", 0.9, None)]

@@ -1,11 +1,13 @@
 """Top-k, paging, global order and the archive merge."""
 
+import glob
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from postlens.operators import ranking as R
+from postlens.operators.archive import matching_searches
 from postlens.operators.sets import IDS_PER_RANGE, merge_archives, stored_posts, upsert_run
 from tests.builders import post, posts_df
 
@@ -101,17 +103,48 @@ def test_runs_applied_one_by_one_equal_one_merge(spark, data_root, tmp_folder):
     assert stored.exceptAll(once).count() == 0
 
 
-def test_an_upsert_leaves_other_id_ranges_as_they_were(spark, tmp_folder):
-    import glob
+def test_an_upsert_replaces_the_id_ranges_it_touches_and_no_others(spark, tmp_folder):
+    def files(id_range):
+        return set(glob.glob(f"{tmp_folder}/id_range={id_range}/*.parquet"))
+
     schema = "id long, page_id long, fetched_at timestamp, retweetCount long"
     far = 3 * IDS_PER_RANGE
     first = spark.createDataFrame([(1, 10, datetime(2016, 4, 1), 1), (far, 10, datetime(2016, 4, 1), 1)], schema)
+    newer = spark.createDataFrame([(far, 11, datetime(2016, 4, 2), 7)], schema)
     upsert_run(first, tmp_folder)
-    upsert_run(spark.createDataFrame([(far, 11, datetime(2016, 4, 2), 7)], schema), tmp_folder)
+    old, touched = files(0), files(3)
+    for run in (newer, newer, first.where(F.col("id") == far)):
+        upsert_run(run, tmp_folder)
     assert sorted((r.id, r.retweetCount) for r in stored_posts(spark, tmp_folder, first.schema).collect()) == [
         (1, 1), (far, 7)]
-    assert len(glob.glob(f"{tmp_folder}/rows/*/id_range=0")) == 1
-    assert len(glob.glob(f"{tmp_folder}/rows/*/id_range=3")) == 2
+    assert files(0) == old and len(old) == 1
+    assert len(files(3)) == 1 and files(3).isdisjoint(touched)
+
+
+def test_thousands_of_searches_match_as_each_one_alone(spark):
+    """Made-up posts and searches over a small vocabulary, some with no terms, bounds or language."""
+    rng = random.Random(9)
+    words = [f"w{k}" for k in range(60)]
+    rows = [(i, " ".join(rng.choices(words, k=rng.randint(0, 12))).title() or None, rng.choice(["en", "fr", None]),
+             f"Apr {rng.randint(1, 9)}, 2016 9:00:00 AM" if rng.random() < 0.9 else None) for i in range(40)]
+    searches = [(k, rng.choices(words, k=rng.randint(1, 3)) if k % 3 else rng.choice([[], None]),
+                 rng.sample(words, rng.randint(1, 2)) if k % 5 == 0 and k % 500 else [], rng.choice(["en", None, ""]),
+                 rng.choice([None, date(2016, 4, 3)]), rng.choice([None, date(2016, 4, 7)])) for k in range(5_000)]
+    posts = posts_df(spark, [post(i, created, text, lang=lang) for i, text, lang, created in rows])
+    table = spark.createDataFrame(searches, "search_id long, any_of array<string>, all_of array<string>, lang string, "
+                                            "since date, until date")
+
+    def selects(search, post_, filters):
+        _, any_of, all_of, lang, since, until = search
+        _, text, post_lang, created = post_
+        tokens = set((text or "").lower().split())
+        day = date(2016, 4, int(created[4])) if created else None
+        return (text is not None and (not any_of or tokens & set(any_of)) and tokens >= set(all_of)) and (not filters or (
+            (not lang or lang == post_lang) and (not since or (day and day >= since)) and (not until or (day and day < until))))
+
+    for filters in (True, False):
+        got = sorted((r.search_id, r.id) for r in matching_searches(posts, table, filters).collect())
+        assert got == sorted((s[0], p[0]) for s in searches for p in rows if selects(s, p, filters))
 
 
 def test_sort_by_key_range_partitions_hold_global_order(spark):

@@ -14,13 +14,14 @@ from tests.builders import gazetteer, post, posts_df
 
 
 def test_only_whole_json_objects_are_posts(spark, tmp_folder):
-    lines = ['{"id": 1}', '{"id": 2} trailing', "", '[{"id": 3}]', '{"id": 4},{"id": 5}', "{", '{"id": 6, "text": "a\\nb"}']
+    lines = ['{"id": 1}', '{"id": 2} trailing', "", '[{"id": 3}]', '{"id": 4},{"id": 5}', "{", '{"id": 6, "text": "a\\nb"}',
+             '{"id": 7}] x', '{"id": 8}} x', '{"id": 9}], "w": [1']
     path = os.path.join(tmp_folder, "lines")
     table = spark.createDataFrame([(k, x) for k, x in enumerate([*lines, None])], "n int, line string")
-    table.where("n < 7").coalesce(1).select("line").write.text(path)
-    assert [r.id for r in read_posts_json(spark, path).collect()] == [1, None, None, None, None, None, 6]
+    table.where("line is not null").coalesce(1).select("line").write.text(path)
+    assert [r.id for r in read_posts_json(spark, path).collect()] == [1, None, None, None, None, None, 6, None, None, None]
     parsed = parse_json_column(table, "line").orderBy("n").collect()
-    assert [r.post and r.post.id for r in parsed] == [1, None, None, None, None, None, 6, None]
+    assert [r.post and r.post.id for r in parsed] == [1, None, None, None, None, None, 6, None, None, None, None]
 
 
 def test_counts_of_tokens_with_line_break_characters_come_back(spark, tmp_folder):
