@@ -6,7 +6,6 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from postlens.functions.text import has_any_term, word_tokens
 from postlens.lexicon import Lexicon
@@ -130,7 +129,7 @@ OPEN = 0  # the folder of periods that still go on
 
 def stored_periods(spark: SparkSession, store: str) -> DataFrame:
     """All stored periods; ``ended_by`` tells the extension that ended one, 0 if it goes on."""
-    return read_partitioned(spark, store, StructType.fromDDL(PERIOD_SCHEMA), "ended_by")
+    return read_partitioned(spark, store, PERIOD_SCHEMA, "ended_by")
 
 
 def extend_profile_history(posts: DataFrame, pages: DataFrame, store: str) -> None:

@@ -37,15 +37,19 @@ def gazetteer_terms(joined: DataFrame) -> DataFrame:
     return joined.select(F.explode(F.array("abbr", "town", "province")).alias("term")).distinct()
 
 
-def term_substrings(terms: DataFrame) -> DataFrame:
-    """Every non-empty substring of every term: ``piece, term`` (distinct).
+INDEXED_CHARS = 3  # length of the character sequences under which terms are found
 
-    Turns "the term contains the word" into an equi-join on ``piece``, which
-    scales with the words instead of comparing every word with every term.
+
+def term_sequences(terms: DataFrame) -> DataFrame:
+    """``start, term``: every sequence of up to three characters in every term, once.
+
+    A word can only be part of a term that holds the word's first characters,
+    so "the term contains the word" becomes an equi-join and a check of its
+    matches. The index has at most three rows per character of a term.
     """
-    starts = terms.select("term", F.explode(F.sequence(F.lit(1), F.length("term"))).alias("i"))
-    pieces = starts.select("term", "i", F.explode(F.sequence(F.lit(1), F.length("term") - F.col("i") + 1)).alias("n"))
-    return pieces.select(F.substring("term", F.col("i"), F.col("n")).alias("piece"), "term").distinct()
+    at = terms.select("term", F.explode(F.sequence(F.lit(1), F.length("term"))).alias("i"))
+    return at.select(F.explode(F.array(*[F.substring("term", F.col("i"), F.lit(n + 1)) for n in range(INDEXED_CHARS)]))
+                     .alias("start"), "term").distinct()
 
 
 def location_words(posts: DataFrame) -> DataFrame:
@@ -62,8 +66,8 @@ def location_words(posts: DataFrame) -> DataFrame:
 
 def match_location_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
     """Pair each location word with every term containing it, case-sensitive: ``id, token, term``."""
-    return location_words(posts).join(term_substrings(terms).withColumnRenamed("piece", "token"), "token") \
-        .select("id", "token", "term")
+    words_ = location_words(posts).withColumn("start", F.substring("token", 1, INDEXED_CHARS))
+    return words_.join(term_sequences(terms), "start").where(F.col("term").contains(F.col("token"))).select("id", "token", "term")
 
 
 # --------------------------------------------------------------------------- strict resolution

@@ -23,16 +23,28 @@ def tagged_posts(posts: DataFrame) -> DataFrame:
 
 
 def pair_counts(tagged: DataFrame) -> DataFrame:
-    """``a, b, w`` for every ordered pair of tags sharing posts, self-pairs included.
+    """``a, b, w`` for every pair of tags ``a <= b`` sharing posts, self-pairs included.
 
     A self-pair's count is the tag's number of posts, so one aggregation gives
-    both the node sizes (``a = b``) and the weighted edges (``a != b``).
+    both the node sizes (``a = b``) and the weighted edges (``a < b``).
     """
     pairs = F.flatten(F.transform("tags", lambda a: F.transform(
-        "tags", lambda b: F.struct(a.alias("a"), b.alias("b")))))
+        F.filter("tags", lambda b: b >= a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
     return tagged.select(F.inline(pairs)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("w"))
 
 
+def both_ways(counts: DataFrame) -> DataFrame:
+    """``src, dst, w``: each counted pair of different tags in both directions."""
+    ends = F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+                   F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))
+    return counts.where(F.col("a") != F.col("b")).select(F.inline(ends), "w")
+
+
+def tag_sizes(counts: DataFrame) -> DataFrame:
+    """``name, size``: posts per tag."""
+    return counts.where(F.col("a") == F.col("b")).select(F.col("a").alias("name"), F.col("w").alias("size"))
+
+
 def hashtag_cooccurrence(posts: DataFrame, min_count: int = 1) -> DataFrame:
     """``name, size, imports``: posts per tag and the sorted tags sharing at least ``min_count`` posts.
 
@@ -40,23 +52,27 @@ def hashtag_cooccurrence(posts: DataFrame, min_count: int = 1) -> DataFrame:
     an empty list. A list holds one entry per partner tag, so its length is
     bounded by the tag vocabulary, not by the posts.
     """
-    counts = pair_counts(tagged_posts(posts))
-    sizes = counts.where(F.col("a") == F.col("b")).select(F.col("a").alias("name"), F.col("w").alias("size"))
-    partners = F.when((F.col("a") != F.col("b")) & (F.col("w") >= min_count), F.col("b"))
-    adjacency = counts.groupBy(F.col("a").alias("name")).agg(F.sort_array(F.collect_list(partners)).alias("imports"))
-    return sizes.join(adjacency, "name", "left").select(
+    counts = checkpointed(pair_counts(tagged_posts(posts)))
+    adjacency = both_ways(counts.where(F.col("w") >= min_count)).groupBy(F.col("src").alias("name")).agg(
+        F.sort_array(F.collect_list("dst")).alias("imports"))
+    return tag_sizes(counts).join(adjacency, "name", "left").select(
         "name", "size", F.coalesce("imports", F.array().cast("array<string>")).alias("imports"))
 
 
-def adjacency_to_edges(nodes: DataFrame, node: str | None = None) -> DataFrame:
-    """Expand adjacency lists to ``source, target, source_size, target_size`` edges."""
-    edges = nodes.select(F.col("name").alias("source"), F.col("size").alias("source_size"),
-                         F.explode("imports").alias("target"))
-    sizes = nodes.select(F.col("name").alias("target"), F.col("size").alias("target_size"))
-    out = edges.join(sizes, "target", "left").select("source", "target", "source_size", "target_size")
-    if node is not None:
-        out = out.where((F.col("source") == node) | (F.col("target") == node))
-    return out
+def hashtag_edges(posts: DataFrame, node: str | None = None, min_count: int = 1) -> DataFrame:
+    """``source, target, source_size, target_size``: the tag graph's edges in both directions.
+
+    They come from the pair counts; no adjacency list is built. With ``node``
+    only edges that begin or end there remain.
+    """
+    counts = checkpointed(pair_counts(tagged_posts(posts)))
+    sizes = tag_sizes(counts)
+    wanted = F.lit(True) if node is None else (F.col("a") == node) | (F.col("b") == node)
+    edges = both_ways(counts.where(wanted & (F.col("w") >= min_count))).select(
+        F.col("src").alias("source"), F.col("dst").alias("target"))
+    for end in ("source", "target"):
+        edges = edges.join(sizes.toDF(end, f"{end}_size"), end)
+    return edges.select("source", "target", "source_size", "target_size")
 
 
 class IterationStore:
@@ -215,6 +231,6 @@ def hashtag_rank(posts: DataFrame, damping: float = 0.85, tol: float = 1e-7) ->
     """``hashtag, score``: damped random-walk centrality in the weighted co-occurrence graph."""
     counts = checkpointed(pair_counts(tagged_posts(posts)))
     nodes = counts.where(F.col("a") == F.col("b")).select(F.col("a").alias("node"))
-    edges = counts.where(F.col("a") != F.col("b")).select(F.col("a").alias("src"), F.col("b").alias("dst"), "w")
+    edges = both_ways(counts)
     scores = weighted_pagerank(nodes, edges, damping=damping, tol=tol)
     return scores.select(F.col("node").alias("hashtag"), "score")

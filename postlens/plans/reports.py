@@ -91,8 +91,7 @@ def run_hashtag_cooccurrence(spark: SparkSession, base: str, min_count: int = 1)
 
 def run_adjacency_to_edges(spark: SparkSession, base: str, node: str | None = None) -> DataFrame:
     """Edges of the hashtag graph with both ends' sizes."""
-    nodes = GR.hashtag_cooccurrence(current_of(open_tables(spark, base)))
-    return GR.adjacency_to_edges(nodes, node)
+    return GR.hashtag_edges(current_of(open_tables(spark, base)), node)
 
 
 def run_hashtag_graph_components(spark: SparkSession, base: str) -> DataFrame:

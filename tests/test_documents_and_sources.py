@@ -170,3 +170,16 @@ def test_appended_posts_stay_within_rows_per_file(spark, tmp_folder):
     sizes = sorted(sum(1 for _ in open(f)) for f in glob.glob(os.path.join(out, "*.json")))
     assert sum(sizes) == 50 and max(sizes) <= 10
     assert read_posts_json(spark, out).count() == 50
+
+
+def test_a_collections_schema_grows_and_is_read_without_its_documents(spark, tmp_folder):
+    write_collection(spark.sql("select 1 as n, named_struct('a', 'x') as s, array(1) as l"), tmp_folder, "docs")
+    write_collection(spark.sql("select 0.5D as n, named_struct('b', 2L) as s, 'late' as t"), tmp_folder, "docs")
+    docs = read_collection(spark, tmp_folder, "docs")
+    assert docs.schema.simpleString() == "struct<n:double,s:struct<a:string,b:bigint>,l:array<int>,t:string>"
+    assert sorted((r.n, r.s.a, r.s.b, r.l, r.t) for r in docs.collect()) == [(0.5, None, 2, None, "late"), (1.0, "x", None, [1], None)]
+    write_collection(spark.sql("select 'only' as t"), tmp_folder, "docs", mode="overwrite")
+    assert [tuple(r) for r in read_collection(spark, tmp_folder, "docs").collect()] == [("only",)]
+    # A folder that something else wrote has its fields found by a scan.
+    spark.sql("select 3 as z").write.json(f"{tmp_folder}/foreign")
+    assert read_collection(spark, tmp_folder, "foreign").columns == ["z"]
