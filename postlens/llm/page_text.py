@@ -6,13 +6,14 @@ an article's short lines share a path with its long ones. The ratios are
 smoothed over paths with one parent and fused, and lowered below elements whose
 names speak of a menu, an advertisement or the like. The article or main
 element, or else the lowest element that holds nearly all text on paths above
-the threshold, is the content, and its blocks on such paths are the result.
+the threshold, is the content. All its text is the result, lists of links and
+short table cells too, but for what its own elements' names or tags exclude.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -74,7 +75,7 @@ UNNAMED = HEADINGS | MAIN | {"html", "body"}
 @dataclass
 class Element:
     tag: str
-    path: str
+    path: int
     parent: int
     aside: bool
     main: bool
@@ -94,9 +95,18 @@ def speaks_against(names: str, known: frozenset[str]) -> bool:
                for words in (set(re.findall("[a-z]+", name)) for name in names.split()))
 
 
+def without_open_tag(html: str) -> str:
+    """The page up to a tag that never ends, if it has one."""
+    last = html.rfind(">") + 1
+    tag = re.compile("<[a-zA-Z/]").search(html, last)
+    return html[:tag.start()] if tag and "<!--" not in html[last:tag.start()] else html
+
+
 def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The page's block elements and its texts in page order."""
-    elements = [Element("", "", -1, False, False, 0)]
+    elements = [Element("", 0, -1, False, False, 0)]
+    paths: dict[tuple[int, str], int] = {}  # number of each path by that of the path above and the last name
+    opened: Counter[str] = Counter()
     blocks: list[Block] = []
     stack, parts, linked, in_link, at = [0], [], 0, False, 0
 
@@ -114,6 +124,12 @@ def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
         parts.clear()
         linked = 0
 
+    def leave(k: int) -> None:
+        """Close the innermost elements, down to place ``k`` of the stack."""
+        opened.subtract(elements[e].tag for e in stack[k:])
+        del stack[k:]
+
+    html = without_open_tag(html)
     for match in MARKUP.finditer(html):
         add(html[at:match.start()])
         at = match.end()
@@ -126,26 +142,23 @@ def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
             continue
         close()
         if match["end"]:
-            for k in range(len(stack) - 1, 0, -1):
-                if elements[stack[k]].tag == tag:
-                    del stack[k:]
-                    break
+            if opened[tag]:
+                leave(next(k for k in range(len(stack) - 1, 0, -1) if elements[stack[k]].tag == tag))
             continue
         if tag == "hr":
             continue
         in_link = False
         above = elements[stack[-1]]
         if above.tag == "p" or above.tag in CLOSED_BY.get(tag, ()):
-            stack.pop()
+            leave(len(stack) - 1)
             above = elements[stack[-1]]
         found = " ".join(next(filter(None, m), "") for m in NAMES.findall(match["attrs"] or "")).lower()
         main = above.main or tag in MAIN or "main" in re.split(r"[^a-z]+", found)
         lowered = tag == "form" or not main and tag == "header" or tag not in UNNAMED and speaks_against(
             found, ASIDE_NAMES if main else ASIDE_NAMES | TOP_NAMES)
-        # A slash in a name would look like another element.
-        name = f"{tag}.{found.replace('/', ' ')}" if found else tag
-        elements.append(Element(tag, f"{above.path}/{name}", stack[-1], above.aside or tag in ASIDE_TAGS, main,
-                                above.lowered + lowered))
+        path = paths.setdefault((above.path, f"{tag}.{found}"), len(paths) + 1)
+        elements.append(Element(tag, path, stack[-1], above.aside or tag in ASIDE_TAGS, main, above.lowered + lowered))
+        opened[tag] += 1
         stack.append(len(elements) - 1)
     add(html[at:])
     close()
@@ -156,7 +169,7 @@ def main_text(html: str | None) -> str:
     """The page's article: its blocks in page order, separated by an empty line."""
     elements, blocks = page_blocks(html or "")
     blocks = [b for b in blocks if not elements[b.element].aside]
-    totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
+    totals: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
     for b in blocks:
         total = totals[elements[b.element].path]
         total[0] += 1
@@ -164,29 +177,33 @@ def main_text(html: str | None) -> str:
         total[2] += len(PUNCTUATION.findall(b.text)) if b.free else 0
     ratio = {path: (free + MARK * marks) / n if free else 0.0 for path, (n, free, marks) in totals.items()}
     lowered = {elements[b.element].path: elements[b.element].lowered for b in blocks}
-    beside: dict[tuple[str, int], list[float]] = defaultdict(list)
+    above = {elements[b.element].path: elements[max(0, elements[b.element].parent)].path for b in blocks}
+    beside: dict[tuple[int, int], list[float]] = defaultdict(list)
     for path, r in ratio.items():
-        beside[path.rpartition("/")[0], lowered[path]].append(r)
+        beside[above[path], lowered[path]].append(r)
+    near = {key: sum(ratios) / len(ratios) for key, ratios in beside.items()}
     # Names around all text lower nothing.
     around = min((lowered[path] for path, r in ratio.items() if r), default=0)
-    fused = {path: (r + sum(near := beside[path.rpartition("/")[0], lowered[path]]) / len(near)) / 2
-             * LOWERED ** (lowered[path] - around) if r else 0.0 for path, r in ratio.items()}
+    fused = {path: (r + near[above[path], lowered[path]]) / 2 * LOWERED ** (lowered[path] - around) if r else 0.0
+             for path, r in ratio.items()}
     least = THRESHOLD * max(fused.values(), default=0.0)
     content = [b for b in blocks if fused[elements[b.element].path] > 0 and fused[elements[b.element].path] >= least]
     if not content:
         return ""
     top = content_element(elements, content)
-
-    def inside(k: int) -> bool:
-        while k > top:
-            k = elements[k].parent
-        return k == top
-
-    # A heading is often one link, which leaves its path without a ratio.
-    paths = {elements[b.element].path for b in content}
-    return "\n\n".join(b.text for b in blocks if inside(b.element) and (
-        elements[b.element].path in paths
-        or elements[b.element].tag in HEADINGS and elements[b.element].lowered <= around))
+    around = max(around, elements[top].lowered)
+    # Whether an element is in the content, and whether a frame such as a div stands between.
+    inside, framed = [False] * len(elements), [False] * len(elements)
+    for k in range(top, len(elements)):
+        inside[k] = k == top or elements[k].parent >= 0 and inside[elements[k].parent]
+        framed[k] = k != top and inside[k] and (elements[k].tag in FRAMES or framed[elements[k].parent])
+    kept = [b for b in blocks if inside[b.element] and elements[b.element].lowered <= around]
+    if not elements[top].main:
+        # Without an article element, links before the text or in a frame after it belong to the page.
+        text = [k for k, b in enumerate(kept) if b.free or elements[b.element].tag in HEADINGS]
+        first, last = (text[0], text[-1]) if text else (0, 0)
+        kept = [b for k, b in enumerate(kept) if first <= k <= last or k > last and not framed[b.element]]
+    return "\n\n".join(b.text for b in kept)
 
 
 def content_element(elements: list[Element], content: list[Block]) -> int:
@@ -195,16 +212,15 @@ def content_element(elements: list[Element], content: list[Block]) -> int:
     An element with headings, paragraphs or other parts of an article directly
     below it isn't left for one of its children.
     """
-    size: dict[int, int] = defaultdict(int)
-    children: dict[int, set[int]] = defaultdict(set)
+    size = [0] * len(elements)
     for b in content:
-        k = b.element
-        while k >= 0:
-            size[k] += b.free
-            if elements[k].parent >= 0:
-                children[elements[k].parent].add(k)
-            k = elements[k].parent
-    mains = [k for k in size if elements[k].tag in MAIN and size[k] >= MAJORITY * size[0]]
+        size[b.element] += b.free
+    children: dict[int, list[int]] = defaultdict(list)
+    for k in range(len(elements) - 1, 0, -1):  # an element comes after the one around it
+        if size[k]:
+            size[elements[k].parent] += size[k]
+            children[elements[k].parent].append(k)
+    mains = [k for k, n in enumerate(size) if elements[k].tag in MAIN and n >= MAJORITY * size[0]]
     if mains:
         return min(mains)
     top = 0

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -218,6 +219,25 @@ def test_linked_title_inside_an_article_stays():
     assert page_text.main_text(page) == "Title\n\nSome text, and more."
 
 
+@pytest.mark.parametrize("page", ["<article>{}</article>", '<body><div class="menu"><a href="/">Home</a></div><div>{}</div></body>'])
+def test_everything_inside_the_article_stays(page):
+    """Made-up article with a list of links, a linked quotation and short cells beside long paragraphs."""
+    long = "Many words, one after the other, fill this part. " * 40
+    inner = (f'<h1>Title</h1><p>{long}</p><ul><li><a href="/1">First source</a></li><li><a href="/2">Second source</a></li></ul>'
+             f'<blockquote><a href="/q">A linked quotation</a></blockquote><table><tr><td>7</td><td>12</td></tr></table>'
+             f'<p>{long}</p><ul><li><a href="/3">Last source</a></li></ul><div class="share"><a href="/s">Share this</a></div>')
+    assert page_text.main_text(page.format(inner)).split("\n\n") == [
+        "Title", long.strip(), "First source", "Second source", "A linked quotation", "7", "12", long.strip(), "Last source"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "</p>", "<a '", "<!-- ", "<b x=\"1> ", "<p>a", "<div><p>x</p>", "<li><a href=/>b</a>"])
+def test_long_broken_pages_take_no_longer_per_character(part):
+    text = "<div>" * 2_000 + "<article><p>Some text, and more.</p></article>" + part * (1_000_000 // len(part))
+    start = time.perf_counter()
+    assert "Some text, and more." in page_text.main_text(text)
+    assert time.perf_counter() - start < 20
+
+
 def test_pages_without_an_article_give_empty_text(spark):
     pages = spark.createDataFrame([(1, "u", None, 1), (2, None, "", 2), (3, "v", "<nav>Menu</nav>", 3)],
                                   "page_id long, url string, html string, n_chars int")
