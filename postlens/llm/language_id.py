@@ -39,7 +39,8 @@ def _lowered() -> np.ndarray:
     for c in range(0x110000):
         if chr(c).isalpha():
             low = chr(c).lower()
-            table[c] = ord(low if len(low) == 1 else chr(c)) % (1 << BITS)
+            packed = ord(low if len(low) == 1 else chr(c)) % (1 << BITS)
+            table[c] = packed if packed != SPACE else SPACE + 1  # no letter turns into a space
     return table
 
 
@@ -188,7 +189,7 @@ def fit(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageModels
     small_batches(labelled.sparkSession)
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
-    share = F.create_map(F.lit(""), F.lit(1.0), *[F.lit(x) for lang, n in sizes.items() if lang for x in (lang, min(1.0, sample_chars / max(n, 1)))])
+    share = F.create_map(*[F.lit(x) for lang, n in (sizes or {"": 0}).items() for x in (lang, min(1.0, sample_chars / max(n, 1)))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / F.lit(1e6)
     sample = rows.withColumn("draw", draw / share[F.col("lang")]).where("draw < 1").persist()
     counts = sample.where(f"draw >= {CALIBRATION}").select("text", "lang").mapInArrow(

@@ -54,9 +54,15 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidates(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Long runs with a digit outside the pattern spans."""
-    return [(m.start(), m.end()) for m in CANDIDATE.finditer(text) if m.end() - m.start() >= LEAST_LENGTH
-            and not any(start < m.end() and m.start() < end for start, end, _ in taken)]
+    """Long runs with a digit outside the pattern spans, which are in order."""
+    found, k, reach = [], 0, 0
+    for m in CANDIDATE.finditer(text):
+        while k < len(taken) and taken[k][0] < m.end():
+            reach = max(reach, taken[k][1])
+            k += 1
+        if m.end() - m.start() >= LEAST_LENGTH and reach <= m.start():
+            found.append((m.start(), m.end()))
+    return found
 
 
 def windows(texts: list[str], spans: list[tuple[int, int, int]]) -> np.ndarray:

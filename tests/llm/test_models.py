@@ -1,6 +1,7 @@
 """Language models, toxicity, secrets and benchmark leaks on small texts, all made up for the tests."""
 
 import random
+import time
 import zlib
 
 import numpy as np
@@ -54,6 +55,29 @@ def test_a_language_with_few_texts_does_not_accept_text_unlike_any(spark, rare):
     assert [r["accepted"] for r in got] == [True, True, True, False, False]
 
 
+def test_rare_letters_are_letters_and_languages_may_be_many_and_nameless(spark):
+    models = language_id.fit(spark.createDataFrame(
+        [(prose(ENGLISH, k), f"l{k % 20}" if k % 3 else "") for k in range(60)], "text string, lang string"))
+    assert "" in models.languages
+    found = language_id.identified(documents(spark, ["\U00020020", "\U00020020 1", "12 !"]), models)
+    assert [r["lang_pred"] == "und" for r in found.orderBy("doc_id").collect()] == [False, False, True]
+
+
+def test_candidates_lie_outside_the_pattern_spans_however_many_there_are():
+    """Made-up keys, checksums and assignments in a long text."""
+    rng = random.Random(8)
+    parts = ["password=abcdef123456789xyz", "0123456789abcdef" * 2, "ordinary", "A1b2C3d4E5f6G7h8i9", "api_key: x/9" + "q" * 30]
+    text = " ".join(rng.choices(parts, k=2_000))
+    taken = secret_scan.pattern_spans(text)
+    want = [(m.start(), m.end()) for m in secret_scan.CANDIDATE.finditer(text) if m.end() - m.start() >= 16
+            and not any(a < m.end() and m.start() < b for a, b, _ in taken)]
+    assert secret_scan.candidates(text, taken) == want
+    long = "\n".join(f"{k:064x}" for k in range(100_000))
+    start = time.perf_counter()
+    assert secret_scan.candidates(long, secret_scan.pattern_spans(long)) == []
+    assert time.perf_counter() - start < 20
+
+
 def test_character_probabilities_add_up_to_one():
     codes, _ = language_id.letter_codes([prose(ENGLISH, 1, 400)])
     packed, n = np.unique(language_id.grams(codes), return_counts=True)
