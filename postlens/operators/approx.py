@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from postlens.operators.ranking import top_k
 
 
-def approx_distinct_users_per_tag(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct authors per upper-cased tag (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_users_per_tag(posts: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Approximate distinct authors per upper-cased tag, from HyperLogLog sketches.
+
+    With ``2 ** log_buckets`` buckets the relative error is 0.8 %. A sketch grows
+    with what it holds, so the many rare tags cost a few bytes each.
+    """
     tags = posts.select(F.col("user.id").alias("user_id"), F.explode("hashtagEntities.text").alias("t")).where(
         F.col("t").isNotNull())
     return tags.groupBy(F.upper("t").alias("hashtag")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_buckets))), F.lit(0)).alias("users"))
 
 
 def approx_top_hashtags(posts: DataFrame, k: int = 20) -> DataFrame:

@@ -178,15 +178,14 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                       max_iterations: int = 1_000) -> DataFrame:
     """Stationary scores of the damped random walk on a weighted directed graph.
 
-    ``nodes``: ``node``; ``edges``: ``src, dst, w``. A node's score flows to
-    its out-neighbours in proportion to edge weight; nodes without edges
-    spread theirs evenly, as does the teleport share ``1 - damping``.
-    Rounds stop when no score changes by more than ``tol`` relative, which
-    leaves every score within about ``tol * damping / (1 - damping)`` of the
-    fixed point.
+    ``nodes``: ``node``; ``edges``: ``src, dst, w``, between nodes. A node's
+    score flows to its out-neighbours in proportion to edge weight; nodes
+    without outgoing edges spread theirs evenly, as does the teleport share
+    ``1 - damping``. All nodes without edges have one score, which follows from
+    the others', so the rounds read linked nodes only. They stop when no score
+    changes by more than ``tol`` relative, which leaves every score within about
+    ``tol * damping / (1 - damping)`` of the fixed point.
     """
-    # The graph is read many times; materialise it once (its size is the tag
-    # vocabulary and its pairs, not the posts).
     nodes = checkpointed(nodes.select("node"))
     edges = checkpointed(edges.select("src", "dst", "w"))
     n = nodes.count()
@@ -194,36 +193,35 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         return nodes.withColumn("score", F.lit(0.0))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     transitions = checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     # Start from the teleport share plus the damped share in proportion to
     # each node's out-weight: for symmetric weights (co-occurrence) that is the
     # undamped walk's stationary vector, close to the fixed point, so fewer
     # rounds are needed. The fixed point does not depend on the start.
-    total_weight = out_w.agg(F.sum("out_weight")).first()[0] or 0.0
-    start = F.lit((1.0 - damping) / n)
-    if total_weight > 0:
-        start = start + F.lit(damping) * F.coalesce(F.col("out_weight"), F.lit(0.0)) / F.lit(float(total_weight))
-    else:
-        start = F.lit(1.0 / n)
+    total_weight = out_w.agg(F.sum("out_weight")).first()[0] or 1.0
+    start = (1.0 - damping) / n
     store = IterationStore()
-    scores = store.keep(nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left").select(
-        "node", F.col("out_weight").isNotNull().alias("has_out"), start.alias("score")))
-    dangling = scores.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))).first()[0]
+    scores = store.keep(ends.join(out_w.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.col("out_weight").isNotNull().alias("has_out"),
+        (F.lit(start) + F.coalesce("out_weight", F.lit(0.0)) * F.lit(damping / float(total_weight))).alias("score")))
+    dangling = F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)).alias("dangling")
+    first = scores.agg(F.count(F.lit(1)).alias("linked"), dangling).first()
+    alone = n - first["linked"]  # nodes without edges
+    spread, lone_score = first["dangling"], start
     for _ in range(max_iterations):
+        base = (1.0 - damping) / n + damping * (spread + alone * lone_score) / n
         flow = transitions.join(scores.select(F.col("node").alias("src"), "score"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = scores.join(flow, "node", "left").select(
+        new = store.keep(scores.join(flow, "node", "left").select(
             "node", "has_out",
             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-            F.col("score").alias("old"))
-        new = store.keep(new)
-        stats = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("delta"),
-                        F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)).alias("dangling")
-                        ).first()
-        scores = new.drop("old")
-        dangling = stats["dangling"]
-        if stats["delta"] is None or stats["delta"] < tol:
-            return scores.select("node", "score")
+            F.col("score").alias("old")))
+        stats = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("delta"), dangling).first()
+        delta = max(stats["delta"] or 0.0, abs(base - lone_score) / base if alone else 0.0)
+        scores, spread, lone_score = new.drop("old"), stats["dangling"], base
+        if delta < tol:
+            return nodes.join(scores.select("node", "score"), "node", "left").select(
+                "node", F.coalesce("score", F.lit(lone_score)).alias("score"))
     raise RuntimeError(f"the rank did not settle within {max_iterations} rounds")
 
 
