@@ -199,17 +199,20 @@ def _similar(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataF
 def _rest_links(members: DataFrame, labels: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between members of one bucket that are in different components so far."""
     # A head has met every member of its bucket.
-    placed = members.where(F.col("head") != F.col("class_key")).join(
-        labels.withColumnRenamed("node", "class_key"), "class_key", "left").select(
-        "bucket", "band", "class_key", F.coalesce("label", "class_key").alias("label"))
-    mixed_ = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    full = placed.join(mixed_.select("bucket"), "bucket").join(classes.select("class_key", "signature"), "class_key") \
-        .join(sets, "class_key")
-    full = checkpointed(full.select("bucket", "band", F.struct("class_key", "label", "signature", "shingles").alias("m")))
-    volume = full.groupBy("bucket").agg(
-        F.ceil(F.sum(F.octet_length("m.shingles")) / F.lit(8 * BLOCK_SHINGLES)).alias("parts"))
-    blocks = checkpointed(full.join(volume, "bucket").groupBy(
-        "bucket", "band", F.pmod(F.xxhash64("m.class_key"), "parts").alias("part")).agg(F.collect_list("m").alias("members")))
+    placed = checkpointed(members.where(F.col("head") != F.col("class_key")).join(
+        labels.withColumnRenamed("node", "class_key"), "class_key", "left").join(
+        classes.select("class_key", "n_shingles"), "class_key").select(
+        "bucket", "band", "class_key", "n_shingles", F.coalesce("label", "class_key").alias("label")))
+    # Written on its own, so that adaptive execution can split the join of a very large bucket.
+    volume = checkpointed(placed.groupBy("bucket").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).alias("parts"))
+        .where("low != high").select("bucket", "parts"))
+    # Members know their block before their sets join them, so no task meets the sets of a whole bucket.
+    dealt = placed.join(volume, "bucket").select(
+        "bucket", "band", "class_key", "label", F.pmod(F.xxhash64("class_key"), "parts").alias("part"))
+    full = dealt.join(classes.select("class_key", "signature"), "class_key").join(sets, "class_key")
+    blocks = checkpointed(full.groupBy("bucket", "band", "part").agg(
+        F.collect_list(F.struct("class_key", "label", "signature", "shingles")).alias("members")))
     others = blocks.select("bucket", F.col("part").alias("other_part"), F.col("members").alias("others"))
     pairs = blocks.join(others, "bucket").where("part <= other_part").select(
         "band", (F.col("part") == F.col("other_part")).alias("same"), "members", "others")
@@ -236,7 +239,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
         partial(_profiles, words=words),
         "doc_id long, text_hash long, n_shingles long, class_key binary, signature binary"))
     classes = checkpointed(profiles.where(F.col("class_key").isNotNull()).groupBy("class_key").agg(
-        F.min("doc_id").alias("first_id"), F.min("signature").alias("signature")))
+        F.min("doc_id").alias("first_id"), F.min("signature").alias("signature"), F.min("n_shingles").alias("n_shingles")))
 
     width = BAND_ROWS * 4
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(

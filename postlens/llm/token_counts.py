@@ -9,8 +9,10 @@ the sums on the way up.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from functools import partial
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,21 +22,34 @@ from postlens.llm.common import byte_pair_encoder, small_batches, tokenizer_fold
 SEGMENT_CHARS = 256
 
 
+# Where a safe cut may lie: at a space, or at a mark after a letter.
+CUT = re.compile(r" |(?<=[^\W\d_])[^\w\s]")
+
+
 def safe_cut(left: str, right: str) -> bool:
-    """Whether tokens always end between two neighbouring texts: a space follows something else than white space."""
-    return bool(left) and right[:1] == " " and not left[-1].isspace()
+    """Whether tokens always end between two neighbouring texts.
+
+    They do where a space follows something else than white space, and where a
+    punctuation mark or symbol follows a letter, so text without spaces is cut
+    too. A bar may belong to the special token, which is never cut.
+    """
+    if not left or not right:
+        return False
+    before, after = left[-1], right[0]
+    if after == " ":
+        return not before.isspace()
+    return before.isalpha() and after != "|" and category(after)[0] in "PS"
 
 
 def segments(text: str, size: int = SEGMENT_CHARS) -> list[str]:
     """The text in pieces of ``size`` characters or more that end at safe cuts."""
-    out, start = [], 0
-    while (cut := text.find(" ", start + size)) >= 0:
-        while cut >= 0 and text[cut - 1].isspace():
-            cut = text.find(" ", cut + 1)
-        if cut < 0:
-            break
-        out.append(text[start:cut])
-        start = cut
+    out, start, at = [], 0, size
+    while found := CUT.search(text, at):
+        cut = found.start()
+        at = cut + 1
+        if safe_cut(text[cut - 1:cut], text[cut]):
+            out.append(text[start:cut])
+            start, at = cut, cut + size
     return [*out, text[start:]]
 
 

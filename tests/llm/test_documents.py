@@ -177,6 +177,23 @@ def test_counts_after_edits_equal_those_of_the_whole_text():
             assert tree.total == len(encode(text))
 
 
+def test_an_edit_in_text_without_spaces_encodes_its_surroundings_alone():
+    """Made-up Chinese text, with marks and quoted Latin letters."""
+    encode = byte_pair_encoder(tokenizer_folder(None))
+    rng = random.Random(4)
+    marks = ["，", "。", "“", "”", "！", "'s", "<|endoftext|>", "x", "7", "|", "é's", "\u3000"]
+    text = "".join(rng.choice(marks) if rng.random() < 0.1 else chr(rng.randint(0x4E00, 0x9000)) for _ in range(20_000))
+    tree = token_counts.SegmentTree(text, lambda s: len(encode(s)))
+    assert tree.total == len(encode(text))
+    for _ in range(40):
+        start, new = rng.randint(0, len(text)), rng.choice([*marks, "", "字，"])
+        end, before = min(len(text), start + rng.randint(0, 3)), tree.encoded
+        tree.edit(start, end, new)
+        text = text[:start] + new + text[end:]
+        assert tree.total == len(encode(text))
+        assert tree.encoded - before < 2_000
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body class="page">
 <header><h2>Site name.</h2></header><nav><ul><li><a href="/">Home</a></li></ul></nav>
 <div class="cookie-notice">We use cookies, as all do. Accept them, please.</div>
