@@ -20,14 +20,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.common import RollingHash, code_points, mixed, runs, small_batches, text_blocks
 from postlens.session import checkpointed, scratch_path
 
 WINDOW = 50
-RUNS = 40  # word runs in a window that compete for its anchor
+RUNS = 32  # word runs in a window that compete for its anchor
 
 
 class Words:
@@ -153,6 +153,12 @@ def _packed_texts(documents: DataFrame) -> DataFrame:
     return _texts(documents).mapInArrow(_packed, "doc_id long, text_hash long, packed binary")
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has written and needs no more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id, text_hash, at, n, places``: windows that also start in a document with a smaller ``doc_id``.
 
@@ -170,6 +176,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     anchors = stretches.groupBy("anchor").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     shared = checkpointed(stretches.join(anchors.select("anchor"), "anchor"))
+    _remove(spark, folder)
     same = ["anchor", "words"]
     kinds = checkpointed(shared.groupBy(*same).agg(
         F.min(F.struct("doc_id", "text_hash", "at", "n")).alias("first"), F.max("doc_id").alias("last")))
