@@ -14,14 +14,14 @@ import argparse
 import sys
 from collections.abc import Callable
 
-from postlens.plans import accounts, jobs, posts, reports
+from postlens.plans import accounts, jobs, network, posts, reports
 from postlens.session import build_session
 
 
 def available_queries() -> dict[str, Callable]:
     """Query name -> ``run_<name>`` function of the plan modules."""
     found = {}
-    for module in (posts, reports, jobs, accounts):
+    for module in (posts, reports, jobs, accounts, network):
         for name in dir(module):
             if name.startswith("run_"):
                 found[name[len("run_"):]] = getattr(module, name)

@@ -47,6 +47,13 @@ CAMPS = ("Support", "Deny")
 LINK_FIELDS = {"retweet": "retweetedStatus.id", "reply": "inReplyToStatusId", "quote": "quotedStatusId"}
 
 
+def author_camps(posts: DataFrame) -> DataFrame:
+    """``user_id, camp``: the label that more of an author's ``own`` posts carry; none at equal numbers."""
+    lead = F.count_if(F.col("Support")) - F.count_if(F.col("Deny"))
+    return posts.where("own").groupBy("user_id").agg(lead.alias("lead")).where("lead <> 0").select(
+        "user_id", F.when(F.col("lead") > 0, "Support").otherwise("Deny").alias("camp"))
+
+
 def stance_camp_links(current: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Retweets, replies and quotes within and between the camps: ``kind, from_camp, to_camp, links, users``.
 
@@ -61,10 +68,7 @@ def stance_camp_links(current: DataFrame, lexicon: Lexicon) -> DataFrame:
         "id", F.col("user.id").alias("user_id"), F.col("retweetedStatus.id").isNull().alias("own"),
         *[has_any_term(tokens, lexicon.terms_of(camp)).alias(camp) for camp in CAMPS],
         F.filter(targets, lambda t: t["target"].isNotNull()).alias("targets")))
-    lead = F.count_if(F.col("Support")) - F.count_if(F.col("Deny"))
-    camps = posts.where("own").groupBy("user_id").agg(lead.alias("lead")).where("lead <> 0").select(
-        "user_id", F.when(F.col("lead") > 0, "Support").otherwise("Deny").alias("camp"))
-    members = posts.select("id", "user_id", "targets").join(camps, "user_id")
+    members = posts.select("id", "user_id", "targets").join(author_camps(posts), "user_id")
     linking = members.select(F.col("user_id").alias("author"), F.col("camp").alias("from_camp"), F.inline("targets"))
     linked = members.select(F.col("id").alias("target"), "user_id", F.col("camp").alias("to_camp"))
     keys = ["kind", "from_camp", "to_camp"]

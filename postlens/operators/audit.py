@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.operators.ranking import with_global_position
+
 
 def collection_audit(posts: DataFrame, pages: DataFrame) -> DataFrame:
     """What each run of each search brought, and whether it reached the posts known before.
@@ -47,3 +49,23 @@ def missed_ranges(audit: DataFrame) -> DataFrame:
 def unlisted_posts(posts: DataFrame, pages: DataFrame) -> DataFrame:
     """Landed rows whose page is not in the ledger, a null page included."""
     return posts.join(pages.select("page_id"), "page_id", "left_anti").select(*posts.columns)
+
+
+REQUEST_SIZE = 100  # posts that one lookup request may name
+REFERENCES = ("retweetedStatus.id", "inReplyToStatusId", "quotedStatusId", "quotedStatus.id")
+
+
+def missing_post_requests(current: DataFrame, landed: DataFrame, size: int = REQUEST_SIZE) -> DataFrame:
+    """Posts that current ones refer to but that never landed: ``id, posts, users, rank, request``.
+
+    The ids most referred to come first; ``request`` groups them by ``size``.
+    A post that names an id in several fields counts once for it. References
+    are reduced to one row per user and id before an id's users meet.
+    """
+    named = F.array_distinct(F.array(*REFERENCES))
+    references = current.select(F.col("user.id").alias("user_id"), F.explode(named).alias("id")).where(
+        "id is not null and id <> -1")
+    missing = references.groupBy("id", "user_id").agg(F.count(F.lit(1)).alias("posts")).groupBy("id").agg(
+        F.sum("posts").alias("posts"), F.count("user_id").alias("users")).join(landed.select("id"), "id", "left_anti")
+    ranked = with_global_position(missing, [F.col("posts").desc(), F.col("id").asc()], "rank")
+    return ranked.withColumn("request", F.floor((F.col("rank") - 1) / size) + 1)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from postlens.plans import accounts, jobs, posts, reports
+from postlens.plans import accounts, jobs, network, posts, reports
 from tests.oracle import compare, duckdb_views, rows_of_duckdb, rows_of_spark
 
 CASES = {
@@ -85,6 +85,10 @@ CASES = {
     "stance_camp_links": (accounts.run_stance_camp_links, accounts.CAMP_LINKS_SQL),
     "trending_hashtags": (accounts.run_trending_hashtags, accounts.TRENDING_HASHTAGS_SQL),
     "stance_word_contrast": (accounts.run_stance_word_contrast, accounts.WORD_CONTRAST_SQL),
+    "recover_dump_posts": (network.run_recover_dump_posts, network.DUMP_POSTS_SQL),
+    "missing_post_requests": (network.run_missing_post_requests, network.MISSING_POSTS_SQL),
+    "author_retention": (network.run_author_retention, network.AUTHOR_RETENTION_SQL),
+    "infer_author_provinces": (network.run_infer_author_provinces, network.AUTHOR_PROVINCES_SQL),
 }
 
 TABLE_SETS = ("odd", "sf0.001")
