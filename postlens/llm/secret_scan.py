@@ -1,11 +1,11 @@
 """Secrets in text: fixed patterns, and a character network for what they miss.
 
 The patterns find assignments, access keys and long hexadecimal strings. Every
-other long run with a digit is a candidate that a small convolutional network
-judges together with the characters around it, window by window; the highest
-probability counts. Findings of the patterns and made-up ones of further forms
-train it; its threshold is the highest that still recalls nearly all held-back
-findings.
+other run of 12 or more such characters is a candidate, long words and paths
+included. A small convolutional network judges it together with the characters
+around it, window by window; the highest probability counts. Findings of the
+patterns and made-up ones of further forms train it; its threshold is the
+highest that still recalls nearly all held-back findings.
 """
 
 from __future__ import annotations
@@ -28,9 +28,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z+/_=.-]*+[0-9][A-Za-z0-9+/_=.-]*+")
+LEAST_LENGTH = 12  # of a candidate for the network
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{{{LEAST_LENGTH},}}+")
 KINDS = ("assign", "access", "hex", "model")
-LEAST_LENGTH = 16  # of a candidate for the network
 
 BEFORE, WINDOW = 24, 72  # characters ahead of a candidate, and in all
 STRIDE = 24  # from one window of a candidate to the next, so that one of them holds any 48 characters
@@ -54,13 +54,13 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidates(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Long runs with a digit outside the pattern spans, which are in order."""
+    """Long runs outside the pattern spans, which are in order."""
     found, k, reach = [], 0, 0
     for m in CANDIDATE.finditer(text):
         while k < len(taken) and taken[k][0] < m.end():
             reach = max(reach, taken[k][1])
             k += 1
-        if m.end() - m.start() >= LEAST_LENGTH and reach <= m.start():
+        if reach <= m.start():
             found.append((m.start(), m.end()))
     return found
 
@@ -120,30 +120,34 @@ def highest_probabilities(texts: list[str], spans: list[tuple[int, int, int]], m
 
 
 def made_up_name(rng: np.random.Generator) -> str:
-    """An invented path, file name, time or number such as ordinary text holds."""
+    """An invented path, file name, long word, time or number such as ordinary text holds."""
     def word() -> str:
         return "".join(rng.choice(list("bcdfglmnprstv")) + rng.choice(list("aeiou")) for _ in range(rng.integers(1, 5)))
 
     def number(most: int) -> str:
         return str(rng.integers(0, 10 ** rng.integers(1, most)))
 
-    kind = rng.integers(5)
+    kind = rng.integers(6)
     if kind == 0:
         return "".join(rng.choice(list("0123456789"), rng.integers(LEAST_LENGTH, 24)))
     if kind == 1:
         return f"{rng.integers(1990, 2040)}-{rng.integers(10, 13)}-{rng.integers(10, 29)}T{rng.integers(10, 24)}.{rng.integers(10, 60)}.{number(4)}"
+    if kind == 5:
+        long = "".join(word().capitalize() if rng.random() < 0.3 else word() for _ in range(6))
+        return (long.upper() if rng.random() < 0.3 else long)[:rng.integers(LEAST_LENGTH, 25)]
     parts = [word() if rng.random() < 0.7 else number(9) if rng.random() < 0.7 else word().upper()
              for _ in range(rng.integers(3, 16))]
     between = "/" if kind < 4 else "-"
-    return "".join(part + (between if rng.random() < 0.8 else rng.choice(list("._-="))) for part in parts) + number(6)
+    return "".join(part + (between if rng.random() < 0.8 else rng.choice(list("._-="))) for part in parts) + (
+        number(6) if rng.random() < 0.7 else word())
 
 
 def made_up_secret(rng: np.random.Generator) -> str:
     alphabets = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", "0123456789ABCDEF",
-                 string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits)
+                 string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits, string.ascii_letters)
     heads = ("", "", "ghp_", "sk_live_", "xoxb-", "eyJ", "AIza", "pk-")
     letters = alphabets[rng.integers(len(alphabets))]
-    return heads[rng.integers(len(heads))] + "".join(rng.choice(list(letters), rng.integers(20, 49)))
+    return heads[rng.integers(len(heads))] + "".join(rng.choice(list(letters), rng.integers(VISIBLE, 49)))
 
 
 def made_up(near: np.ndarray, n: int, secret: bool, rng: np.random.Generator) -> tuple[list[np.ndarray], list[np.ndarray]]:

@@ -1,6 +1,7 @@
 """Language models, toxicity, secrets and benchmark leaks on small texts, all made up for the tests."""
 
 import random
+import string
 import time
 import zlib
 
@@ -69,8 +70,8 @@ def test_candidates_lie_outside_the_pattern_spans_however_many_there_are():
     parts = ["password=abcdef123456789xyz", "0123456789abcdef" * 2, "ordinary", "A1b2C3d4E5f6G7h8i9", "api_key: x/9" + "q" * 30]
     text = " ".join(rng.choices(parts, k=2_000))
     taken = secret_scan.pattern_spans(text)
-    want = [(m.start(), m.end()) for m in secret_scan.CANDIDATE.finditer(text) if m.end() - m.start() >= 16
-            and not any(a < m.end() and m.start() < b for a, b, _ in taken)]
+    want = [(m.start(), m.end()) for m in secret_scan.CANDIDATE.finditer(text)
+            if not any(a < m.end() and m.start() < b for a, b, _ in taken)]
     assert secret_scan.candidates(text, taken) == want
     long = "\n".join(f"{k:064x}" for k in range(100_000))
     start = time.perf_counter()
@@ -134,6 +135,17 @@ def test_secret_patterns_and_masks(spark):
     assert clean[0]["score"] == "x"
 
 
+def test_secrets_of_letters_alone_are_found_and_long_words_are_not(spark):
+    """Made-up keys of letters in both cases, and words put together from syllables."""
+    model = secret_scan.fit(documents(spark, [prose(ENGLISH, k) for k in range(40)]))
+    rng = random.Random(5)
+    keys = [f"use {''.join(rng.choices(string.ascii_letters, k=32))} here" for _ in range(40)]
+    words = [f"use {''.join(rng.choices(['con', 'ter', 'na', 'li', 'sa', 'tion', 'men', 'pro'], k=6))} here" for _ in range(40)]
+    texts = [r["text"] for r in secret_scan.masked(documents(spark, keys + words), model).orderBy("doc_id").collect()]
+    assert sum("[secret]" in text for text in texts[:40]) >= 38
+    assert sum("[secret]" in text for text in texts[40:]) <= 2
+
+
 def test_secrets_at_the_end_of_a_path_are_found_and_ordinary_paths_are_not(spark):
     model = secret_scan.fit(documents(spark, [prose(ENGLISH, k) + f" {4111111111111111 + k}" for k in range(40)]))
     rng = random.Random(9)
