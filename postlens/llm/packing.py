@@ -22,6 +22,7 @@ from postlens.llm.common import byte_pair_encoder, ranked, small_batches, tokeni
 from postlens.session import checkpointed
 
 SEQUENCE_TOKENS = 2048
+LONG_SHARE = 0.9  # an exact fill holds a piece at least this long against the longest that fits
 
 
 def _cut(batches: Iterator[pa.RecordBatch], folder: str, limit: int) -> Iterator[pa.RecordBatch]:
@@ -58,42 +59,60 @@ def _most(lengths: list[int], left: np.ndarray) -> int:
     return min(int(left[x]) // lengths.count(x) for x in set(lengths))
 
 
-def _pair(gap: int, left: np.ndarray) -> list[int] | None:
-    """Two available lengths that add up to ``gap``, the larger as large as can be."""
-    large = np.arange(gap - 1, (gap - 1) // 2, -1)
-    both = np.flatnonzero((left[large] > 0) & (left[gap - large] > (large * 2 == gap)))
-    return [int(large[both[0]]), gap - int(large[both[0]])] if len(both) else None
+class ExactFills:
+    """Finds lengths still available that add up to a sum, remembering for every sum where its first ones stand.
 
+    Pieces are only ever used up, so a combination that has run out never
+    returns and no combination of a sum is looked at again after it failed.
+    """
 
-def exact_fill(gap: int, left: np.ndarray) -> list[int] | None:
-    """One, two or three available lengths that fill ``gap`` exactly, or null."""
-    if left[gap]:
-        return [gap]
-    if gap > 1 and (pair := _pair(gap, left)):
-        return pair
-    for x in np.flatnonzero(left[:max(gap - 1, 0)])[::-1].tolist():
-        if 3 * x < gap:  # the largest of three is at least a third
-            break
-        left[x] -= 1
-        pair = _pair(gap - x, left)
-        left[x] += 1
-        if pair:
-            return [x, *pair]
-    return None
+    def __init__(self, left: np.ndarray):
+        self.left = left
+        self.pairs: dict[int, int] = {}  # sum -> larger length of its first pair
+        self.triples: dict[int, int] = {}  # sum -> largest length of its first triple
+
+    def _halves(self, total: int) -> int:
+        """Larger length of the available pair closest to two halves; ``total`` if there is none."""
+        large = np.arange(self.pairs.get(total, (total + 1) // 2), total)
+        found = np.flatnonzero((self.left[large] > 0) & (self.left[total - large] > (large * 2 == total)))
+        return int(large[found[0]]) if len(found) else total
+
+    def pair(self, total: int) -> list[int]:
+        self.pairs[total] = large = self._halves(total)
+        return [large, total - large] if large < total else []
+
+    def triple(self, total: int) -> list[int]:
+        for x in np.flatnonzero(self.left[:self.triples.get(total, total - 2) + 1])[::-1].tolist():
+            if 3 * x < total:  # the largest of three is at least a third
+                break
+            self.triples[total] = x
+            self.left[x] -= 1
+            large = self._halves(total - x)
+            self.left[x] += 1
+            if large < total - x:
+                return [x, large, total - x - large]
+        self.triples[total] = -1
+        return []
+
+    def find(self, total: int) -> list[int]:
+        """One, two or three available lengths that fill ``total``, else the longest that fits.
+
+        Some length must fit. Fills of short pieces alone are left out: later
+        gaps need those pieces, while the long ones would open sequences.
+        """
+        if self.left[total]:
+            return [total]
+        longest = int(np.flatnonzero(self.left[:total])[-1])
+        for search in (self.pair, self.triple):
+            fill = search(total)
+            if fill and max(fill) >= LONG_SHARE * longest:
+                return fill
+        return [longest]
 
 
 def sequence_patterns(counts: dict[int, int], limit: int = SEQUENCE_TOKENS) -> list[tuple[list[int], int]]:
     """(lengths in one sequence, number of such sequences), which together use every piece once.
 
-    Exact fills win with many pieces. With few, they can use up the short
-    pieces that later sequences need; then best fit alone takes fewer.
-    """
-    return min((_patterns(counts, limit, exact) for exact in (True, False)), key=lambda p: sum(n for _, n in p))
-
-
-def _patterns(counts: dict[int, int], limit: int, exact: bool) -> list[tuple[list[int], int]]:
-    """Sequences one after the other, with or without exact fills.
-
     The longest piece left opens a sequence. If one, two or three lengths fill
     the gap exactly they do; else the longest piece that fits goes in and the
     rest of the gap is tried again. A pattern repeats while its pieces last.
@@ -101,28 +120,21 @@ def _patterns(counts: dict[int, int], limit: int, exact: bool) -> list[tuple[lis
     left = np.zeros(limit + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
-    out = []
+    exact, out = ExactFills(left), []
     for longest in range(limit, 0, -1):
         while left[longest]:
             lengths, gap = [longest], limit - longest
             left[longest] -= 1
-            while gap:
-                fill = exact_fill(gap, left) if exact else None
-                if fill is None:
-                    fits = np.flatnonzero(left[:gap + 1])
-                    if not len(fits):
-                        break
-                    fill = [int(fits[-1])]
+            while gap and left[:gap + 1].any():
+                fill = exact.find(gap)
                 for x in fill:
                     left[x] -= 1
                 lengths += fill
                 gap -= sum(fill)
+            more = _most(lengths, left)
             for x in lengths:
-                left[x] += 1
-            times = _most(lengths, left)
-            for x in lengths:
-                left[x] -= times
-            out.append((lengths, times))
+                left[x] -= more
+            out.append((lengths, 1 + more))
     return out
 
 

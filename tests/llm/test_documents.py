@@ -1,9 +1,12 @@
 """Duplicates, vectors, packing, shards, token counts and page text against plain versions."""
 
+import bisect
+import math
 import os
 import random
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -137,6 +140,17 @@ def test_patterns_use_every_piece_and_prefer_exact_fills():
     assert sum(times for _, times in patterns) == 7  # 3 full, 2 of 7 and 3, 5 with 3 and 2, and a 3
 
 
+@pytest.mark.parametrize("typical", [90, 400, 900])
+def test_exact_fills_need_no_more_sequences_than_best_fit(typical):
+    rng = random.Random(typical)
+    lengths = [max(1, min(2048, int(rng.lognormvariate(math.log(typical), 0.6)))) for _ in range(1500)]
+    room = []
+    for length in sorted(lengths, reverse=True):
+        k = bisect.bisect_left(room, length)
+        bisect.insort(room, (room.pop(k) if k < len(room) else 2048) - length)
+    assert sum(times for _, times in packing.sequence_patterns(Counter(lengths))) <= len(room)
+
+
 def test_shards_hold_equal_bytes_and_moving_slots_is_rare(spark):
     rows = [(k, "x" * (k * 37 % 900)) for k in range(3000)] + [(None, None), (5, "again"), (5, "again")]
     records = sharding.with_slots(spark.createDataFrame(rows, "doc_id long, text string"))
