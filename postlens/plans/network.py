@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators import activity, audit, dump, network
+from postlens.operators import activity, audit, communities, dump, network
 from postlens.operators.geo import resolve_user_province
 from postlens.plans.accounts import DENIES_SQL, SUPPORTS_SQL
 from postlens.plans.common import current_of, lexicon_of, open_tables
@@ -24,6 +24,11 @@ def run_author_leanings(spark: SparkSession, base: str) -> DataFrame:
     return network.author_leanings(current_of(t), lexicon_of(t))
 
 
+def run_retweet_communities(spark: SparkSession, base: str) -> DataFrame:
+    """Circles of authors who mostly retweet each other."""
+    return communities.retweet_communities(current_of(open_tables(spark, base)))
+
+
 def run_infer_author_provinces(spark: SparkSession, base: str) -> DataFrame:
     """Authors' provinces, from their location or else from the people they retweet and answer."""
     t = open_tables(spark, base)
