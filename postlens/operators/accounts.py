@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postlens.functions.text import has_any_term, word_tokens
 from postlens.lexicon import Lexicon
 from postlens.operators.graph import weighted_pagerank
+from postlens.operators.posts import among_ids
 from postlens.session import checkpointed
 from postlens.sources.partitioned import read_partitioned, replace_partitions
 
@@ -69,7 +70,8 @@ def stance_camp_links(current: DataFrame, lexicon: Lexicon) -> DataFrame:
         *[has_any_term(tokens, lexicon.terms_of(camp)).alias(camp) for camp in CAMPS],
         F.filter(targets, lambda t: t["target"].isNotNull()).alias("targets")))
     members = posts.select("id", "user_id", "targets").join(author_camps(posts), "user_id")
-    linking = members.select(F.col("user_id").alias("author"), F.col("camp").alias("from_camp"), F.inline("targets"))
+    linking = members.select(F.col("user_id").alias("author"), F.col("camp").alias("from_camp"), F.inline("targets")).where(
+        among_ids(posts)(F.col("target")))
     linked = members.select(F.col("id").alias("target"), "user_id", F.col("camp").alias("to_camp"))
     keys = ["kind", "from_camp", "to_camp"]
     counts = linking.join(linked, "target").where(F.col("author") != F.col("user_id")).groupBy(*keys).agg(

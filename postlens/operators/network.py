@@ -12,6 +12,7 @@ from postlens.functions.text import has_any_term, word_tokens
 from postlens.lexicon import Lexicon
 from postlens.operators.accounts import CAMPS, author_camps
 from postlens.operators.graph import IterationStore, both_ways
+from postlens.operators.posts import among_ids
 from postlens.session import checkpointed, scratch_path
 
 
@@ -22,7 +23,7 @@ def author_links(posts: DataFrame, *targets: Column | str) -> DataFrame:
     counts once for each author. One author's posts with equal targets are
     counted before they meet the posts they name.
     """
-    named = F.array_compact(F.array_distinct(F.array(*targets)))
+    named = F.filter(F.array_distinct(F.array(*targets)), among_ids(posts))
     linking = posts.where("user_id is not null").groupBy("user_id", named.alias("targets")).agg(
         F.count(F.lit(1)).alias("n")).where(F.size("targets") > 0)
     authors = posts.where("user_id is not null").select(F.col("id").alias("target"), F.col("user_id").alias("other"))

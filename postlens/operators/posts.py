@@ -6,6 +6,7 @@ shuffles once by post id to keep the latest fetch of every post.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,6 +81,16 @@ def current_posts(posts: DataFrame, pages: DataFrame, broadcast_limit: int = MAX
     return posts.join(winners, ["id", "page_id"], "inner").dropDuplicates(["id", "page_id"]).select(*columns)
 
 
+def among_ids(posts: DataFrame) -> Callable[[Column], Column]:
+    """Tells whether a reference lies between the smallest and the largest ``id`` of ``posts``.
+
+    The collector writes -1 where a post answers or quotes none. A join would
+    gather all those rows in one task before it finds no such post.
+    """
+    ends = posts.agg(F.min("id"), F.max("id")).first()
+    return lambda reference: reference.between(*ends)
+
+
 # --------------------------------------------------------------------------- projections
 
 def flatten_posts(posts: DataFrame) -> DataFrame:

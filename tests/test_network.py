@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.lexicon import Lexicon
 from postlens.operators import activity, audit, dump, network
+from postlens.operators.posts import among_ids
 from postlens.plans import network as plans
 from tests.builders import post, posts_df
 from tests.oracle import duckdb_views, rows_of_duckdb, rows_of_spark
@@ -104,3 +106,16 @@ def test_provinces_spread_by_rounds_and_a_post_counts_once_per_author(spark):
     got = network.infer_author_provinces(posts, resolved).collect()
     assert {r.user_id: (r.abbr, r["round"]) for r in got} == {
         1: ("NS", 0), 2: ("BC", 0), 3: ("BC", 1), 4: ("BC", 2), 5: (None, None), 6: (None, None)}
+
+
+def test_references_to_no_post_are_left_out_before_the_join(spark):
+    """Made-up ids: -1 stands for no post, unless a post has that id."""
+    ids, references = [(5,), (9,)], spark.createDataFrame([(-1,), (5,), (7,), (None,)], "target long")
+
+    def kept(rows):
+        among = among_ids(spark.createDataFrame(rows, "id long"))
+        return sorted(r.target for r in references.where(among(F.col("target"))).collect())
+
+    assert kept(ids) == [5, 7]
+    assert kept([*ids, (-1,)]) == [-1, 5, 7]
+    assert kept([]) == []
