@@ -52,6 +52,8 @@ def start_ingest(stream: DataFrame, read_pages: Callable[[], DataFrame], searche
     once its page is listed, and a batch that is run again finds the same rows.
     """
     spark = stream.sparkSession
+    # Only what the archive needs is parsed, kept in memory and left waiting.
+    stream = stream.select("id", "page_id", "createdAt", "text", "lang", F.struct("user.id").alias("user"))
     # Empty writes create the folders on any file system.
     spark.createDataFrame([], ARCHIVE_SCHEMA).write.mode("append").partitionBy("day").parquet(archive)
     for batch_id in (0, 1):
