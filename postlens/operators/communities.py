@@ -72,7 +72,9 @@ class _Mover:
 
     Each round's nodes are written to a working folder and read back: plans stay
     short, and lost executors cost no earlier round. A table's folder is used
-    again two writes later, when nothing reads it any more.
+    again two writes later, when nothing reads it any more. Joins with these
+    tables are merge joins: a broadcast in each of many rounds would send the
+    nodes through the driver again and again.
     """
 
     def __init__(self, links: DataFrame):
@@ -86,7 +88,7 @@ class _Mover:
         path = f"{self.folder}/{name}-{self.writes[name] % 2}"
         self.writes[name] += 1
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).hint("merge")
 
     def merged(self, links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between groups, and the groups as nodes that hold the weight ``within`` them."""

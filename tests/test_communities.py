@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from postlens.operators.communities import communities, retweet_communities
+from postlens.operators.communities import _Mover, communities, retweet_communities
 from postlens.operators.graph import both_ways
 from tests.builders import posts_df
 from tests.test_accounts_and_trends import retweet, values
@@ -51,3 +51,13 @@ def test_communities_are_connected_and_score_as_well_as_planted_ones(spark):
 
 def test_no_links_give_no_communities(spark):
     assert communities(spark.createDataFrame([], "src long, dst long, w long")).collect() == []
+
+
+def test_rounds_send_no_nodes_through_the_driver(spark):
+    mover = _Mover(spark.createDataFrame([(1, 2, 1), (2, 1, 1)], "src long, dst long, w long"))
+    nodes = mover.written(spark.createDataFrame([(1, 1, 1, 0), (2, 2, 1, 0)], "node long, community long, degree long, within long"),
+                          "nodes")
+    moved = mover._moved(mover.links, nodes)
+    assert moved.count() == 2
+    plan = moved._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
