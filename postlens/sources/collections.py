@@ -11,6 +11,7 @@ import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DataType, DoubleType, FractionalType, IntegralType, LongType, NullType, StringType,
                                StructField, StructType)
 
@@ -49,7 +50,8 @@ def stored_schema(spark: SparkSession, store: str, name: str) -> StructType | No
 
 
 def _keep_schema(spark: SparkSession, store: str, name: str, schema: StructType) -> None:
-    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(
+    # A literal, since rows handed over from Python start a Python worker.
+    spark.range(1, numPartitions=1).select(F.lit(schema.json()).alias("value")).write.mode("overwrite").text(
         f"{store.rstrip('/')}/_schemas/{name}")
 
 
